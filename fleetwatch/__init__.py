@@ -15,3 +15,14 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+# Python stages (pandas UDFs) are shipped to executors by value, so executors need no separate
+# installation of this package to run them.
+try:
+    import sys as _sys
+
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except Exception:
+    pass
