@@ -54,8 +54,10 @@ def shred_events(xe: DataFrame, event_names: Sequence[str] | None = None, dedupe
     upper-case hex digits; ``activity_id``/``activity_seq`` split the attach_activity_id action.
     """
     ev = distinct_events(xe, event_names) if dedupe else xe
-    p = parse_event(F.col("event_data"))
-    ev = ev.withColumn("_x", p)
+    # The parse is placed in a generator so that it runs once per distinct document, after the
+    # de-duplicating shuffle has spread the documents over all tasks; filters on parsed fields
+    # stay above it instead of being pushed into the scan.
+    ev = ev.select(*ev.columns, F.explode(F.array(parse_event(F.col("event_data")))).alias("_x"))
     typed = [event_field("_x", src).try_cast(t).alias(out) if t != "string" else event_field("_x", src).alias(out)
              for out, src, t in EVENT_FIELDS]
     activity = event_field("_x", "attach_activity_id")
