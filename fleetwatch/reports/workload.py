@@ -290,3 +290,86 @@ def run_cpu_by_database(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_query_stat_deltas(spark: SparkSession, tables: str) -> DataFrame:
     return query_stat_deltas(read_table(spark, tables, "query_stat_snapshots"))
+
+
+def procedure_runtime(stats: DataFrame, databases: DataFrame, per_interval: bool = True) -> DataFrame:
+    """Per stored procedure statement plan and sampling interval: executions and average duration,
+    CPU and logical reads per execution from counter increments, to show runtime changes when a
+    procedure's plan changes. With ``per_interval=False`` the intervals are rolled up per plan with
+    execution-weighted averages."""
+    procs = stats.where(F.col("object_id").isNotNull())
+    d = per_item_delta(procs, DELTA_COUNTERS, ENTRY_KEY, reset_on_change=["creation_time"],
+                       carry=["database_id", "object_id", "query_plan_hash"])
+    d = d.where(F.col("execution_count_delta") > 0)
+    keys = ["server_name", "database_id", "object_id", "plan_handle", "query_plan_hash"]
+    if per_interval:
+        g = d.groupBy(*keys, "interval_start", "interval_end")
+    else:
+        g = d.groupBy(*keys)
+    agg = g.agg(F.sum("execution_count_delta").alias("executions"),
+                F.sum("total_elapsed_time_delta").alias("_elapsed"), F.sum("total_worker_time_delta").alias("_cpu"),
+                F.sum("total_logical_reads_delta").alias("_reads"))
+    agg = agg.join(database_names(databases), ["server_name", "database_id"], "left")
+    cols = [*keys, "database_name", *(["interval_start", "interval_end"] if per_interval else []), "executions",
+            (F.col("_elapsed") / F.col("executions")).alias("avg_duration_us"),
+            (F.col("_cpu") / F.col("executions")).alias("avg_cpu_us"),
+            (F.col("_reads") / F.col("executions")).alias("avg_logical_reads")]
+    return agg.select(*cols)
+
+
+# Wait categories of wait types, by name prefix or exact name, as the query store groups them.
+WAIT_CATEGORIES = [
+    ("SOS_SCHEDULER_YIELD", "CPU"), ("THREADPOOL", "Worker Thread"), ("LCK_M_", "Lock"), ("LATCH_", "Latch"),
+    ("PAGELATCH_", "Buffer Latch"), ("PAGEIOLATCH_", "Buffer IO"), ("RESOURCE_SEMAPHORE_QUERY_COMPILE", "Compilation"),
+    ("CLR", "SQL CLR"), ("DBMIRROR", "Mirroring"), ("XACT", "Transaction"), ("DTC", "Transaction"),
+    ("TRAN_MARKLATCH_", "Transaction"), ("MSQL_XACT_", "Transaction"), ("TRANSACTION_MUTEX", "Transaction"),
+    ("SLEEP_", "Idle"), ("LAZYWRITER_SLEEP", "Idle"), ("SQLTRACE_", "Tracing"), ("TRACEWRITE", "Tracing"),
+    ("FT_", "Full Text Search"), ("ASYNC_IO_COMPLETION", "Other Disk IO"), ("IO_COMPLETION", "Other Disk IO"),
+    ("BACKUPIO", "Other Disk IO"), ("WRITE_COMPLETION", "Other Disk IO"), ("HADR_", "Replication"),
+    ("LOGMGR", "Tran Log IO"), ("WRITELOG", "Tran Log IO"), ("LOG_RATE_GOVERNOR", "Log Rate Governor"),
+    ("ASYNC_NETWORK_IO", "Network IO"), ("NET_WAITFOR_PACKET", "Network IO"), ("CXPACKET", "Parallelism"),
+    ("CXCONSUMER", "Parallelism"), ("EXCHANGE", "Parallelism"), ("RESOURCE_SEMAPHORE", "Memory"),
+    ("CMEMTHREAD", "Memory"), ("WAITFOR", "User Wait"), ("BROKER_", "Service Broker"),
+    ("PREEMPTIVE_", "Preemptive"),
+]
+
+
+def wait_category(wait_type) -> F.Column:
+    """The query-store wait category of a wait type ('Other' when unknown); the first match wins."""
+    c = F.col(wait_type) if isinstance(wait_type, str) else wait_type
+    expr = None
+    for prefix, cat in WAIT_CATEGORIES:
+        cond = c.startswith(prefix)
+        expr = F.when(cond, F.lit(cat)) if expr is None else expr.when(cond, F.lit(cat))
+    return expr.otherwise(F.lit("Other"))
+
+
+def query_waits(stats: DataFrame, waits: DataFrame, k: int | None = None) -> DataFrame:
+    """Per query and plan: time spent waiting (elapsed minus CPU time of its cached statements in the
+    latest snapshot), split over wait categories in proportion to the server's wait time per
+    category in its latest wait snapshot, and the query's rank by total waiting."""
+    from fleetwatch.functions.wait_lists import BENIGN_WAITS_SINCE_RESTART
+
+    s = latest_stats(stats).groupBy("server_name", "query_hash", "query_plan_hash").agg(
+        F.sum(F.greatest(F.col("total_elapsed_time") - F.col("total_worker_time"), F.lit(0))).alias("_wait_us"))
+    w = latest_snapshot(waits.dropDuplicates(["server_name", "collected_at", "wait_type"]))
+    w = w.where(~F.col("wait_type").isin(BENIGN_WAITS_SINCE_RESTART))
+    cats = w.groupBy("server_name", wait_category("wait_type").alias("wait_category")).agg(
+        F.sum("wait_time_ms").alias("_cat_ms"))
+    cats = cats.withColumn("_share", F.col("_cat_ms") / F.sum("_cat_ms").over(Window.partitionBy("server_name")))
+    ranked = s.withColumn("wait_rank", F.dense_rank().over(
+        Window.partitionBy("server_name").orderBy(F.col("_wait_us").desc(), "query_hash", "query_plan_hash")))
+    if k is not None:
+        ranked = ranked.where(F.col("wait_rank") <= k)
+    return (ranked.join(cats, "server_name", "left")
+            .select("server_name", "query_hash", "query_plan_hash", "wait_rank",
+                    (F.col("_wait_us") / 1000).alias("total_query_wait_time_ms"), "wait_category",
+                    (F.col("_wait_us") / 1000 * F.col("_share")).alias("category_wait_time_ms")))
+
+
+def run_procedure_runtime(spark: SparkSession, tables: str) -> DataFrame:
+    return procedure_runtime(*_read(spark, tables, "query_stat_snapshots", "db_catalog"))
+
+
+def run_query_waits(spark: SparkSession, tables: str) -> DataFrame:
+    return query_waits(*_read(spark, tables, "query_stat_snapshots", "wait_snapshots"))
