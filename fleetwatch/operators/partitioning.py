@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's parallelism)
+    before CPU-heavy per-row work.
+
+    Large inputs already scan as many splits and are returned unchanged (no shuffle); an input of a
+    few large unsplittable files is redistributed round-robin so the work is not left to a handful
+    of tasks.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
