@@ -70,3 +70,32 @@ def test_prefix_sum_matches_running_total(spark):
         running += v
         want[o] = running
     assert got == want
+
+
+def brute_histogram(values, steps):
+    vals = sorted(v for v in values if v is not None)
+    n = len(vals)
+    keys = sorted({vals[-(-k * n // steps) - 1] for k in range(1, steps + 1)})
+    out, prev = [], None
+    for i, key in enumerate(keys, 1):
+        between = [v for v in vals if v < key and (prev is None or v > prev)]
+        eq = sum(1 for v in vals if v == key)
+        d = len(set(between))
+        out.append((i, key, eq, len(between), d, len(between) / d if d else 1.0))
+        prev = key
+    return out
+
+
+def test_column_histogram_matches_brute_force_with_nulls_and_repeats(spark):
+    from fleetwatch.reports.quality import column_histogram, histogram_range_rows
+
+    rnd = random.Random(11)
+    values = [float(rnd.randrange(0, 300)) for _ in range(2000)] + [None] * 50 + [7.0] * 300
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for steps in (10, 200):
+        got = sorted((r["step_number"], r["range_high_key"], r["eq_rows"], r["range_rows"], r["distinct_range_rows"],
+                      r["avg_range_rows"]) for r in column_histogram(df, "x", steps).collect())
+        assert got == brute_histogram(values, steps)
+        assert sum(g[2] + g[3] for g in got) == 2300
+    r = histogram_range_rows(df, "x", 10, 20, 10).first()
+    assert r["actual_rows"] == sum(1 for v in values if v is not None and 10 <= v <= 20)
