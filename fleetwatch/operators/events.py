@@ -45,6 +45,22 @@ def distinct_events(xe: DataFrame, event_names: Sequence[str] | None = None) ->
     return xe.select(*SOURCE_COLUMNS).dropDuplicates(SOURCE_COLUMNS)
 
 
+def typed_event_columns(x: str = "_x") -> list:
+    """Typed columns of a parsed event struct (see ``shred_events``)."""
+    typed = [event_field(x, src).try_cast(t).alias(out) if t != "string" else event_field(x, src).alias(out)
+             for out, src, t in EVENT_FIELDS]
+    activity = event_field(x, "attach_activity_id")
+    return [
+        *typed,
+        F.coalesce(event_data(x, "statement"), event_data(x, "batch_text")).alias("statement"),
+        event_data(x, "wait_type", "text").alias("wait_type"),
+        hash_key(event_field(x, "query_hash")).alias("query_hash"),
+        F.when(activity.contains("-"), F.regexp_extract(activity, "^(.*)-[^-]*$", 1)).alias("activity_id"),
+        F.when(activity.contains("-"), F.regexp_extract(activity, "-([^-]*)$", 1)).try_cast("int").alias("activity_seq"),
+        is_malformed(x).alias("malformed"),
+    ]
+
+
 def shred_events(xe: DataFrame, event_names: Sequence[str] | None = None, dedupe: bool = True) -> DataFrame:
     """One row per distinct event with its typed fields and a ``malformed`` flag.
 
@@ -58,18 +74,7 @@ def shred_events(xe: DataFrame, event_names: Sequence[str] | None = None, dedupe
     # de-duplicating shuffle has spread the documents over all tasks; filters on parsed fields
     # stay above it instead of being pushed into the scan.
     ev = ev.select(*ev.columns, F.explode(F.array(parse_event(F.col("event_data")))).alias("_x"))
-    typed = [event_field("_x", src).try_cast(t).alias(out) if t != "string" else event_field("_x", src).alias(out)
-             for out, src, t in EVENT_FIELDS]
-    activity = event_field("_x", "attach_activity_id")
-    return ev.select(
-        *SOURCE_COLUMNS, *typed,
-        F.coalesce(event_data("_x", "statement"), event_data("_x", "batch_text")).alias("statement"),
-        event_data("_x", "wait_type", "text").alias("wait_type"),
-        hash_key(event_field("_x", "query_hash")).alias("query_hash"),
-        F.when(activity.contains("-"), F.regexp_extract(activity, "^(.*)-[^-]*$", 1)).alias("activity_id"),
-        F.when(activity.contains("-"), F.regexp_extract(activity, "-([^-]*)$", 1)).try_cast("int").alias("activity_seq"),
-        utc_date("event_time").alias("event_date"),
-        is_malformed("_x").alias("malformed"))
+    return ev.select(*SOURCE_COLUMNS, *typed_event_columns("_x"), utc_date("event_time").alias("event_date"))
 
 
 def well_formed_events(xe: DataFrame, event_names: Sequence[str] | None = None) -> DataFrame:

@@ -189,3 +189,17 @@ def run_ingest_xe_events(spark: SparkSession, tables: str) -> DataFrame:
 
 __all__ = ["ingest_wait_snapshots", "ingest_file_io_snapshots", "ingest_query_stats", "ingest_error_log",
            "ingest_xe_events", "read_logs", "read_table"]
+
+
+def append_snapshot(df: DataFrame, out: str, key: Sequence[str], collected_at=None, batch_id: str | None = None,
+                    ts: str = "collected_at") -> None:
+    """Keep a sample of a live view in the history table at ``out``: rows are stamped with the
+    sample time (``collected_at``, when the rows do not carry one), partitioned by its date, and a
+    rerun of the same sample replaces its own rows."""
+    from fleetwatch.functions.time import ntz
+
+    if collected_at is not None:
+        df = df.withColumn(ts, ntz(collected_at))
+    bid = batch_id or (str(collected_at) if collected_at is not None else "sample")
+    append_batch(df.withColumn("collected_date", F.to_date(ts)), out, [*key, ts], ["collected_date"],
+                 hashlib.sha1(bid.encode()).hexdigest()[:16])

@@ -56,3 +56,29 @@ def read_fleet(spark: SparkSession, sources: dict[str, str] | Iterable[str], tab
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def read_event_files(spark: SparkSession, path: str, server_name: str | None = None) -> DataFrame:
+    """Exported extended-event XML files (``event`` elements, possibly wrapped in a ring-buffer or
+    file target element) as typed event rows, one per event, with the file each came from.
+
+    The XML source splits and parses the files on executors; documents that do not parse are
+    flagged ``malformed`` instead of failing the job.
+    """
+    from pyspark.sql import types as T
+
+    from fleetwatch.functions.time import utc_date
+    from fleetwatch.functions.xml import EVENT_XML_SCHEMA
+    from fleetwatch.operators.events import typed_event_columns
+
+    schema = T.StructType([*EVENT_XML_SCHEMA.fields, T.StructField("_timestamp", T.StringType())])
+    raw = (spark.read.format("xml").schema(schema).option("rowTag", "event").option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_corrupt_record").option("ignoreSurroundingSpaces", "false")
+           .load(path))
+    ev = raw.select(F.lit(server_name).cast("string").alias("server_name"),
+                    F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_name").alias("event_name"),
+                    F.to_timestamp("_timestamp").alias("event_time"),
+                    F.struct("_name", "data", "action", "_corrupt_record").alias("_x"))
+    return ev.select("server_name", "file_name", "event_name", "event_time", *typed_event_columns("_x"),
+                     utc_date("event_time").alias("event_date"))

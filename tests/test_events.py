@@ -80,3 +80,38 @@ def test_percentiles_are_exact_ranks_for_small_groups(spark):
     r = query_duration_percentiles(df).first()
     assert r["executions"] == 100
     assert abs(r["p50_us"] - 50) <= 1 and abs(r["p95_us"] - 95) <= 1 and abs(r["p99_us"] - 99) <= 1
+
+
+def test_event_files_are_read_and_typed(spark, scratch):
+    import os
+
+    from fleetwatch.sources.tables import read_event_files
+
+    # made-up event export for the test: a ring-buffer document holding two events
+    doc = ("<RingBufferTarget>"
+           + event("sql_statement_completed", [("duration", "42"), ("statement", "SELECT 1 &amp; 2")],
+                   [("query_hash", "255")]).replace('timestamp="x"', 'timestamp="2026-11-05T12:00:00.123Z"')
+           + event("error_reported", [("severity", "16"), ("message", "Zoë failed")])
+           .replace('timestamp="x"', 'timestamp="2026-11-05T12:01:00Z"')
+           + "</RingBufferTarget>")
+    path = os.path.join(scratch, "capture_0.xml")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(doc)
+    got = {r["event_name"]: r for r in read_event_files(spark, scratch, "s1").collect()}
+    s = got["sql_statement_completed"]
+    assert (s["duration"], s["statement"], s["query_hash"]) == (42, "SELECT 1 & 2", "00000000000000FF")
+    assert s["event_time"] == dt.datetime(2026, 11, 5, 12, 0, 0, 123000)
+    assert got["error_reported"]["severity"] == 16 and got["error_reported"]["message"] == "Zoë failed"
+
+
+def test_append_snapshot_rerun_replaces_its_sample(spark, scratch):
+    import os
+
+    from fleetwatch.sources.ingest import append_snapshot
+
+    out = os.path.join(scratch, "waits")
+    df = spark.createDataFrame([("s", "A", 1), ("s", "B", 2)], "server_name string, wait_type string, n long")
+    append_snapshot(df, out, ["server_name", "wait_type"], "2026-11-01 10:00:00")
+    append_snapshot(df, out, ["server_name", "wait_type"], "2026-11-01 10:00:00")
+    append_snapshot(df, out, ["server_name", "wait_type"], "2026-11-02 10:00:00")
+    assert spark.read.parquet(out).count() == 4
