@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def prefix_sum(df: DataFrame, order: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
+def prefix_sum(df: DataFrame, order: str, value: str, out: str, partitions: int | None = None,
+               total: str | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows with ``order`` <= this row's (inclusive),
     ``order`` being unique.
 
@@ -20,8 +21,11 @@ def prefix_sum(df: DataFrame, order: str, value: str, out: str, partitions: int
         "_local", F.sum(value).over(Window.partitionBy("_part").orderBy(order)
                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     totals = ranged.groupBy("_part").agg(F.sum(value).alias("_ptotal"))
+    # one row per range partition, so this small window sees only the partition totals
     offsets = totals.select("_part", F.coalesce(
         F.sum("_ptotal").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"))
-    return local.join(offsets, "_part").withColumn(out, F.col("_local") + F.col("_offset")).drop(
-        "_part", "_local", "_offset")
+        .alias("_offset"), F.sum("_ptotal").over(Window.partitionBy()).alias("_grand"))
+    out_df = local.join(offsets, "_part").withColumn(out, F.col("_local") + F.col("_offset"))
+    if total:
+        out_df = out_df.withColumn(total, F.col("_grand"))
+    return out_df.drop("_part", "_local", "_offset", "_grand")

@@ -27,25 +27,25 @@ CHECKS = [
 def validate_constraints(tables: dict[str, DataFrame], foreign_keys=FOREIGN_KEYS, checks=CHECKS) -> DataFrame:
     """Run the checks that untrusted constraints would enforce and count violating rows.
 
-    A foreign key is violated by a non-null child value without an equal parent value (anti join
-    against the distinct parent keys); a check is violated only when its condition is false, so
-    NULL passes. Every repeated child row counts; ``checked_rows`` is the child table's size.
+    A foreign key is violated by a non-null child value without an equal parent value (left join
+    to the distinct parent keys); a check is violated only when its condition is false, so NULL
+    passes. Every repeated child row counts; ``checked_rows`` is the child table's size. Each
+    constraint is one aggregation over its child table.
     """
     parts = []
-    sizes = {t: tables[t].groupBy().agg(F.count("*").alias("checked_rows"))
-             for t in {fk[1] for fk in foreign_keys} | {c[1] for c in checks}}
     for name, child, ccol, parent, pcol in foreign_keys:
-        keys = tables[parent].select(F.col(pcol).alias(ccol)).distinct()
-        bad = (tables[child].select(ccol).where(F.col(ccol).isNotNull())
-               .join(keys, ccol, "left_anti").groupBy().agg(F.count("*").alias("violating_rows")))
-        parts.append(bad.crossJoin(sizes[child]).select(
-            F.lit(name).alias("constraint_name"), F.lit("FOREIGN KEY").alias("kind"),
-            F.lit(child).alias("table_name"), "violating_rows", "checked_rows"))
+        keys = tables[parent].select(F.col(pcol).alias(ccol)).where(F.col(ccol).isNotNull()).distinct() \
+            .withColumn("_found", F.lit(True))
+        counted = tables[child].select(ccol).join(keys, ccol, "left").agg(
+            F.count_if(F.col(ccol).isNotNull() & F.col("_found").isNull()).alias("violating_rows"),
+            F.count("*").alias("checked_rows"))
+        parts.append(counted.select(F.lit(name).alias("constraint_name"), F.lit("FOREIGN KEY").alias("kind"),
+                                    F.lit(child).alias("table_name"), "violating_rows", "checked_rows"))
     by_table: dict[str, list] = {}
     for name, table, cond in checks:
         by_table.setdefault(table, []).append((name, cond))
     for table, items in by_table.items():
-        counts = tables[table].groupBy().agg(
+        counts = tables[table].agg(
             F.count("*").alias("checked_rows"),
             *[F.count_if(F.expr(f"NOT ({cond})")).alias(f"_v{i}") for i, (_, cond) in enumerate(items)])
         for i, (name, _) in enumerate(items):
@@ -69,8 +69,7 @@ def column_histogram(values: DataFrame, column: str, steps: int = 200, name: str
     """
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     counts = v.groupBy("v").agg(F.count("*").alias("c"))
-    total = counts.groupBy().agg(F.sum("c").alias("_n"))
-    cum = prefix_sum(counts, "v", "c", "cum").crossJoin(total)
+    cum = prefix_sum(counts, "v", "c", "cum", total="_n")
     below = F.floor(F.col("cum") * steps / F.col("_n"))
     before = F.floor((F.col("cum") - F.col("c")) * steps / F.col("_n"))
     flagged = cum.withColumn("is_key", (below > before).cast("int"))
@@ -94,12 +93,14 @@ def histogram_range_rows(values: DataFrame, column: str, lo: float = 10, hi: flo
     in the range, beside the actual count."""
     h = column_histogram(values, column, steps, name)
     inside = (F.col("range_high_key") >= lo) & (F.col("range_high_key") <= hi)
-    est = h.groupBy().agg(F.count_if(inside).alias("steps"),
-                          F.coalesce(F.sum(F.when(inside, F.col("range_rows") + F.col("eq_rows"))), F.lit(0))
-                          .alias("estimated_rows"))
+    est = h.agg(F.count_if(inside).alias("steps"),
+                F.coalesce(F.sum(F.when(inside, F.col("range_rows") + F.col("eq_rows"))), F.lit(0)).alias("estimated_rows"),
+                F.lit(None).cast("long").alias("actual_rows"))
     v = F.col(column).cast("double")
-    actual = values.groupBy().agg(F.count_if((v >= lo) & (v <= hi)).alias("actual_rows"))
-    return est.crossJoin(actual).select(
+    actual = values.agg(F.lit(None).cast("long").alias("steps"), F.lit(None).cast("long").alias("estimated_rows"),
+                        F.count_if((v >= lo) & (v <= hi)).alias("actual_rows"))
+    both = est.unionByName(actual).agg(*[F.max(c).alias(c) for c in ("steps", "estimated_rows", "actual_rows")])
+    return both.select(
         F.lit(name or column).alias("column_name"), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"),
         F.col("steps").cast("long"), F.col("estimated_rows").cast("long"), F.col("actual_rows").cast("long"))
 
