@@ -54,3 +54,22 @@ def test_latest_job_outcome_ties_and_window(spark):
     got = {r["job_id"]: (r["instance_id"], r["status_desc"]) for r in
            latest_job_outcomes(spark.createDataFrame(rows, JOB_HISTORY), "2026-12-01 00:00:00").collect()}
     assert got == {"a": (2, "Failed"), "d": (5, "Succeeded")}
+
+
+def test_check_alerts_send_repeat_and_recover(spark):
+    from fleetwatch.reports.alerts import check_alerts
+    from fleetwatch.schemas import ERROR_LOG_LINES, FLEET_SERVERS
+
+    base = dt.datetime(2026, 11, 1)
+    # made-up log lines for the test: failed logins per hour 0, 5, 5, 5, 5, 5, 0
+    lines = [("s", base, "Logon", "Server started", None)]
+    for h in range(1, 6):
+        lines += [("s", base + dt.timedelta(hours=h, minutes=m), "Logon", "Login failed for user 'x'.", None)
+                  for m in range(5)]
+    lines.append(("s", base + dt.timedelta(hours=6), "Logon", "ok", None))
+    log = spark.createDataFrame(lines, ERROR_LOG_LINES)
+    srv = spark.createDataFrame([("s", "prod", "16", None, 4, 1, base, base)], FLEET_SERVERS)
+    got = [(r["window_start"].hour, r["status"], r["action"])
+           for r in check_alerts(log, srv, [("failed_logins", "Login failed", ">1", ">3")],
+                                 repeat_minutes=120).orderBy("window_start").collect()]
+    assert got == [(1, "CRITICAL", "send"), (3, "CRITICAL", "repeat"), (5, "CRITICAL", "repeat"), (6, "OK", "recover")]
