@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.time import utc_date
+from fleetwatch.operators.partitioning import spread
 from fleetwatch.functions.xml import event_data, event_field, hash_key, is_malformed, parse_event
 
 SOURCE_COLUMNS = ["server_name", "file_name", "file_offset", "event_name", "event_time", "event_data"]
@@ -61,20 +62,37 @@ def typed_event_columns(x: str = "_x") -> list:
     ]
 
 
-def shred_events(xe: DataFrame, event_names: Sequence[str] | None = None, dedupe: bool = True) -> DataFrame:
+def shred_events(xe: DataFrame, event_names: Sequence[str] | None = None, dedupe: bool = True,
+                 keep_document: bool = False) -> DataFrame:
     """One row per distinct event with its typed fields and a ``malformed`` flag.
 
     Fields come from the first data or action element of that name (entities decoded); numbers
     that do not parse are NULL. ``statement`` is data 'statement', else 'batch_text';
     ``wait_type`` is the text child of data 'wait_type'; ``query_hash`` is the hash action as 16
     upper-case hex digits; ``activity_id``/``activity_seq`` split the attach_activity_id action.
+
+    By default documents are parsed where they are scanned and only the typed fields travel
+    through the de-duplicating shuffle, keyed by the source columns with the document replaced by
+    its SHA-256 digest. With ``keep_document`` the documents themselves are de-duplicated first
+    and kept in the output (for quarantines and event identities).
     """
-    ev = distinct_events(xe, event_names) if dedupe else xe
-    # The parse is placed in a generator so that it runs once per distinct document, after the
-    # de-duplicating shuffle has spread the documents over all tasks; filters on parsed fields
+    if event_names is not None:
+        xe = xe.where(F.col("event_name").isin(list(event_names)))
+    # The parse sits in a generator so that it runs once per document and filters on parsed fields
     # stay above it instead of being pushed into the scan.
-    ev = ev.select(*ev.columns, F.explode(F.array(parse_event(F.col("event_data")))).alias("_x"))
-    return ev.select(*SOURCE_COLUMNS, *typed_event_columns("_x"), utc_date("event_time").alias("event_date"))
+    parsed = F.explode(F.array(parse_event(F.col("event_data")))).alias("_x")
+    if keep_document:
+        ev = xe.select(*SOURCE_COLUMNS)
+        ev = ev.dropDuplicates(SOURCE_COLUMNS) if dedupe else ev
+        ev = ev.select(*SOURCE_COLUMNS, parsed)
+        return ev.select(*SOURCE_COLUMNS, *typed_event_columns("_x"), utc_date("event_time").alias("event_date"))
+    keys = [c for c in SOURCE_COLUMNS if c != "event_data"]
+    ev = spread(xe.select(*SOURCE_COLUMNS)) if dedupe else xe.select(*SOURCE_COLUMNS)
+    ev = ev.select(*keys, F.sha2(F.col("event_data"), 256).alias("_digest"), parsed)
+    typed = ev.select(*keys, "_digest", *typed_event_columns("_x"), utc_date("event_time").alias("event_date"))
+    if dedupe:
+        typed = typed.dropDuplicates([*keys, "_digest"])
+    return typed.drop("_digest")
 
 
 def well_formed_events(xe: DataFrame, event_names: Sequence[str] | None = None) -> DataFrame:

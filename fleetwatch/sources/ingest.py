@@ -153,7 +153,7 @@ def ingest_xe_events(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Parse exported event XML into typed rows partitioned by UTC event date. Repeated exports
     count once; malformed documents are set aside with their source columns."""
     xe = read_telemetry(spark, source, "xe_events")
-    ev = shred_events(xe)
+    ev = shred_events(xe, keep_document=True)
     bid = batch_id_for(source)
     bad = ev.where(F.col("malformed")).select(*SOURCE_COLUMNS, F.lit("malformed XML").alias("reason"))
     write_quarantine(bad, out + "_quarantine", bid)

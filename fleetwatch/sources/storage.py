@@ -38,15 +38,25 @@ def append_batch(df: DataFrame, path: str, key: Sequence[str], partition_by: Seq
     Rows land in partitions (``partition_by``..., batch=<batch_id>) written with dynamic partition
     overwrite: a rerun or a restart after a failure rewrites exactly this batch's partitions. Rows
     whose ``key`` is already stored by another batch are not written again, so a row exported
-    twice in different batches is stored once. The batch is checkpointed before writing so the
-    write never reads the folder it replaces.
+    twice in different batches is stored once. The key must determine the partition values (a
+    date derived from a key column), so only the partitions this batch touches are read back; the
+    batch is materialized in the checkpoint folder first, so the write never reads the folder it
+    replaces.
     """
     spark = df.sparkSession
-    out = df.dropDuplicates(list(key)).withColumn("batch", F.lit(batch_id))
+    out = df.dropDuplicates(list(key)).withColumn("batch", F.lit(batch_id)).checkpoint(eager=True)
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col("batch") != batch_id).select(*key)
-        out = out.join(stored, list(key), "left_anti")
-    out = out.checkpoint(eager=True)
+        # a handful of partition values per batch (dates); they prune the stored table statically
+        touched = out.select(*[F.col(c).cast("string").alias(c) for c in partition_by]).distinct().collect()
+        cond = F.lit(False)
+        for row in touched:
+            match = F.lit(True)
+            for c in partition_by:
+                v = row[c]
+                match = match & (F.col(c).isNull() if v is None else (F.col(c).cast("string") == v))
+            cond = cond | match
+        stored = spark.read.parquet(path).where(cond & (F.col("batch") != batch_id)).select(*key)
+        out = out.join(stored, list(key), "left_anti").checkpoint(eager=True)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch").parquet(path))
 

@@ -25,6 +25,8 @@ from fleetwatch.streaming.runtime import (
     event_key,
     file_stream,
     latest_versions,
+    partition_days,
+    read_days,
     run_to_completion,
 )
 
@@ -41,7 +43,7 @@ def error_rate_windows_stream(spark: SparkSession, source: str, out: str, checkp
         rows = rows.withColumn("_day", F.col("event_date").cast("string"))
         append_new_rows(rows, events_path, ["_event_key"], ["_day"], batch_id)
         touched = rows.select("server_name", window.start.alias("window_start")).distinct()
-        stored = spark.read.parquet(events_path).join(rows.select("_day").distinct(), "_day", "left_semi")
+        stored = read_days(spark, events_path, partition_days(rows, "event_time"))
         counts = error_window_counts(stored, minutes).join(touched, ["server_name", "window_start"], "left_semi")
         append_versions(counts, results_path, batch_id)
 
@@ -70,7 +72,7 @@ def cpu_threshold_alerts_stream(spark: SparkSession, source: str, out: str, chec
         rows = batch.where(F.col("ring_buffer_type") == SCHEDULER_MONITOR).dropDuplicates(row_key)
         rows = rows.withColumn("_day", F.to_date("collected_at").cast("string"))
         append_new_rows(rows, rows_path, row_key, ["_day"], batch_id)
-        stored = spark.read.parquet(rows_path).drop("batch", "_day")
+        stored = read_days(spark, rows_path, partition_days(rows, "collected_at", 1)).drop("batch", "_day")
         touched = windows_of(rows)
         # a record may move to a neighbouring window when a later collection of it arrives, so the
         # stored rows of the touched windows and their neighbours are recomputed together
@@ -92,29 +94,32 @@ def wait_deltas_stream(spark: SparkSession, source: str, out: str, checkpoint: s
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Wait-counter increments computed as snapshots arrive, in any order and possibly twice.
 
-    The stored snapshots are the keyed state. For each newly arrived snapshot time t of a server,
-    the increments ending at t (from its true predecessor) and at its successor (now from t) are
-    recomputed; the superseded pairing of the successor is replaced by the newer version.
+    The stored snapshots, and a small table of each server's sample times, are the keyed state. For
+    each newly arrived sample time t of a server, the increments ending at t (from its true
+    predecessor) and at its successor (now from t) are recomputed from the three samples
+    involved; the superseded pairing of the successor is replaced by the newer version.
     """
-    snaps_path, results_path = f"{out}/snapshots", f"{out}/deltas"
+    from pyspark.sql import Window
+
+    snaps_path, times_path, results_path = f"{out}/snapshots", f"{out}/times", f"{out}/deltas"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(WAIT_KEY).withColumn("_day", F.to_date("collected_at").cast("string"))
         append_new_rows(rows, snaps_path, WAIT_KEY, ["_day"], batch_id)
-        stored = spark.read.parquet(snaps_path).drop("batch", "_day")
         arrived = rows.select("server_name", F.col("collected_at").alias("t")).distinct()
-        times = (stored.join(arrived.select("server_name").distinct(), "server_name", "left_semi")
-                 .select("server_name", "collected_at").distinct())
-        from pyspark.sql import Window
-
+        times = rows.select("server_name", "collected_at", F.date_format("collected_at", "yyyy-MM").alias("_month"))
+        append_new_rows(times, times_path, ["server_name", "collected_at"], ["_month"], batch_id)
+        known = (spark.read.parquet(times_path).join(arrived.select("server_name").distinct(), "server_name",
+                                                     "left_semi").select("server_name", "collected_at"))
         w = Window.partitionBy("server_name").orderBy("collected_at")
-        around = times.select("server_name", F.col("collected_at").alias("t"),
+        around = known.select("server_name", F.col("collected_at").alias("t"),
                               F.lag("collected_at").over(w).alias("prev"), F.lead("collected_at").over(w).alias("next"))
-        around = around.join(arrived, ["server_name", "t"], "left_semi")
+        around = around.join(arrived, ["server_name", "t"], "left_semi").checkpoint(eager=True)
         needed = around.select("server_name", F.explode(F.array("prev", "t", "next")).alias("collected_at")) \
             .where(F.col("collected_at").isNotNull()).distinct()
         ends = around.select("server_name", F.explode(F.array("t", "next")).alias("interval_end")) \
             .where(F.col("interval_end").isNotNull()).distinct()
+        stored = read_days(spark, snaps_path, partition_days(needed, "collected_at")).drop("batch", "_day")
         subset = stored.join(needed, ["server_name", "collected_at"], "left_semi")
         deltas = wait_deltas(subset).join(ends, ["server_name", "interval_end"], "left_semi")
         append_versions(deltas, results_path, batch_id)
