@@ -17,6 +17,8 @@ def latest_snapshot(df: DataFrame, keys: Sequence[str] = ("server_name",), ts: s
     The newest time per key is a partial aggregate (one row per key), joined back with a
     semi join on (key, time): adaptive execution broadcasts it when its measured size is small
     and otherwise shuffles on (key, time), which spreads one hot server over its samples.
+    De-duplicate after this filter, not before, so only the newest samples are shuffled; the
+    (key, time) partitioning of the semi join already clusters them for the de-duplication.
     """
     if as_of is not None:
         df = df.where(F.col(ts) <= ntz(as_of))

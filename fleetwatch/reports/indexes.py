@@ -18,7 +18,7 @@ INDEX_KEY = ["server_name", "database_id", "object_id", "index_id"]
 
 def latest_indexes(indexes: DataFrame) -> DataFrame:
     """Each server's latest index sample, one row per index or heap."""
-    return latest_snapshot(indexes.dropDuplicates([*INDEX_KEY, "collected_at"]))
+    return latest_snapshot(indexes).dropDuplicates([*INDEX_KEY, "collected_at"])
 
 
 def index_usage(indexes: DataFrame) -> DataFrame:

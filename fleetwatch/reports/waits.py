@@ -46,7 +46,7 @@ def wait_pareto(waits: DataFrame, as_of=DEFAULT_AS_OF, ignore=BENIGN_WAITS_SINCE
                 threshold: int = 95) -> DataFrame:
     """Per server, the wait types making up the first ``threshold`` percent of wait time since the
     last restart (the latest snapshot at or before ``as_of``), without benign and unused waits."""
-    snap = latest_snapshot(waits.dropDuplicates(WAIT_KEY), as_of=as_of)
+    snap = latest_snapshot(waits, as_of=as_of).dropDuplicates(WAIT_KEY)
     kept = snap.where((F.col("waiting_tasks_count") > 0) & ~F.col("wait_type").isin(list(ignore)))
     return _pareto_columns(kept, ["server_name"], threshold, [])
 
@@ -76,7 +76,7 @@ def interval_wait_pareto(waits: DataFrame, ignore=BENIGN_WAITS_INTERVAL, thresho
 def top_waits(waits: DataFrame, as_of=DEFAULT_AS_OF, ignore=IGNORABLE_WAITS, k: int = 25) -> DataFrame:
     """Per server, the ``k`` wait types with the most wait time since startup, with their share of
     the server total and average milliseconds per wait."""
-    snap = latest_snapshot(waits.dropDuplicates(WAIT_KEY), as_of=as_of)
+    snap = latest_snapshot(waits, as_of=as_of).dropDuplicates(WAIT_KEY)
     kept = snap.where(~F.col("wait_type").isin(list(ignore)))
     kept = kept.withColumn("_total", F.sum("wait_time_ms").over(Window.partitionBy("server_name")))
     top = top_k(kept, ["server_name"], [F.col("wait_time_ms").desc(), F.col("wait_type")], k)
@@ -115,7 +115,7 @@ def latest_wait_sample(waits: DataFrame, ignore=IGNORABLE_WAITS) -> DataFrame:
 def counter_reset_time(waits: DataFrame, servers: DataFrame) -> DataFrame:
     """Per server, when wait statistics were last cleared (latest sample time minus the total of a
     clock-like idle wait), beside the server's start time and uptime."""
-    snap = latest_snapshot(waits.dropDuplicates(WAIT_KEY))
+    snap = latest_snapshot(waits).dropDuplicates(WAIT_KEY)
     times = snap.select("server_name", "collected_at").distinct()
     clock = snap.where(F.col("wait_type") == CLOCK_LIKE_WAIT).select(
         "server_name", F.floor(F.col("wait_time_ms") / 1000).cast("long").alias("_clock_s"))

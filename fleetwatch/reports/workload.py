@@ -21,12 +21,12 @@ MB = 1048576
 
 def latest_stats(stats: DataFrame) -> DataFrame:
     """Each server's latest statement-statistics snapshot, one row per cached statement."""
-    return latest_snapshot(stats.dropDuplicates(STAT_KEY))
+    return latest_snapshot(stats).dropDuplicates(STAT_KEY)
 
 
 def latest_plans(plans: DataFrame) -> DataFrame:
     """Each server's latest plan-cache snapshot, one row per plan handle."""
-    return latest_snapshot(plans.dropDuplicates(["server_name", "collected_at", "plan_handle"]))
+    return latest_snapshot(plans).dropDuplicates(["server_name", "collected_at", "plan_handle"])
 
 
 def newest_plan_xml(plans: DataFrame) -> DataFrame:
@@ -352,7 +352,7 @@ def query_waits(stats: DataFrame, waits: DataFrame, k: int | None = None) -> Dat
 
     s = latest_stats(stats).groupBy("server_name", "query_hash", "query_plan_hash").agg(
         F.sum(F.greatest(F.col("total_elapsed_time") - F.col("total_worker_time"), F.lit(0))).alias("_wait_us"))
-    w = latest_snapshot(waits.dropDuplicates(["server_name", "collected_at", "wait_type"]))
+    w = latest_snapshot(waits).dropDuplicates(["server_name", "collected_at", "wait_type"])
     w = w.where(~F.col("wait_type").isin(BENIGN_WAITS_SINCE_RESTART))
     cats = w.groupBy("server_name", wait_category("wait_type").alias("wait_category")).agg(
         F.sum("wait_time_ms").alias("_cat_ms"))

@@ -15,7 +15,7 @@ from fleetwatch.functions.time import col_
 from fleetwatch.operators.events import SOURCE_COLUMNS, shred_events
 from fleetwatch.session import work_dir
 from fleetwatch.sources.storage import append_batch, write_quarantine
-from fleetwatch.sources.tables import read_table, read_telemetry, table_path
+from fleetwatch.sources.tables import read_telemetry, table_path
 
 
 def batch_id_for(path: str) -> str:
@@ -187,8 +187,6 @@ def run_ingest_xe_events(spark: SparkSession, tables: str) -> DataFrame:
     return _run(spark, tables, "xe_events", ingest_xe_events)
 
 
-__all__ = ["ingest_wait_snapshots", "ingest_file_io_snapshots", "ingest_query_stats", "ingest_error_log",
-           "ingest_xe_events", "read_logs", "read_table"]
 
 
 def append_snapshot(df: DataFrame, out: str, key: Sequence[str], collected_at=None, batch_id: str | None = None,
