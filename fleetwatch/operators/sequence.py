@@ -21,8 +21,10 @@ def neighbour_times(df: DataFrame, keys: Sequence[str], ts: str, direction: str
     therefore spread over many tasks instead of one sorted window.
     """
     out = out or f"{direction}_{ts}"
-    d = df.select(*keys, ts).where(F.col(ts).isNotNull()).distinct()
+    d = df.select(*keys, ts).where(F.col(ts).isNotNull())
     d = d.withColumn("_bucket", F.floor(units_since_epoch("DAY", ts) / bucket_days))
+    # one shuffle by (key, bucket) serves the distinct, the window and the per-bucket aggregate
+    d = d.repartition(*keys, "_bucket").distinct()
     forward = direction == "next"
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     d = d.withColumn("_in", F.lead(ts).over(w_in) if forward else F.lag(ts).over(w_in))

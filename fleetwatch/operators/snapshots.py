@@ -80,7 +80,8 @@ def per_item_delta(df: DataFrame, counters: Sequence[str], item_keys: Sequence[s
     restart: ``was_reset`` is true and the current values are used. The first sample gives no row.
     The window is keyed by the item, so one server's many items spread over many tasks.
     """
-    uniq = df.dropDuplicates([*item_keys, ts])
+    # one shuffle by item serves both the de-duplication and the window
+    uniq = df.repartition(*item_keys).dropDuplicates([*item_keys, ts])
     w = Window.partitionBy(*item_keys).orderBy(ts)
     watched = [*counters, *reset_on_change]
     lagged = uniq.select(
