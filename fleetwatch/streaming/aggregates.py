@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.operators.events import SOURCE_COLUMNS
-from fleetwatch.reports.cpu import SCHEDULER_MONITOR, cpu_timeline, threshold_windows
+from fleetwatch.reports.cpu import SCHEDULER_MONITOR, WINDOW_SIZES, cpu_timeline, sliding_load, sliding_windows, threshold_windows
 from fleetwatch.reports.events import error_window_counts
 from fleetwatch.reports.waits import WAIT_KEY, wait_deltas
 from fleetwatch.session import work_dir
@@ -90,6 +90,29 @@ def cpu_threshold_alerts_stream(spark: SparkSession, source: str, out: str, chec
     return cur.where(F.col("alert")).drop("alert")
 
 
+def cpu_sliding_load_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                            lengths=WINDOW_SIZES, slide: int = 10,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sliding-window engine CPU per server, continuously. The windows a micro-batch's records fall
+    in are recomputed from the stored records of their days (and the day before, which the longest
+    window can reach), so late records and later collections of a record correct the windows."""
+    rows_path, results_path = f"{out}/records", f"{out}/windows"
+    row_key = ["server_name", "record_id", "collected_at"]
+    keys = ["server_name", "window_minutes", "window_start"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("ring_buffer_type") == SCHEDULER_MONITOR).dropDuplicates(row_key)
+        rows = rows.withColumn("_day", F.to_date("collected_at").cast("string"))
+        append_new_rows(rows, rows_path, row_key, ["_day"], batch_id)
+        touched = sliding_windows(cpu_timeline(rows), "event_time", lengths, slide).select(*keys).distinct()
+        stored = read_days(spark, rows_path, partition_days(rows, "collected_at", 1)).drop("batch", "_day")
+        result = sliding_load(sliding_windows(cpu_timeline(stored), "event_time", lengths, slide))
+        append_versions(result.join(touched, keys, "left_semi"), results_path, batch_id)
+
+    run_to_completion(file_stream(spark, source, "cpu_ring_buffer", max_files_per_trigger), process, checkpoint)
+    return latest_versions(spark, results_path, keys)
+
+
 def wait_deltas_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Wait-counter increments computed as snapshots arrive, in any order and possibly twice.
@@ -143,5 +166,9 @@ def run_cpu_threshold_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return _run(spark, tables, "cpu_ring_buffer", "cpu-alerts", cpu_threshold_alerts_stream)
 
 
+def run_cpu_sliding_load_stream(spark: SparkSession, tables: str) -> DataFrame:
+    return _run(spark, tables, "cpu_ring_buffer", "cpu-sliding", cpu_sliding_load_stream)
+
+
 def run_stream_wait_deltas(spark: SparkSession, tables: str) -> DataFrame:
     return _run(spark, tables, "wait_snapshots", "wait-deltas", wait_deltas_stream)

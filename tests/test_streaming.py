@@ -100,3 +100,37 @@ def test_wait_deltas_stream_out_of_order_equals_batch(spark, sf001, scratch):
     cols = ["server_name", "interval_start", "interval_end", "wait_type", "waiting_tasks_delta", "wait_time_ms_delta",
             "signal_wait_time_ms_delta", "is_new", "was_reset"]
     assert rows(got, cols) == rows(wait_deltas(read_table(spark, sf001, "wait_snapshots")), cols)
+
+
+def test_cpu_sliding_load_stream_equals_batch(spark, sf001, scratch):
+    import random
+
+    from fleetwatch.reports.cpu import cpu_sliding_load
+    from fleetwatch.streaming.aggregates import cpu_sliding_load_stream
+
+    def shuffled(n):
+        idx = list(range(n))
+        random.Random(9).shuffle(idx)
+        return idx
+
+    inbox = os.path.join(scratch, "inbox")
+    split_into_files(os.path.join(sf001, "cpu_ring_buffer.parquet"), inbox, 4, shuffled)
+    got = cpu_sliding_load_stream(spark, inbox, os.path.join(scratch, "out"), os.path.join(scratch, "ck"),
+                                  max_files_per_trigger=1)
+    cols = ["server_name", "window_minutes", "window_start", "samples", "avg_sql_cpu", "min_sql_cpu", "max_sql_cpu"]
+    assert rows(got, cols) == rows(cpu_sliding_load(read_table(spark, sf001, "cpu_ring_buffer")), cols)
+
+
+def test_cpu_alert_stream_equals_batch(spark, sf001, scratch):
+    from fleetwatch.reports.cpu import cpu_threshold_alerts
+    from fleetwatch.streaming.aggregates import cpu_threshold_alerts_stream
+
+    inbox = os.path.join(scratch, "inbox")
+    t = pq.read_table(os.path.join(sf001, "cpu_ring_buffer.parquet")).sort_by([("collected_at", "descending")])
+    tmp = os.path.join(scratch, "sorted.parquet")
+    pq.write_table(t, tmp)
+    split_into_files(tmp, inbox, 3)
+    got = cpu_threshold_alerts_stream(spark, inbox, os.path.join(scratch, "out"), os.path.join(scratch, "ck"),
+                                      max_files_per_trigger=1)
+    cols = ["server_name", "window_start", "last_load", "max_load", "samples"]
+    assert rows(got, cols) == rows(cpu_threshold_alerts(read_table(spark, sf001, "cpu_ring_buffer")), cols)
