@@ -95,32 +95,55 @@ def index_activity_deltas(indexes: DataFrame) -> DataFrame:
                     "was_reset")
 
 
-# Compression advice estimates savings from the index's page counts: row compression is assumed to
-# save ``row_saving`` of the pages and page compression ``page_saving`` (fractions); these are
-# parameters because the savings are estimated, not measured.
-def compression_advice(indexes: DataFrame, row_saving: float = 0.25, page_saving: float = 0.50,
-                       min_pages: int = 100, scan_pct_min: float = 75.0) -> DataFrame:
-    """Per index of at least ``min_pages`` pages with mostly scans: estimated row and page
-    compression savings and the advised compression.
-
-    Rules (first match wins): no updates -> PAGE; updates >= 20% of operations -> ROW; page saving
-    less than 10 points above row saving -> ROW; otherwise PAGE. Indexes already compressed keep a
-    row with their current setting for reference.
+def compression_ratios(indexes: DataFrame) -> DataFrame:
+    """Observed size of compressed indexes relative to uncompressed ones, per table name.
+
+    Bytes per row (used pages x 8 KB / rows) of the latest samples across the fleet are summarized
+    by approximate medians per (table name, compression); ``row_ratio`` and ``page_ratio`` are the
+    ROW and PAGE medians over the NONE median. A sketch per group keeps this one partial aggregate.
+    """
+    s = latest_indexes(indexes).where((F.col("row_count") > 0) & (F.col("used_pages") > 0))
+    bpr = F.col("used_pages") * 8192.0 / F.col("row_count")
+    med = s.groupBy("table_name").agg(*[
+        F.percentile_approx(F.when(F.col("data_compression") == c, bpr), 0.5).alias(c.lower()) for c in
+        ("NONE", "ROW", "PAGE")])
+    return med.select("table_name", (F.col("row") / F.col("none")).alias("row_ratio"),
+                      (F.col("page") / F.col("none")).alias("page_ratio"))
+
+
+def compression_advice(indexes: DataFrame, min_pages: int = 100, scan_pct_min: float = 75.0,
+                       default_row_saving: float = 0.25, default_page_saving: float = 0.50) -> DataFrame:
+    """Per index of at least ``min_pages`` used pages with more than ``scan_pct_min`` percent range
+    scans: estimated row and page compression savings and the advised compression.
+
+    Savings are estimated from the fleet itself: how much smaller compressed indexes of the same
+    table are than uncompressed ones (``compression_ratios``), falling back to the default
+    fractions where a table has no such evidence. Rules (first match wins): no saving either way ->
+    NONE; only one kind saves -> that kind; no updates -> PAGE; updates >= 20% of operations -> ROW;
+    page saving less than 10 points above row saving -> ROW; otherwise PAGE.
     """
     mix = index_workload_mix(indexes).select(*INDEX_KEY, "ops", "update_pct", "scan_pct")
     s = latest_indexes(indexes).join(mix, INDEX_KEY, "inner")
     s = s.where((F.col("used_pages") >= min_pages) & (F.col("scan_pct") > scan_pct_min))
-    size_mb = F.col("used_pages") * 8 / 1024.0
-    row_pct = F.lit(row_saving * 100)
-    page_pct = F.lit(page_saving * 100)
+    s = s.join(compression_ratios(indexes), "table_name", "left")
+    row_pct = F.greatest(F.lit(0.0), 100 * (1 - F.coalesce(F.col("row_ratio"), F.lit(1 - default_row_saving))))
+    page_pct = F.greatest(F.lit(0.0), 100 * (1 - F.coalesce(F.col("page_ratio"), F.lit(1 - default_page_saving))))
+    # percentages are kept to 4 decimals so that rule boundaries are not decided by binary noise
+    s = s.withColumn("row_saving_pct", F.round(row_pct, 4)).withColumn("page_saving_pct", F.round(page_pct, 4))
+    row_gain, page_gain = F.col("row_saving_pct") > 0, F.col("page_saving_pct") > 0
     advice = classify([
+        (~row_gain & ~page_gain, F.lit("NONE")),
+        (~row_gain, F.lit("PAGE")),
+        (~page_gain, F.lit("ROW")),
         (F.col("update_pct") == 0, F.lit("PAGE")),
         (F.col("update_pct") >= 20, F.lit("ROW")),
-        (page_pct - row_pct < 10, F.lit("ROW")),
+        (F.col("page_saving_pct") - F.col("row_saving_pct") < 10, F.lit("ROW")),
     ], F.lit("PAGE"))
+    size_mb = F.col("used_pages") * 8 / 1024.0
     return s.select(*INDEX_KEY, "table_name", "index_name", "data_compression", "used_pages",
-                    size_mb.alias("size_mb"), (size_mb * row_saving).alias("row_saving_mb"),
-                    (size_mb * page_saving).alias("page_saving_mb"), "update_pct", "scan_pct",
+                    size_mb.alias("size_mb"), "row_saving_pct", "page_saving_pct",
+                    (size_mb * F.col("row_saving_pct") / 100).alias("row_saving_mb"),
+                    (size_mb * F.col("page_saving_pct") / 100).alias("page_saving_mb"), "update_pct", "scan_pct",
                     advice.alias("advice"))
 
 

@@ -73,3 +73,24 @@ def test_check_alerts_send_repeat_and_recover(spark):
            for r in check_alerts(log, srv, [("failed_logins", "Login failed", ">1", ">3")],
                                  repeat_minutes=120).orderBy("window_start").collect()]
     assert got == [(1, "CRITICAL", "send"), (3, "CRITICAL", "repeat"), (5, "CRITICAL", "repeat"), (6, "OK", "recover")]
+
+
+def test_compression_advice_rules(spark):
+    from fleetwatch.reports.indexes import compression_advice
+    from fleetwatch.schemas import INDEX_SNAPSHOTS
+
+    def idx(i, table, comp, pages, rows, scans, updates, singles=0):
+        return ("s", DAY, 5, i, "dbo", table, 1, f"ix{i}", "CLUSTERED", True, ["a"], [], comp, rows, pages, pages,
+                pages, 1, 1, 1, 1, scans, singles, 0, updates, 0, None, 0)
+    # (updates %, row saving, page saving) as in the classic rules: (0,10,12) Page, (20,10,40) Row,
+    # (5,10,19) Row, (5,10,20) Page; savings come from compressed copies of the same table
+    rows = []
+    for i, (upd, row_s, page_s) in enumerate([(0, 10, 12), (20, 10, 40), (5, 10, 19), (5, 10, 20)]):
+        t = f"T{i}"
+        scans = 100 - upd
+        rows.append(idx(i * 10 + 1, t, "NONE", 1000, 1000, scans, upd))
+        rows.append(idx(i * 10 + 2, t, "ROW", 1000 - row_s * 10, 1000, 0, 0, 1))
+        rows.append(idx(i * 10 + 3, t, "PAGE", 1000 - page_s * 10, 1000, 0, 0, 1))
+    df = spark.createDataFrame(rows, INDEX_SNAPSHOTS)
+    got = {r["table_name"]: r["advice"] for r in compression_advice(df).collect()}
+    assert got == {"T0": "PAGE", "T1": "ROW", "T2": "ROW", "T3": "PAGE"}
