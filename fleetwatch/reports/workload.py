@@ -29,16 +29,25 @@ def latest_plans(plans: DataFrame) -> DataFrame:
     return latest_snapshot(plans).dropDuplicates(["server_name", "collected_at", "plan_handle"])
 
 
-def newest_plan_xml(plans: DataFrame) -> DataFrame:
-    """The plan XML of each (server, plan handle) from its newest plan-cache row (a partial
-    aggregate, so a server with many rows is combined map-side)."""
-    return plans.groupBy("server_name", "plan_handle").agg(
+def _only(df: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose (server, plan handle) is in ``wanted``: a semi join that filters the
+    history before it is shuffled, when only a few handles are needed."""
+    if wanted is None:
+        return df
+    return df.join(wanted.select("server_name", "plan_handle").distinct(), ["server_name", "plan_handle"], "left_semi")
+
+
+def newest_plan_xml(plans: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The plan XML of each (server, plan handle) (of those in ``wanted``) from its newest
+    plan-cache row (a partial aggregate, so a server with many rows is combined map-side)."""
+    return _only(plans, wanted).groupBy("server_name", "plan_handle").agg(
         F.max_by("query_plan", "collected_at").alias("query_plan"))
 
 
-def batch_texts(stats: DataFrame) -> DataFrame:
-    """The batch text of each (server, plan handle); every row of a handle carries the same text."""
-    return stats.groupBy("server_name", "plan_handle").agg(F.max("batch_text").alias("batch_text"))
+def batch_texts(stats: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The batch text of each (server, plan handle) (of those in ``wanted``); every row of a handle
+    carries the same text."""
+    return _only(stats, wanted).groupBy("server_name", "plan_handle").agg(F.max("batch_text").alias("batch_text"))
 
 
 def database_names(databases: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def top_queries(stats: DataFrame, plans: DataFrame, databases: DataFrame, metric
     now = F.col("collected_at")
     secs = boundaries_crossed("SECOND", "creation_time", now)
     top = (top.join(database_names(databases), ["server_name", "database_id"], "left")
-           .join(newest_plan_xml(plans), ["server_name", "plan_handle"], "left"))
+           .join(newest_plan_xml(plans, top), ["server_name", "plan_handle"], "left"))
     cols = [
         "server_name", F.col("query_rank").cast("int"), "plan_handle", "statement_start_offset",
         "statement_end_offset", "batch_text", "database_name", total, "execution_count",
@@ -118,7 +127,7 @@ def duplicate_plans(stats: DataFrame, plans: DataFrame) -> DataFrame:
     per_hash = s.groupBy("server_name", "query_hash").agg(
         F.count("*").alias("plan_count"), F.count_distinct("query_plan_hash").alias("distinct_plan_count"))
     dup = s.join(per_hash.where(F.col("plan_count") > 1), ["server_name", "query_hash"], "inner")
-    dup = dup.join(newest_plan_xml(plans), ["server_name", "plan_handle"], "left")
+    dup = dup.join(newest_plan_xml(plans, dup), ["server_name", "plan_handle"], "left")
     return dup.select("server_name", "query_hash", "plan_handle", "statement_start_offset", "plan_count",
                       "distinct_plan_count", "batch_text", "query_plan")
 
@@ -178,7 +187,7 @@ def single_use_plans(plans: DataFrame, stats: DataFrame, k: int = 100) -> DataFr
     """Per server, the ``k`` largest ad hoc plans used only once, with their batch text."""
     p = latest_plans(plans).where((F.col("objtype") == "Adhoc") & (F.col("usecounts") == 1))
     top = top_k(p, ["server_name"], [F.col("size_in_bytes").desc(), F.col("plan_handle")], k)
-    return (top.join(batch_texts(stats), ["server_name", "plan_handle"], "left")
+    return (top.join(batch_texts(stats, top), ["server_name", "plan_handle"], "left")
             .select("server_name", "plan_handle", "size_in_bytes", "batch_text"))
 
 
@@ -196,7 +205,7 @@ def procedure_statements(stats: DataFrame, plans: DataFrame) -> DataFrame:
 
 def find_plans(plans: DataFrame, stats: DataFrame, pattern: str = "%Invoice%") -> DataFrame:
     """Cached plans whose batch text matches a LIKE ``pattern``, ignoring case."""
-    texts = batch_texts(stats).where(F.col("batch_text").ilike(pattern))
+    texts = batch_texts(stats.where(F.col("batch_text").ilike(pattern)))
     p = latest_plans(plans).join(texts, ["server_name", "plan_handle"], "inner")
     return p.select("server_name", "plan_handle", "objtype", "usecounts", "size_in_bytes", "batch_text", "query_plan")
 
