@@ -35,6 +35,15 @@ def cpu_alert_report(records: DataFrame, stats: DataFrame, plans: DataFrame, ind
     rendered as an escaped HTML report."""
     alerts = cpu_threshold_alerts(records, seconds, above)
     cover = _next_snapshot(stats, alerts)
+    # only the covering samples and the samples just before them are needed for the increments
+    times = stats.select("server_name", "collected_at").distinct()
+    w = Window.partitionBy("server_name").orderBy("collected_at")
+    times = times.withColumn("_prev", F.lag("collected_at").over(w))
+    wanted = times.join(cover.select("server_name", F.col("snapshot_time").alias("collected_at")),
+                        ["server_name", "collected_at"], "left_semi")
+    wanted = wanted.select("server_name", F.explode(F.array("collected_at", "_prev")).alias("collected_at")) \
+        .where(F.col("collected_at").isNotNull())
+    stats = stats.join(wanted.distinct(), ["server_name", "collected_at"], "left_semi")
     deltas = query_stat_deltas(stats).select(
         "server_name", F.col("interval_end").alias("snapshot_time"), "plan_handle", "statement_start_offset",
         "query_hash", "executions", "worker_time")
