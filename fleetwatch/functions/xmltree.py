@@ -80,3 +80,36 @@ def blocking_edge(doc: str):
     loop = rep.get("monitorLoop")
     loop = int(loop) if loop is not None and loop.strip().isdigit() else None
     return (loop, spid("blocked-process"), spid("blocking-process"))
+
+
+def blocked_process_fields(doc: str):
+    """Fields of a blocked-process report, or None when the document does not parse:
+    (monitor_loop, blocked_spid, blocking_spid, wait_resource, wait_time_ms, lock_mode,
+    blocked_statement, blocking_statement, blocking_status)."""
+    root = parse(doc)
+    if root is None:
+        return None
+    value = data_value(root, "blocked_process")
+    rep = child(value, "blocked-process-report") if value is not None else None
+    if rep is None:
+        return None
+
+    def proc(section):
+        s = child(rep, section)
+        return child(s, "process") if s is not None else None
+
+    def as_int(v):
+        return int(v) if v is not None and v.strip().lstrip("-").isdigit() else None
+
+    def text(p, name):
+        c = child(p, name) if p is not None else None
+        return c.text if c is not None else None
+
+    blocked, blocking = proc("blocked-process"), proc("blocking-process")
+
+    def get(p, a):
+        return p.get(a) if p is not None else None
+
+    return (as_int(rep.get("monitorLoop")), as_int(get(blocked, "spid")), as_int(get(blocking, "spid")),
+            get(blocked, "waitresource"), as_int(get(blocked, "waittime")), get(blocked, "lockMode"),
+            text(blocked, "inputbuf"), text(blocking, "inputbuf"), get(blocking, "status"))

@@ -115,3 +115,26 @@ def test_append_snapshot_rerun_replaces_its_sample(spark, scratch):
     append_snapshot(df, out, ["server_name", "wait_type"], "2026-11-01 10:00:00")
     append_snapshot(df, out, ["server_name", "wait_type"], "2026-11-02 10:00:00")
     assert spark.read.parquet(out).count() == 4
+
+
+def test_waiting_tasks_and_blocked_locks(spark):
+    from fleetwatch.reports.events import blocked_locks, waiting_tasks
+    from fleetwatch.schemas import DB_CATALOG
+
+    # a made-up blocked-process report for the test
+    doc = ('<event name="blocked_process_report"><data name="blocked_process"><value>'
+           '<blocked-process-report monitorLoop="4"><blocked-process><process spid="55" waitresource="KEY: 7:123456" '
+           'waittime="5000" lockMode="U"><inputbuf>UPDATE t SET a = 1 WHERE b &lt; 2</inputbuf></process></blocked-process>'
+           '<blocking-process><process status="sleeping" spid="60"><inputbuf>BEGIN TRAN</inputbuf></process>'
+           '</blocking-process></blocked-process-report></value></data></event>')
+    df = spark.createDataFrame(rows(doc, doc[:50], name="blocked_process_report"), XE_EVENTS)
+    w = waiting_tasks(df).collect()
+    assert len(w) == 1
+    r = w[0]
+    assert (r["monitor_loop"], r["session_id"], r["blocking_session_id"], r["wait_time_ms"], r["lock_mode"]) == \
+        (4, 55, 60, 5000, "U")
+    assert r["statement"] == "UPDATE t SET a = 1 WHERE b < 2" and r["blocking_status"] == "sleeping"
+    cat = spark.createDataFrame([("s1", 7, "Sales", "ONLINE", "FULL", 150, T.replace(tzinfo=None), False,
+                                  T.replace(tzinfo=None))], DB_CATALOG)
+    lk = blocked_locks(df, cat).first()
+    assert (lk["resource_type"], lk["database_id"], lk["database_name"], lk["resource_id"]) == ("KEY", 7, "Sales", "123456")
