@@ -138,3 +138,22 @@ def test_waiting_tasks_and_blocked_locks(spark):
                                   T.replace(tzinfo=None))], DB_CATALOG)
     lk = blocked_locks(df, cat).first()
     assert (lk["resource_type"], lk["database_id"], lk["database_name"], lk["resource_id"]) == ("KEY", 7, "Sales", "123456")
+
+
+def test_user_waits_take_the_sessions_next_statement(spark):
+    from fleetwatch.reports.events import user_waits
+
+    def wait(session, wt):
+        return (f'<event name="wait_completed"><data name="wait_type"><value>1</value><text>{wt}</text></data>'
+                f'<data name="duration"><value>7</value></data><action name="session_id"><value>{session}</value>'
+                f'</action><action name="username"><value>app</value></action></event>')
+
+    def stmt(session, text):
+        return event("sql_statement_completed", [("statement", text)], [("session_id", str(session))])
+    docs = [wait(60, "LCK_M_U"), stmt(60, "UPDATE a"), wait(60, "PAGEIOLATCH_SH"), wait(60, "SLEEP_TASK"),
+            stmt(60, "SELECT b"), wait(12, "LCK_M_S"), wait(61, "WRITELOG")]
+    base = rows(*docs)
+    df = spark.createDataFrame([(r[0], r[1], r[2], "wait_completed" if "wait_completed" in r[5]
+                                 else "sql_statement_completed", r[4], r[5]) for r in base], XE_EVENTS)
+    got = sorted((r["session_id"], r["wait_type"], r["statement"]) for r in user_waits(df).collect())
+    assert got == [(60, "LCK_M_U", "UPDATE a"), (60, "PAGEIOLATCH_SH", "SELECT b"), (61, "WRITELOG", None)]
