@@ -157,3 +157,26 @@ def test_user_waits_take_the_sessions_next_statement(spark):
                                  else "sql_statement_completed", r[4], r[5]) for r in base], XE_EVENTS)
     got = sorted((r["session_id"], r["wait_type"], r["statement"]) for r in user_waits(df).collect())
     assert got == [(60, "LCK_M_U", "UPDATE a"), (60, "PAGEIOLATCH_SH", "SELECT b"), (61, "WRITELOG", None)]
+
+
+def test_allocation_page_types(spark):
+    from pyspark.sql import functions as F
+
+    from fleetwatch.reports.events import allocation_page_type
+
+    pages = [1, 8089, 16177, 2, 511234, 3, 511235, 4, 8088, 0]
+    df = spark.createDataFrame([(p,) for p in pages], "page long")
+    got = [r["t"] for r in df.select(allocation_page_type(F.col("page")).alias("t")).collect()]
+    assert got == ["PFS", "PFS", "PFS", "GAM", "GAM", "SGAM", "SGAM"] + ["Not PFS, GAM or SGAM"] * 3
+
+
+def test_connection_counts_in_the_last_hour(spark):
+    from fleetwatch.reports.events import connection_counts
+
+    docs = [event("rpc_completed", [], [("session_id", s), ("database_name", "db"), ("username", "u")])
+            for s in ("5", "5", "6")]
+    late = [("s1", "f", i, "rpc_completed", dt.datetime(2026, 11, 30, 23, 30 + i, tzinfo=UTC), d)
+            for i, d in enumerate(docs)]
+    old = [("s1", "f", 9, "rpc_completed", dt.datetime(2026, 11, 30, 12, 0, tzinfo=UTC), docs[0].replace('>5<', '>7<'))]
+    r = connection_counts(spark.createDataFrame(late + old, XE_EVENTS)).collect()
+    assert [(x["login_name"], x["connections"], x["events"]) for x in r] == [("u", 2, 3)]
