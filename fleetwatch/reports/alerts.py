@@ -170,7 +170,7 @@ def check_alerts(log: DataFrame, servers: DataFrame, checks=DEFAULT_CHECKS, ever
     acted = s.withColumn("action", action).where(F.col("action").isNotNull())
     start = F.timestamp_add("MINUTE", F.col("slot") * step, epoch)
     acted = acted.withColumn("window_start", start)
-    per_hour = Window.partitionBy("server_name", "check_name", F.date_trunc("hour", "window_start")).orderBy("slot")
+    per_hour = Window.partitionBy("server_name", "check_name", F.floor(F.col("slot") * step / 60)).orderBy("slot")
     acted = acted.withColumn("_n", F.row_number().over(per_hour)).where(F.col("_n") <= hourly_limit)
     return acted.select("server_name", "check_name", "window_start",
                         F.timestamp_add("MINUTE", F.lit(step), F.col("window_start")).alias("window_end"),
