@@ -94,3 +94,23 @@ def test_compression_advice_rules(spark):
     df = spark.createDataFrame(rows, INDEX_SNAPSHOTS)
     got = {r["table_name"]: r["advice"] for r in compression_advice(df).collect()}
     assert got == {"T0": "PAGE", "T1": "ROW", "T2": "ROW", "T3": "PAGE"}
+
+
+def test_job_schedules_from_run_history(spark):
+    from fleetwatch.reports.jobs import job_schedules
+
+    rows, iid = [], 0
+    for day in range(1, 15):  # 2026-11-01 is a Sunday
+        d = 20261100 + day
+        iid += 1
+        rows.append((iid, "s", "daily", "Daily", True, 0, "(Job outcome)", 1, d, 31100, 10, 0, "m"))
+        if day % 7 in (2, 6):  # Mondays and Fridays
+            iid += 1
+            rows.append((iid, "s", "weekly", "Weekly", True, 0, "(Job outcome)", 1, d, 10000, 10, 0, "m"))
+        for h in range(0, 24, 6):
+            iid += 1
+            rows.append((iid, "s", "often", "Often", True, 0, "(Job outcome)", 1, d, h * 10000 + 1500, 10, 0, "m"))
+    got = {r["job_id"]: r["schedule"] for r in job_schedules(spark.createDataFrame(rows, JOB_HISTORY)).collect()}
+    assert got == {"daily": "Occurs every day at 03:11:00",
+                   "weekly": "Occurs every week on Monday, Friday at 01:00:00",
+                   "often": "Occurs every day every 360 minute(s) starting at 00:15:00"}
