@@ -179,3 +179,47 @@ def check_alerts(log: DataFrame, servers: DataFrame, checks=DEFAULT_CHECKS, ever
 
 def run_check_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return check_alerts(read_table(spark, tables, "error_log_lines"), read_table(spark, tables, "fleet_servers"))
+
+
+def metric_number(text) -> F.Column:
+    """The number a metric's text value starts with ('37.5%' -> 37.5, '1,204 /sec' -> 1204.0);
+    NULL when it does not start with one."""
+    t = F.regexp_replace(F.trim(text if not isinstance(text, str) else F.col(text)), ",", "")
+    m = r"^([-+]?[0-9]*\.?[0-9]+)"
+    return F.when(t.rlike(m), F.regexp_extract(t, m, 1).cast("double"))
+
+
+def daily_metrics(records: DataFrame, waits: DataFrame, xe: DataFrame, servers: DataFrame) -> DataFrame:
+    """Daily health metrics per server for trend reports: minimum, average and maximum of engine CPU
+    percent (per health record), batch requests per second (per hour, from completed batches and
+    calls) and wait milliseconds per core per second (per wait-sample interval, benign waits left
+    out). One row per server, day and metric."""
+    from fleetwatch.functions.wait_lists import BENIGN_WAITS_SINCE_RESTART
+    from fleetwatch.operators.events import well_formed_events
+    from fleetwatch.reports.waits import wait_deltas
+
+    cpu = cpu_timeline(records).select("server_name", F.to_date("event_time").alias("day"),
+                                       F.lit("cpu_percent").alias("metric"), F.col("sql_cpu").cast("double").alias("v"))
+    ev = well_formed_events(xe, ["sql_batch_completed", "rpc_completed"])
+    # event times are instants: hours and days are taken in UTC, whatever the session time zone
+    hour = F.floor(F.unix_micros("event_time") / F.lit(3_600_000_000))
+    hours = ev.groupBy("server_name", hour.alias("_h")).count()
+    batches = hours.select("server_name", F.date_from_unix_date(F.floor(F.col("_h") / 24).cast("int")).alias("day"),
+                           F.lit("batch_requests_per_sec").alias("metric"), (F.col("count") / 3600.0).alias("v"))
+    d = wait_deltas(waits).where(~F.col("wait_type").isin(BENIGN_WAITS_SINCE_RESTART))
+    per_interval = d.groupBy("server_name", "interval_start", "interval_end").agg(
+        F.sum("wait_time_ms_delta").alias("_ms"))
+    cores = servers.dropDuplicates(["server_name"]).select("server_name", "cpu_count")
+    secs = F.timestamp_diff("SECOND", F.col("interval_start"), F.col("interval_end"))
+    waits_per_core = per_interval.join(cores, "server_name").where((secs > 0) & (F.col("cpu_count") > 0)).select(
+        "server_name", F.to_date("interval_end").alias("day"), F.lit("wait_ms_per_core_per_sec").alias("metric"),
+        (F.col("_ms") / F.col("cpu_count") / secs).alias("v"))
+    all_metrics = cpu.unionByName(batches).unionByName(waits_per_core)
+    return all_metrics.groupBy("server_name", "day", "metric").agg(
+        F.min("v").alias("min_value"), F.avg("v").alias("avg_value"), F.max("v").alias("max_value"),
+        F.count("*").alias("samples"))
+
+
+def run_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    return daily_metrics(read_table(spark, tables, "cpu_ring_buffer"), read_table(spark, tables, "wait_snapshots"),
+                         read_table(spark, tables, "xe_events"), read_table(spark, tables, "fleet_servers"))

@@ -114,3 +114,12 @@ def test_job_schedules_from_run_history(spark):
     assert got == {"daily": "Occurs every day at 03:11:00",
                    "weekly": "Occurs every week on Monday, Friday at 01:00:00",
                    "often": "Occurs every day every 360 minute(s) starting at 00:15:00"}
+
+
+def test_metric_numbers_and_daily_cpu(spark):
+    from pyspark.sql import functions as F
+
+    from fleetwatch.reports.alerts import metric_number
+
+    df = spark.createDataFrame([("37.5%",), (" 1,204 /sec",), ("n/a",), (None,)], "t string")
+    assert [r["v"] for r in df.select(metric_number(F.col("t")).alias("v")).collect()] == [37.5, 1204.0, None, None]
