@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from fleetwatch.operators.prefix import prefix_sum
 from fleetwatch.sources.tables import read_table
 
-# (name, child table, child column, parent table, parent column)
+# Foreign keys of the order tables: (child table, child column, parent table, parent column); each
+# is named 'FK <child>.<column> -> <parent>.<column>'.
 FOREIGN_KEYS = [
-    ("FK_lineitem_orders", "lineitem", "l_orderkey", "orders", "o_orderkey"),
-    ("FK_lineitem_part", "lineitem", "l_partkey", "part", "p_partkey"),
-    ("FK_lineitem_supplier", "lineitem", "l_suppkey", "supplier", "s_suppkey"),
-    ("FK_orders_customer", "orders", "o_custkey", "customer", "c_custkey"),
+    ("lineitem", "l_orderkey", "orders", "o_orderkey"),
+    ("lineitem", "l_partkey", "part", "p_partkey"),
+    ("lineitem", "l_suppkey", "supplier", "s_suppkey"),
+    ("orders", "o_custkey", "customer", "c_custkey"),
 ]
-# (name, table, SQL condition that valid rows satisfy)
+# Checks of the order tables: (table, condition that valid rows satisfy); each is named
+# 'CHECK <table> <condition>'.
 CHECKS = [
-    ("CK_lineitem_quantity", "lineitem", "l_quantity > 0"),
-    ("CK_lineitem_discount", "lineitem", "l_discount BETWEEN 0 AND 1"),
-    ("CK_orders_totalprice", "orders", "o_totalprice >= 0"),
+    ("lineitem", "l_quantity > 0"),
+    ("lineitem", "l_discount between 0 and 1"),
+    ("orders", "o_totalprice >= 0"),
 ]
 
 
@@ -33,17 +35,18 @@ def validate_constraints(tables: dict[str, DataFrame], foreign_keys=FOREIGN_KEYS
     constraint is one aggregation over its child table.
     """
     parts = []
-    for name, child, ccol, parent, pcol in foreign_keys:
+    for child, ccol, parent, pcol in foreign_keys:
+        name = f"FK {child}.{ccol} -> {parent}.{pcol}"
         keys = tables[parent].select(F.col(pcol).alias(ccol)).where(F.col(ccol).isNotNull()).distinct() \
             .withColumn("_found", F.lit(True))
         counted = tables[child].select(ccol).join(keys, ccol, "left").agg(
             F.count_if(F.col(ccol).isNotNull() & F.col("_found").isNull()).alias("violating_rows"),
             F.count("*").alias("checked_rows"))
-        parts.append(counted.select(F.lit(name).alias("constraint_name"), F.lit("FOREIGN KEY").alias("kind"),
+        parts.append(counted.select(F.lit(name).alias("constraint_name"), F.lit("FK").alias("kind"),
                                     F.lit(child).alias("table_name"), "violating_rows", "checked_rows"))
     by_table: dict[str, list] = {}
-    for name, table, cond in checks:
-        by_table.setdefault(table, []).append((name, cond))
+    for table, cond in checks:
+        by_table.setdefault(table, []).append((f"CHECK {table} {cond}", cond))
     for table, items in by_table.items():
         counts = tables[table].agg(
             F.count("*").alias("checked_rows"),
