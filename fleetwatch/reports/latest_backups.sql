@@ -7,7 +7,7 @@ c30 AS (SELECT server_name, db, type, count(*) AS k FROM s
           AND backup_finish_date <= TIMESTAMP '2026-12-01 00:00:00' GROUP BY ALL),
 m AS (SELECT DISTINCT ON (server_name, backup_set_id, family_sequence_number) * FROM backup_history),
 c AS (SELECT DISTINCT ON (server_name, database_id) server_name, lower(name) AS db, recovery_model_desc, state_desc FROM db_catalog)
-SELECT m.server_name, n.db AS database_name, m.type, m.backup_set_id, m.family_sequence_number, m.backup_finish_date,
+SELECT m.server_name, m.database_name, m.type, m.backup_set_id, m.family_sequence_number, m.backup_finish_date,
        m.physical_device_name, m.device_type,
        ((m.backup_size::HUGEINT * 200 + 1048576) // 2097152 / 100)::DECIMAL(20,2) AS size_mb,
        ((m.compressed_backup_size::HUGEINT * 200 + 1048576) // 2097152 / 100)::DECIMAL(20,2) AS compressed_mb,
