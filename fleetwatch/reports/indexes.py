@@ -147,6 +147,43 @@ def compression_advice(indexes: DataFrame, min_pages: int = 100, scan_pct_min: f
                     advice.alias("advice"))
 
 
+def data_dictionary(indexes: DataFrame, databases: DataFrame) -> DataFrame:
+    """A dictionary of the tables and columns the index catalog reveals, per server and database.
+
+    Each column named in a key or included column list of the latest index sample gets a row:
+    whether it belongs to the clustered key, to a unique key, how many indexes use it as a key or
+    as an included column, and the table's row count. Types, nullability and descriptions are not
+    in the index catalog and stay NULL.
+    """
+    s = latest_indexes(indexes).where(F.col("index_id") > 0)
+    keys = s.select("server_name", "database_id", "schema_name", "table_name", "type_desc", "is_unique",
+                    F.posexplode("key_columns").alias("_pos", "column_name"), F.lit(True).alias("_key"))
+    incl = s.select("server_name", "database_id", "schema_name", "table_name", "type_desc", "is_unique",
+                    F.lit(None).cast("int").alias("_pos"), F.explode("included_columns").alias("column_name"),
+                    F.lit(False).alias("_key"))
+    cols = keys.unionByName(incl)
+    t = ["server_name", "database_id", "schema_name", "table_name", "column_name"]
+    agg = cols.groupBy(*t).agg(
+        F.max(F.col("_key") & (F.col("type_desc") == "CLUSTERED")).alias("in_clustered_key"),
+        F.min(F.when(F.col("_key") & (F.col("type_desc") == "CLUSTERED"), F.col("_pos") + 1)).alias("clustered_key_ordinal"),
+        F.max(F.col("_key") & F.col("is_unique")).alias("in_unique_key"),
+        F.count_if(F.col("_key")).alias("key_of_indexes"), F.count_if(~F.col("_key")).alias("included_in_indexes"))
+    rows = latest_indexes(indexes).where(F.col("index_id") <= 1).groupBy(
+        "server_name", "database_id", "schema_name", "table_name").agg(F.max("row_count").alias("table_rows"))
+    names = databases.dropDuplicates(["server_name", "database_id"]).select(
+        "server_name", "database_id", F.col("name").alias("database_name"))
+    return (agg.join(rows, ["server_name", "database_id", "schema_name", "table_name"], "left")
+            .join(names, ["server_name", "database_id"], "left")
+            .select("server_name", "database_id", "database_name", "schema_name", "table_name", "column_name",
+                    F.lit(None).cast("string").alias("data_type"), F.lit(None).cast("boolean").alias("is_nullable"),
+                    "in_clustered_key", F.col("clustered_key_ordinal").cast("int"), "in_unique_key", "key_of_indexes",
+                    "included_in_indexes", F.lit(None).cast("string").alias("description"), "table_rows"))
+
+
+def run_data_dictionary(spark: SparkSession, tables: str) -> DataFrame:
+    return data_dictionary(read_table(spark, tables, "index_snapshots"), read_table(spark, tables, "db_catalog"))
+
+
 def run_index_usage(spark: SparkSession, tables: str) -> DataFrame:
     return index_usage(read_table(spark, tables, "index_snapshots"))
 

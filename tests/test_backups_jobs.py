@@ -123,3 +123,19 @@ def test_metric_numbers_and_daily_cpu(spark):
 
     df = spark.createDataFrame([("37.5%",), (" 1,204 /sec",), ("n/a",), (None,)], "t string")
     assert [r["v"] for r in df.select(metric_number(F.col("t")).alias("v")).collect()] == [37.5, 1204.0, None, None]
+
+
+def test_data_dictionary_from_index_columns(spark):
+    from fleetwatch.reports.indexes import data_dictionary
+    from fleetwatch.schemas import DB_CATALOG, INDEX_SNAPSHOTS
+
+    def idx(i, kind, unique, keys, incl):
+        return ("s", DAY, 5, 10, "dbo", "T", i, f"ix{i}", kind, unique, keys, incl, "NONE", 100, 8, 8, 8,
+                0, 0, 0, 0, 0, 0, 0, 0, 0, None, 0)
+    df = spark.createDataFrame([idx(1, "CLUSTERED", True, ["id", "day"], []),
+                                idx(2, "NONCLUSTERED", False, ["name"], ["id", "email"])], INDEX_SNAPSHOTS)
+    cat = spark.createDataFrame([("s", 5, "Sales", "ONLINE", "FULL", 150, DAY, False, DAY)], DB_CATALOG)
+    got = {r["column_name"]: (r["in_clustered_key"], r["clustered_key_ordinal"], r["key_of_indexes"],
+                              r["included_in_indexes"]) for r in data_dictionary(df, cat).collect()}
+    assert got == {"id": (True, 1, 1, 1), "day": (True, 2, 1, 0), "name": (False, None, 1, 0),
+                   "email": (False, None, 0, 1)}
