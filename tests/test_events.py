@@ -157,6 +157,12 @@ def test_user_waits_take_the_sessions_next_statement(spark):
                                  else "sql_statement_completed", r[4], r[5]) for r in base], XE_EVENTS)
     got = sorted((r["session_id"], r["wait_type"], r["statement"]) for r in user_waits(df).collect())
     assert got == [(60, "LCK_M_U", "UPDATE a"), (60, "PAGEIOLATCH_SH", "SELECT b"), (61, "WRITELOG", None)]
+    # a wait whose statement completes days later, after a day without statements of the session
+    later = [("s1", "f", 1, "wait_completed", T, wait(70, "LCK_M_X")),
+             ("s1", "f", 2, "wait_completed", T + dt.timedelta(days=1), wait(70, "LCK_M_S")),
+             ("s1", "f", 3, "sql_statement_completed", T + dt.timedelta(days=3), stmt(70, "DELETE c"))]
+    got = sorted((r["wait_type"], r["statement"]) for r in user_waits(spark.createDataFrame(later, XE_EVENTS)).collect())
+    assert got == [("LCK_M_S", "DELETE c"), ("LCK_M_X", "DELETE c")]
 
 
 def test_allocation_page_types(spark):
