@@ -52,6 +52,27 @@ def log_search(log: DataFrame, include: Sequence[str] = ("login failed",), exclu
     return log.where(cond).select("server_name", "log_date", "process_info", "text", "log_file")
 
 
+def failed_login_sources(log: DataFrame) -> DataFrame:
+    """Failed logins per server, login and client address, from 'Login failed for user ...' lines:
+    number of failures, first and last time and the distinct reasons given, to spot password
+    spraying and misconfigured services."""
+    pattern = r"Login failed for user '([^']*)'\.(?:\s*Reason:\s*(.*?)\.?)?\s*(?:\[CLIENT:\s*([^\]]*)\])?\s*$"
+    t = F.trim(F.col("text"))
+    lines = log.where(t.rlike(pattern)).select(
+        "server_name", "log_date", F.regexp_extract(t, pattern, 1).alias("login_name"),
+        F.regexp_extract(t, pattern, 2).alias("_reason"), F.regexp_extract(t, pattern, 3).alias("_client"))
+    lines = lines.select("server_name", "log_date", "login_name",
+                         F.when(F.col("_reason") != "", F.col("_reason")).alias("reason"),
+                         F.when(F.col("_client") != "", F.col("_client")).alias("client_address"))
+    return lines.groupBy("server_name", "login_name", "client_address").agg(
+        F.count("*").alias("failures"), F.min("log_date").alias("first_seen"), F.max("log_date").alias("last_seen"),
+        F.array_join(F.sort_array(F.collect_set("reason")), "; ").alias("reasons"))
+
+
+def run_failed_login_sources(spark: SparkSession, tables: str) -> DataFrame:
+    return failed_login_sources(read_table(spark, tables, "error_log_lines"))
+
+
 def run_recovery_progress(spark: SparkSession, tables: str) -> DataFrame:
     return recovery_progress(read_table(spark, tables, "error_log_lines"))
 
