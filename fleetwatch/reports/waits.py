@@ -140,6 +140,27 @@ def html_wait_report(waits: DataFrame, servers: DataFrame, as_of=DEFAULT_AS_OF,
     return html_tables(top.join(srv, "server_name", "left"), ["server_name", "environment"], cols, "rank")
 
 
+def server_restarts(waits: DataFrame, servers: DataFrame) -> DataFrame:
+    """Restarts seen in the wait counters: sampling intervals of a server in which the counters fell
+    (for the clock-like idle wait, or for most wait types), with how many types restarted and the
+    server's reported start time when it falls inside the interval."""
+    d = wait_deltas(waits)
+    per = d.groupBy("server_name", "interval_start", "interval_end").agg(
+        F.count("*").alias("wait_types"), F.count_if("was_reset").alias("reset_types"),
+        F.max(F.when(F.col("wait_type") == CLOCK_LIKE_WAIT, F.col("was_reset"))).alias("clock_reset"))
+    restarts = per.where(F.coalesce("clock_reset", F.lit(False)) | (F.col("reset_types") * 2 > F.col("wait_types")))
+    srv = servers.dropDuplicates(["server_name"]).select("server_name", "start_time")
+    inside = (F.col("start_time") > F.col("interval_start")) & (F.col("start_time") <= F.col("interval_end"))
+    return restarts.join(srv, "server_name", "left").select(
+        "server_name", "interval_start", "interval_end", "reset_types", "wait_types",
+        F.coalesce("clock_reset", F.lit(False)).alias("clock_reset"),
+        F.when(inside, F.col("start_time")).alias("reported_start_time"))
+
+
+def run_server_restarts(spark: SparkSession, tables: str) -> DataFrame:
+    return server_restarts(read_table(spark, tables, "wait_snapshots"), read_table(spark, tables, "fleet_servers"))
+
+
 def run_wait_pareto(spark: SparkSession, tables: str) -> DataFrame:
     return wait_pareto(read_table(spark, tables, "wait_snapshots"))
 
