@@ -184,6 +184,37 @@ def run_data_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     return data_dictionary(read_table(spark, tables, "index_snapshots"), read_table(spark, tables, "db_catalog"))
 
 
+def unused_indexes(indexes: DataFrame) -> DataFrame:
+    """Nonclustered indexes of each server's latest sample that were maintained but never read:
+    no seeks, scans or lookups while updates kept them current; candidates to drop."""
+    s = latest_indexes(indexes).where((F.col("index_id") > 1) & (F.col("type_desc") == "NONCLUSTERED"))
+    reads = F.col("user_seeks") + F.col("user_scans") + F.col("user_lookups")
+    return s.where((reads == 0) & (F.col("user_updates") > 0)).select(
+        *INDEX_KEY, "schema_name", "table_name", "index_name", "user_updates", "used_pages",
+        (F.col("used_pages") * 8 / 1024.0).alias("used_mb"))
+
+
+def duplicate_indexes(indexes: DataFrame) -> DataFrame:
+    """Indexes of one table (latest sample) with the same ordered key columns: each group of two or
+    more, with the index names (sorted) and how many of them are unique."""
+    s = latest_indexes(indexes).where(F.col("index_id") > 0)
+    keys = ["server_name", "database_id", "object_id"]
+    g = s.groupBy(*keys, F.array_join("key_columns", ", ").alias("key_list")).agg(
+        F.min("table_name").alias("_t"), F.count("*").alias("indexes"),
+        F.array_join(F.sort_array(F.collect_list("index_name")), ", ").alias("index_names"),
+        F.count_if("is_unique").alias("unique_indexes"), F.sum("used_pages").alias("used_pages"))
+    return g.where(F.col("indexes") > 1).select(*keys, F.col("_t").alias("table_name"), "key_list", "indexes",
+                                                "index_names", "unique_indexes", "used_pages")
+
+
+def run_unused_indexes(spark: SparkSession, tables: str) -> DataFrame:
+    return unused_indexes(read_table(spark, tables, "index_snapshots"))
+
+
+def run_duplicate_indexes(spark: SparkSession, tables: str) -> DataFrame:
+    return duplicate_indexes(read_table(spark, tables, "index_snapshots"))
+
+
 def run_index_usage(spark: SparkSession, tables: str) -> DataFrame:
     return index_usage(read_table(spark, tables, "index_snapshots"))
 
