@@ -238,6 +238,34 @@ def query_stat_deltas(stats: DataFrame) -> DataFrame:
                     *[F.col(f"{c}_delta").alias(n) for c, n in zip(DELTA_COUNTERS, names)], "was_reset")
 
 
+def statement_regressions(stats: DataFrame, factor: float = 2.0, min_executions: int = 10) -> DataFrame:
+    """Cached statements whose average elapsed time per execution in their newest sampling interval
+    is at least ``factor`` times their average over all earlier intervals (each side with at least
+    ``min_executions`` executions): candidates for a plan or data regression."""
+    d = query_stat_deltas(stats).where(F.col("executions") > 0)
+    keys = ["server_name", "plan_handle", "statement_start_offset", "statement_end_offset"]
+    newest = d.groupBy(*keys).agg(F.max("interval_end").alias("_last"))
+    d = d.join(newest, keys)
+    is_last = F.col("interval_end") == F.col("_last")
+    agg = d.groupBy(*keys).agg(
+        F.max_by("query_hash", "interval_end").alias("query_hash"), F.max("_last").alias("interval_end"),
+        F.sum(F.when(is_last, F.col("executions"))).alias("recent_executions"),
+        F.sum(F.when(is_last, F.col("elapsed_time"))).alias("_recent_elapsed"),
+        F.sum(F.when(~is_last, F.col("executions"))).alias("earlier_executions"),
+        F.sum(F.when(~is_last, F.col("elapsed_time"))).alias("_earlier_elapsed"))
+    recent = F.col("_recent_elapsed") / F.col("recent_executions")
+    earlier = F.col("_earlier_elapsed") / F.col("earlier_executions")
+    out = agg.where((F.col("recent_executions") >= min_executions) & (F.col("earlier_executions") >= min_executions))
+    out = out.select(*keys, "query_hash", "interval_end", "recent_executions", "earlier_executions",
+                     recent.alias("recent_avg_elapsed_us"), earlier.alias("earlier_avg_elapsed_us"),
+                     (recent / earlier).alias("ratio"))
+    return out.where((F.col("earlier_avg_elapsed_us") > 0) & (F.col("ratio") >= factor))
+
+
+def run_statement_regressions(spark: SparkSession, tables: str) -> DataFrame:
+    return statement_regressions(read_table(spark, tables, "query_stat_snapshots"))
+
+
 def _read(spark, tables, *names):
     return [read_table(spark, tables, n) for n in names]
 

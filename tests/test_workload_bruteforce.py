@@ -119,3 +119,20 @@ def test_plan_files_round_trip(spark, sf001, scratch):
         assert len(content.encode("utf-8")) == m["bytes"]
     blobs = {r["file_name"]: bytes(r["content"]) for r in read_blobs(spark, folder).collect()}
     assert {m["file_name"] for m in manifest} == set(blobs)
+
+
+def test_statement_regressions_hand_case(spark):
+    import datetime as dt
+
+    from fleetwatch.schemas import QUERY_STAT_SNAPSHOTS
+
+    t0 = dt.datetime(2026, 11, 1)
+    created = t0 - dt.timedelta(days=1)
+
+    def snap(hours, handle, execs, elapsed):
+        return ("s", t0 + dt.timedelta(hours=hours), "0xS", handle, "0xQ", "0xP", 5, None, 0, -1, created, t0,
+                execs, 1, 0, elapsed, 0, 0, 0, 0, 0, 0, "SELECT 1")
+    rows = [snap(0, "0xA", 100, 1000), snap(1, "0xA", 200, 2000), snap(2, "0xA", 300, 5000),   # 10 -> 30 us
+            snap(0, "0xB", 100, 1000), snap(1, "0xB", 200, 2000), snap(2, "0xB", 300, 3000)]   # steady
+    got = workload.statement_regressions(spark.createDataFrame(rows, QUERY_STAT_SNAPSHOTS)).collect()
+    assert [(r["plan_handle"], r["recent_avg_elapsed_us"], r["earlier_avg_elapsed_us"]) for r in got] == [("0xA", 30.0, 10.0)]
