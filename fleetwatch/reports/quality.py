@@ -31,17 +31,21 @@ def validate_constraints(tables: dict[str, DataFrame], foreign_keys=FOREIGN_KEYS
 
     A foreign key is violated by a non-null child value without an equal parent value (left join
     to the distinct parent keys); a check is violated only when its condition is false, so NULL
-    passes. Every repeated child row counts; ``checked_rows`` is the child table's size. Each
-    constraint is one aggregation over its child table.
+    passes. Every repeated child row counts; ``checked_rows`` is the child table's size. Child
+    keys are pre-aggregated before the join, so hot keys do not skew it.
     """
     parts = []
     for child, ccol, parent, pcol in foreign_keys:
         name = f"FK {child}.{ccol} -> {parent}.{pcol}"
         keys = tables[parent].select(F.col(pcol).alias(ccol)).where(F.col(ccol).isNotNull()).distinct() \
             .withColumn("_found", F.lit(True))
-        counted = tables[child].select(ccol).join(keys, ccol, "left").agg(
-            F.count_if(F.col(ccol).isNotNull() & F.col("_found").isNull()).alias("violating_rows"),
-            F.count("*").alias("checked_rows"))
+        # child rows are first counted per key (combined map-side), so a key repeated in a third of
+        # the child rows is one row in the join
+        per_key = tables[child].groupBy(ccol).agg(F.count("*").alias("_rows"))
+        counted = per_key.join(keys, ccol, "left").agg(
+            F.coalesce(F.sum(F.when(F.col(ccol).isNotNull() & F.col("_found").isNull(), F.col("_rows"))), F.lit(0))
+            .alias("violating_rows"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("checked_rows"))
         parts.append(counted.select(F.lit(name).alias("constraint_name"), F.lit("FK").alias("kind"),
                                     F.lit(child).alias("table_name"), "violating_rows", "checked_rows"))
     by_table: dict[str, list] = {}
