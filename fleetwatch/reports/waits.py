@@ -13,6 +13,7 @@ from fleetwatch.functions.wait_lists import (
     BENIGN_WAITS_SINCE_RESTART,
     CLOCK_LIKE_WAIT,
     IGNORABLE_WAITS,
+    wait_category,
 )
 from fleetwatch.operators.ranking import pareto, top_k
 from fleetwatch.operators.snapshots import latest_snapshot, snapshot_delta
@@ -161,6 +162,20 @@ def run_server_restarts(spark: SparkSession, tables: str) -> DataFrame:
     return server_restarts(read_table(spark, tables, "wait_snapshots"), read_table(spark, tables, "fleet_servers"))
 
 
+def wait_category_trends(waits: DataFrame, ignore=BENIGN_WAITS_SINCE_RESTART) -> DataFrame:
+    """Per server, day (of the interval end) and wait category: wait time, signal time and waits
+    accrued, from the counter differences of consecutive snapshots, benign waits left out."""
+    d = wait_deltas(waits).where(~F.col("wait_type").isin(list(ignore)))
+    return d.groupBy("server_name", F.to_date("interval_end").alias("day"),
+                     wait_category("wait_type").alias("wait_category")).agg(
+        F.sum("wait_time_ms_delta").alias("wait_time_ms"), F.sum("signal_wait_time_ms_delta").alias("signal_wait_time_ms"),
+        F.sum("waiting_tasks_delta").alias("waits"))
+
+
+def run_wait_category_trends(spark: SparkSession, tables: str) -> DataFrame:
+    return wait_category_trends(read_table(spark, tables, "wait_snapshots"))
+
+
 def run_wait_pareto(spark: SparkSession, tables: str) -> DataFrame:
     return wait_pareto(read_table(spark, tables, "wait_snapshots"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.numeric import int_div, rounded_ratio
 from fleetwatch.functions.text import statement_text
+from fleetwatch.functions.wait_lists import wait_category
 from fleetwatch.functions.time import boundaries_crossed
 from fleetwatch.operators.ranking import top_k
 from fleetwatch.operators.snapshots import latest_snapshot, per_item_delta
@@ -354,33 +355,6 @@ def procedure_runtime(stats: DataFrame, databases: DataFrame, per_interval: bool
     return agg.select(*cols)
 
 
-# Wait categories of wait types, by name prefix or exact name, as the query store groups them.
-WAIT_CATEGORIES = [
-    ("SOS_SCHEDULER_YIELD", "CPU"), ("THREADPOOL", "Worker Thread"), ("LCK_M_", "Lock"), ("LATCH_", "Latch"),
-    ("PAGELATCH_", "Buffer Latch"), ("PAGEIOLATCH_", "Buffer IO"), ("RESOURCE_SEMAPHORE_QUERY_COMPILE", "Compilation"),
-    ("CLR", "SQL CLR"), ("DBMIRROR", "Mirroring"), ("XACT", "Transaction"), ("DTC", "Transaction"),
-    ("TRAN_MARKLATCH_", "Transaction"), ("MSQL_XACT_", "Transaction"), ("TRANSACTION_MUTEX", "Transaction"),
-    ("SLEEP_", "Idle"), ("LAZYWRITER_SLEEP", "Idle"), ("SQLTRACE_", "Tracing"), ("TRACEWRITE", "Tracing"),
-    ("FT_", "Full Text Search"), ("ASYNC_IO_COMPLETION", "Other Disk IO"), ("IO_COMPLETION", "Other Disk IO"),
-    ("BACKUPIO", "Other Disk IO"), ("WRITE_COMPLETION", "Other Disk IO"), ("HADR_", "Replication"),
-    ("LOGMGR", "Tran Log IO"), ("WRITELOG", "Tran Log IO"), ("LOG_RATE_GOVERNOR", "Log Rate Governor"),
-    ("ASYNC_NETWORK_IO", "Network IO"), ("NET_WAITFOR_PACKET", "Network IO"), ("CXPACKET", "Parallelism"),
-    ("CXCONSUMER", "Parallelism"), ("EXCHANGE", "Parallelism"), ("RESOURCE_SEMAPHORE", "Memory"),
-    ("CMEMTHREAD", "Memory"), ("WAITFOR", "User Wait"), ("BROKER_", "Service Broker"),
-    ("PREEMPTIVE_", "Preemptive"),
-]
-
-
-def wait_category(wait_type) -> F.Column:
-    """The query-store wait category of a wait type ('Other' when unknown); the first match wins."""
-    c = F.col(wait_type) if isinstance(wait_type, str) else wait_type
-    expr = None
-    for prefix, cat in WAIT_CATEGORIES:
-        cond = c.startswith(prefix)
-        expr = F.when(cond, F.lit(cat)) if expr is None else expr.when(cond, F.lit(cat))
-    return expr.otherwise(F.lit("Other"))
-
-
 def query_waits(stats: DataFrame, waits: DataFrame, k: int | None = None) -> DataFrame:
     """Per query and plan: time spent waiting (elapsed minus CPU time of its cached statements in the
     latest snapshot), split over wait categories in proportion to the server's wait time per
