@@ -139,3 +139,30 @@ def test_data_dictionary_from_index_columns(spark):
                               r["included_in_indexes"]) for r in data_dictionary(df, cat).collect()}
     assert got == {"id": (True, 1, 1, 1), "day": (True, 2, 1, 0), "name": (False, None, 1, 0),
                    "email": (False, None, 0, 1)}
+
+
+def test_full_backup_audit_with_storage_listing(spark):
+    from fleetwatch.reports.backups import full_backup_audit
+
+    rows = [backup("s", 1, "Sales", DAY - dt.timedelta(days=3), "D"), backup("s", 2, "sales", DAY, "D"),
+            backup("s", 2, "sales", DAY, "D", family=2), backup("s", 3, "hr", DAY, "L")]
+    cat = spark.createDataFrame([("s", i, n, "ONLINE", "FULL", 150, DAY, False, DAY)
+                                 for i, n in [(5, "Sales"), (6, "HR"), (2, "tempdb")]], DB_CATALOG)
+    listing = spark.createDataFrame([("/b/2_1",)], "path string")
+    got = {r["database_name"]: (r["backup_set_id"], r["media_files"], r["age_days"], r["file_exists"])
+           for r in full_backup_audit(cat, spark.createDataFrame(rows, BACKUP_HISTORY), "2026-12-01 00:00:00",
+                                      listing).collect()}
+    assert got == {"Sales": (2, 2, 1, False), "HR": (None, None, None, None)}
+
+
+def test_html_wait_report_escapes_cells(spark):
+    from fleetwatch.reports.waits import html_wait_report
+    from fleetwatch.schemas import FLEET_SERVERS, WAIT_SNAPSHOTS
+
+    t = DAY
+    waits = spark.createDataFrame([("s<1>", t, "LCK_M_X", 3, 300, 10, 5), ("s<1>", t, "A&B", 1, 100, 1, 0)],
+                                  WAIT_SNAPSHOTS)
+    srv = spark.createDataFrame([("s<1>", "PROD ", "16", None, 4, 1, t, t)], FLEET_SERVERS)
+    html = html_wait_report(waits, srv, "2026-12-01 00:00:00").first()["html"]
+    assert "<h2>s&lt;1&gt; prod</h2>" in html and "A&amp;B" in html and "<td>LCK_M_X</td>" in html
+    assert html.index("LCK_M_X") < html.index("A&amp;B")
