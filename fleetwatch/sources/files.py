@@ -30,13 +30,7 @@ def safe_file_name(c) -> F.Column:
     return F.regexp_replace(c, r"[^A-Za-z0-9._-]", "_")
 
 
-MANIFEST = T.StructType([
-    T.StructField("server_name", T.StringType()), T.StructField("plan_handle", T.StringType()),
-    T.StructField("file_name", T.StringType()), T.StructField("bytes", T.LongType()),
-])
-
-
-def _writer(folder: str):
+def _writer(folder: str, name_col: str, content_col: str, keep: list):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
@@ -44,33 +38,45 @@ def _writer(folder: str):
         filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             sizes = []
-            for name, text in zip(pdf["file_name"], pdf["query_plan"]):
-                data = text.encode("utf-8")
+            for name, content in zip(pdf[name_col], pdf[content_col]):
+                data = content.encode("utf-8") if isinstance(content, str) else bytes(content)
                 with filesystem.open_output_stream(f"{root.rstrip('/')}/{name}") as fh:
                     fh.write(data)
                 sizes.append(len(data))
-            yield pd.DataFrame({"server_name": pdf["server_name"], "plan_handle": pdf["plan_handle"],
-                                "file_name": pdf["file_name"], "bytes": pd.Series(sizes, dtype="int64")})
+            out = pdf[keep].copy()
+            out["bytes"] = pd.Series(sizes, dtype="int64")
+            yield out
     return write
 
 
-def export_plan_files(plans: DataFrame, folder: str) -> DataFrame:
-    """Write each distinct cached plan (newest row per server and plan handle, when it has XML) to
-    its own ``.sqlplan`` file in ``folder`` (overwriting older files) and return the manifest.
+def write_blobs(df: DataFrame, name_col: str, content_col: str, folder: str) -> DataFrame:
+    """Write each row's ``content_col`` (text as UTF-8, or binary) to its own file named by
+    ``name_col`` in ``folder``, overwriting older files, and return a manifest of the other columns
+    with ``bytes`` written.
 
-    Executors write the files in parallel. Two keys mapping to one file name are an error, found
-    before anything is written.
+    Names are sanitized (characters outside [A-Za-z0-9._-] become '_'); two rows mapping to one
+    file name are an error, found before anything is written. Executors write in parallel.
     """
+    named = df.withColumn(name_col, safe_file_name(F.col(name_col))).checkpoint(eager=True)
+    clashes = named.groupBy(name_col).count().where(F.col("count") > 1).limit(5).collect()
+    if clashes:
+        raise ValueError(f"file names used by more than one row: {[r[name_col] for r in clashes]}")
+    keep = [c for c in named.columns if c != content_col]
+    schema = T.StructType([f for f in named.schema.fields if f.name in keep] + [T.StructField("bytes", T.LongType())])
+    return named.mapInPandas(_writer(folder, name_col, content_col, keep), schema).checkpoint(eager=True)
+
+
+def export_plan_files(plans: DataFrame, folder: str) -> DataFrame:
+    """Write each distinct cached plan (newest row per server and plan handle, when it has XML) to
+    its own ``.sqlplan`` file in ``folder`` (overwriting older files) and return the manifest:
+    server, plan handle, file name and bytes. The file name is the sanitized server name, '_', the
+    plan handle and '.sqlplan'."""
     newest = plans.groupBy("server_name", "plan_handle").agg(
         F.max_by("query_plan", "collected_at").alias("query_plan")).where(F.col("query_plan").isNotNull())
     named = newest.withColumn("file_name", F.concat(safe_file_name(F.col("server_name")), F.lit("_"),
                                                     F.col("plan_handle"), F.lit(".sqlplan")))
-    named = named.checkpoint(eager=True)
-    clashes = named.groupBy("file_name").count().where(F.col("count") > 1).limit(5).collect()
-    if clashes:
-        raise ValueError(f"file names used by more than one plan: {[r['file_name'] for r in clashes]}")
-    manifest = named.mapInPandas(_writer(folder), MANIFEST).checkpoint(eager=True)
-    return manifest
+    return write_blobs(named, "file_name", "query_plan", folder).select("server_name", "plan_handle", "file_name",
+                                                                       "bytes")
 
 
 def run_export_plan_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -136,3 +136,15 @@ def test_statement_regressions_hand_case(spark):
             snap(0, "0xB", 100, 1000), snap(1, "0xB", 200, 2000), snap(2, "0xB", 300, 3000)]   # steady
     got = workload.statement_regressions(spark.createDataFrame(rows, QUERY_STAT_SNAPSHOTS)).collect()
     assert [(r["plan_handle"], r["recent_avg_elapsed_us"], r["earlier_avg_elapsed_us"]) for r in got] == [("0xA", 30.0, 10.0)]
+
+
+def test_write_blobs_sanitizes_and_rejects_clashing_names(spark, scratch):
+    from fleetwatch.sources.files import write_blobs
+
+    df = spark.createDataFrame([("a b.txt", "x"), ("c/d.txt", "yy")], "name string, body string")
+    m = {r["name"]: r["bytes"] for r in write_blobs(df, "name", "body", os.path.join(scratch, "out")).collect()}
+    assert m == {"a_b.txt": 1, "c_d.txt": 2}
+    assert open(os.path.join(scratch, "out", "c_d.txt")).read() == "yy"
+    clash = spark.createDataFrame([("a b", "x"), ("a_b", "y")], "name string, body string")
+    with pytest.raises(ValueError):
+        write_blobs(clash, "name", "body", os.path.join(scratch, "out2"))
