@@ -134,3 +134,14 @@ def test_cpu_alert_stream_equals_batch(spark, sf001, scratch):
                                       max_files_per_trigger=1)
     cols = ["server_name", "window_start", "last_load", "max_load", "samples"]
     assert rows(got, cols) == rows(cpu_threshold_alerts(read_table(spark, sf001, "cpu_ring_buffer")), cols)
+
+
+def test_compact_versions_keeps_the_newest_row_per_key(spark, scratch):
+    from fleetwatch.streaming.runtime import append_versions, compact_versions
+
+    path = os.path.join(scratch, "results")
+    append_versions(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), path, 0)
+    append_versions(spark.createDataFrame([("a", 2)], "k string, v long"), path, 1)
+    got = compact_versions(spark, path, ["k"], os.path.join(scratch, "compact"))
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 2), ("b", 1)]
+    assert spark.read.parquet(os.path.join(scratch, "compact")).count() == 2
