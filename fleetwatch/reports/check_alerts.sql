@@ -1,0 +1,35 @@
+-- Hourly health checks over the error log and their alert decisions (send, repeat every 240 min, recover).
+WITH lines AS (SELECT server_name, log_date, text FROM error_log_lines WHERE log_date IS NOT NULL),
+slots AS (SELECT server_name, date_diff('minute', TIMESTAMP '1970-01-01', log_date) // 60 AS slot,
+                 count(*) FILTER (WHERE contains(text, 'Login failed')) AS failed_logins,
+                 count(*) FILTER (WHERE contains(text, 'I/O requests taking longer than')) AS slow_io,
+                 count(*) FILTER (WHERE contains(text, 'Recovery of database')) AS database_recovery
+          FROM lines GROUP BY ALL),
+span AS (SELECT server_name, min(slot) AS lo, max(slot) AS hi FROM slots
+         WHERE server_name IN (SELECT server_name FROM fleet_servers) GROUP BY 1),
+grid AS (SELECT server_name, unnest(range(lo, hi + 1)) AS slot FROM span),
+v AS (SELECT g.server_name, g.slot, coalesce(s.failed_logins, 0) AS failed_logins, coalesce(s.slow_io, 0) AS slow_io,
+             coalesce(s.database_recovery, 0) AS database_recovery
+      FROM grid g LEFT JOIN slots s USING (server_name, slot)),
+l AS (SELECT server_name, slot, 'failed_logins' AS check_name, failed_logins AS value,
+             CASE WHEN failed_logins > 3 THEN 'CRITICAL' WHEN failed_logins > 1 THEN 'WARNING' ELSE 'OK' END AS status FROM v
+      UNION ALL
+      SELECT server_name, slot, 'slow_io', slow_io,
+             CASE WHEN slow_io > 5 THEN 'CRITICAL' WHEN slow_io > 0 THEN 'WARNING' ELSE 'OK' END FROM v
+      UNION ALL
+      SELECT server_name, slot, 'database_recovery', database_recovery,
+             CASE WHEN database_recovery > 10 THEN 'CRITICAL' WHEN database_recovery > 0 THEN 'WARNING' ELSE 'OK' END FROM v),
+p AS (SELECT *, lag(status) OVER (PARTITION BY server_name, check_name ORDER BY slot) AS previous_status FROM l),
+c AS (SELECT *, coalesce(status <> previous_status, true) AS changed FROM p),
+r AS (SELECT *, sum(changed::INT) OVER (PARTITION BY server_name, check_name ORDER BY slot
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM c),
+rs AS (SELECT *, min(slot) OVER (PARTITION BY server_name, check_name, run) AS run_start FROM r),
+a AS (SELECT *, CASE WHEN changed AND status <> 'OK' THEN 'send'
+                     WHEN changed AND status = 'OK' AND previous_status IN ('WARNING', 'CRITICAL') THEN 'recover'
+                     WHEN NOT changed AND status <> 'OK' AND (slot - run_start) * 60 > 0
+                          AND ((slot - run_start) * 60) % 240 = 0 THEN 'repeat' END AS action
+      FROM rs)
+SELECT server_name, check_name, TIMESTAMP '1970-01-01' + slot * 60 * INTERVAL 1 MINUTE AS window_start,
+       TIMESTAMP '1970-01-01' + (slot * 60 + 60) * INTERVAL 1 MINUTE AS window_end, value::BIGINT AS value, status,
+       previous_status, action
+FROM a WHERE action IS NOT NULL
