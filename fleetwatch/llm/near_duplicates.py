@@ -1,7 +1,7 @@
 """Near duplicates: a Jaccard join of word-shingle sets through parity sketches.
 
 The shingles' hash range is cut into blocks, and a set's sketch holds for each block the exclusive or
-of the hashes that fall into it. A shingle that only one of two sets has spoils one block at most, so
+of the hashes that fall into it; a second sketch has single bits. A shingle that only one of two sets has spoils one block at most, so
 the number of blocks that differ is a lower bound of the sets' difference, and similar sets must agree
 in some blocks. Sets of like size (a size band) use the same blocks, are joined on equal ones, and
 every candidate pair is verified on the whole sets.
@@ -26,6 +26,8 @@ SMALL = 128
 #: more, so that they share fewer than SHARED of them once in 10**9 links.
 BLOCKS = 64
 SHARED = 5
+PARITY = 256
+BITS = [f"p{k}" for k in range(PARITY // 64)]
 
 
 def sketch(hashes: np.ndarray, band: int) -> np.ndarray:
@@ -43,6 +45,12 @@ def sketch(hashes: np.ndarray, band: int) -> np.ndarray:
     return mix(parity + mix(block[first] + np.uint64(band << 32)))
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """PARITY bits that each shingle flips one of. Two sets differ in at least as many shingles as bits."""
+    odd = np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def bands(size: int) -> list[int]:
     """The size band of a set and that of larger sets which it may still be similar to."""
     band = lambda n: 0 if n < SMALL else n.bit_length() - 1
@@ -51,6 +59,8 @@ def bands(size: int) -> list[int]:
 
 def _sets(docs: DataFrame, with_keys: bool) -> DataFrame:
     """n_shingles and node (a digest of the set) for every row, with the keys or the set itself."""
+    columns = ["n_shingles", "node", "more", *(BITS if with_keys else ())]
+
     def describe(batches):
         import pandas as pd
 
@@ -65,14 +75,15 @@ def _sets(docs: DataFrame, with_keys: bool) -> DataFrame:
                     node = mix(mix(own + np.uint64(7)).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]
                     more = ([{"band": b, "keys": sketch(own, b).view(np.int64)} for b in bands(n)] if with_keys
                             else own.view(np.int64))
-                    rows.append((n, node, more))
+                    rows.append((n, node, more, *(parity(own) if with_keys else ())))
                 ids = pdf["doc_id"].iloc[start: start + len(texts)].reset_index(drop=True)
                 start += len(texts)
-                yield pd.concat([ids, pd.DataFrame(rows, columns=["n_shingles", "node", "more"])], axis=1)
+                yield pd.concat([ids, pd.DataFrame(rows, columns=columns)], axis=1)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     more = "array<struct<band: int, keys: array<long>>>" if with_keys else "array<long>"
-    return docs.mapInPandas(describe, f"doc_id {kind}, n_shingles long, node long, more {more}")
+    return docs.mapInPandas(describe, ", ".join([
+        f"doc_id {kind}, n_shingles long, node long, more {more}", *[f"{b} long" for b in columns[3:]]]))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -102,7 +113,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sets = stored(_sets(texts, True), "sketches")
-    nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+    nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"),
+                                                            *[F.max(b).alias(b) for b in BITS])
     keys = sets.join(nodes.select("node", "doc_id"), ["node", "doc_id"], "left_semi").select(
         "node", "n_shingles", F.explode("more").alias("m")).select(
         "node", F.col("n_shingles").alias("size"), "m.band", F.explode("m.keys").alias("key"))
@@ -119,10 +131,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("other"),
                                       F.min_by("component", "node").alias("hub")).where("main <> other")
-    placed = stored(placed.join(mixed.select("key", "hub"), "key"), "apart")
+    placed = stored(placed.join(mixed.select("key", "hub"), "key").join(nodes.select("node", *BITS), "node"), "apart")
+    differ = sum((F.bit_count(F.col(f"p.{b}").bitwiseXOR(F.col(f"q.{b}"))) for b in BITS), F.lit(0))
+    most = (F.col("p.size") + F.col("q.size")) * (100 - PERCENT) / (100 + PERCENT)
     apart = placed.where("component <> hub").alias("p").join(placed.alias("q"), (
         (F.col("p.key") == F.col("q.key")) & (F.col("p.component") != F.col("q.component"))
-        & (F.least("p.size", "q.size") * 100 >= F.greatest("p.size", "q.size") * PERCENT)))
+        & (F.least("p.size", "q.size") * 100 >= F.greatest("p.size", "q.size") * PERCENT)
+        & (differ <= most + 1e-6)))
     rest = apart.select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
     rest = rest.join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     groups = components(links.union(_verified(stored(rest, "candidates"), texts, nodes)))

@@ -2,59 +2,57 @@
 
 from __future__ import annotations
 
-import re
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.corpus import read_corpus, stored
+from fleetwatch.llm.corpus import pieces, read_corpus, stored
+from fleetwatch.llm.shingles import mix, words_of
 
-#: A sentence: up to its closing marks or the line's end. One of more than LONGEST words counts as
-#: several, so that text without marks has sentences too.
+#: A sentence ends with a mark or a line. One of more words counts as several, so that text without
+#: marks has sentences too.
 LONGEST = 12
-WORD = re.compile(r"\S+")
 #: A span is a run of at least SENTENCES sentences and WORDS words, and no longer than that takes.
 SENTENCES = 2
 WORDS = 30
-
-
-def sentences(text: str) -> list[tuple[int, int, int]]:
-    """Start, end and number of words of each sentence."""
-    out, start, n, last = [], None, 0, 0
-    for m in WORD.finditer(text):
-        a, b = m.span()
-        if start is not None and (n == LONGEST or "\n" in text[last:a]):
-            out.append((start, last, n))
-            start = None
-        if start is None:
-            start, n = a, 0
-        n, last = n + 1, b
-        if text[b - 1] in ".!?":
-            out.append((start, b, n))
-            start = None
-    if start is not None:
-        out.append((start, last, n))
-    return out
-
-
-def spans(text: str) -> list[tuple[int, int]]:
-    """Start and end of the shortest span from each sentence on; none if the text ends before."""
-    found, out = sentences(text), []
-    end = words = 0
-    for k, (start, _, n) in enumerate(found):
-        while end < len(found) and (words < WORDS or end - k < SENTENCES):
-            words += found[end][2]
-            end += 1
-        if words < WORDS or end - k < SENTENCES:
-            break
-        out.append((start, found[end - 1][1]))
-        words -= n
-    return out
+_BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    return np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]).cumprod(dtype=np.uint64)
+
+
+def spans(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest span from each sentence on: the number of its text, its first byte and end in the
+    text's UTF-8 form, and two hashes of its words. Sentences too near a text's end begin none."""
+    w = words_of(texts)
+    n = len(w.hashes)
+    if not n:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty((2, 0), np.int64)
+    lines = np.cumsum(w.raw == 10)
+    closed = np.isin(w.raw[w.ends - 1], [ord(c) for c in ".!?"])
+    new = np.append(True, closed[:-1] | (lines[w.starts[1:]] != lines[w.ends[:-1] - 1]))
+    begin = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    first = np.flatnonzero((np.arange(n) - begin) % LONGEST == 0)  # the first word of each sentence
+    after = np.append(first[1:], n)
+    last = np.maximum(np.searchsorted(after, first + WORDS), np.arange(len(first)) + SENTENCES - 1)
+    fits = last < len(first)
+    first, last = first[fits], after[last[fits]] - 1
+    fits = w.owner[first] == w.owner[last]
+    first, last = first[fits], last[fits]
+    hashes = []
+    for base in _BASES:  # of a sum of all words times powers of the base, the span's part, moved to the start
+        power = _powers(base, n)
+        total = np.append(np.uint64(0), np.cumsum(w.hashes * power[:n], dtype=np.uint64))
+        back = _powers(np.uint64(pow(int(base), -1, 1 << 64)), n)
+        hashes.append(mix((total[last + 1] - total[first]) * back[first]).view(np.int64))
+    owner = w.owner[first]
+    return owner, w.starts[first] - w.begins[owner], w.ends[last] - w.begins[owner], np.array(hashes)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, text without the sentences that an earlier passage covers, and removed,
-    the places (start and end in characters of the original text) that were cut out.
+    the places (first byte and end in the original text's UTF-8 form) that were cut out.
 
     Every span of consecutive sentences is hashed. Of equal spans the first, by document id and place,
     stays, and the sentences under all others go, however many there are. NULL texts stay NULL and
@@ -63,12 +61,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     def hashed(batches):
         import pandas as pd
-        import xxhash
 
         for pdf in batches:
-            rows = [(i, a, b, xxhash.xxh3_128_digest(" ".join(t[a:b].split()).encode("utf-8", "replace")))
-                    for i, t in zip(pdf["doc_id"], pdf["text"]) for a, b in spans(t)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "hash"])
+            at = 0
+            for some in pieces(pdf["text"].tolist()):
+                owner, start, end, hashes = spans(some)
+                ids = pdf["doc_id"].iloc[at + owner].reset_index(drop=True)
+                at += len(some)
+                yield pd.DataFrame({"doc_id": ids, "start": start, "end": end, "h0": hashes[0], "h1": hashes[1]})
 
     def cut(batches):
         for pdf in batches:
@@ -76,15 +76,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             for text, removed in zip(pdf["text"], pdf["removed"]):
                 merged: list[list[int]] = []
                 for a, b in sorted((r["start"], r["end"]) for r in ([] if removed is None else removed)):
-                    if merged and a <= merged[-1][1]:
+                    if merged and a <= merged[-1][1] + 1:
                         merged[-1][1] = max(b, merged[-1][1])
                     else:
                         merged.append([a, b])
-                kept, last = [], 0
-                for a, b in merged:
-                    kept.append(text[last:a])
-                    last = b
-                texts.append("".join([*kept, text[last:]]) if merged else text)
+                if merged:
+                    raw, kept, last = text.encode("utf-8", "replace"), [], 0
+                    for a, b in merged:
+                        kept.append(raw[last:a])
+                        last = b
+                    text = b"".join([*kept, raw[last:]]).decode("utf-8")
+                texts.append(text)
                 places.append([{"start": a, "end": b} for a, b in merged])
             yield pdf[["doc_id"]].assign(text=texts, removed=places)
 
@@ -92,9 +94,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     place = "array<struct<start: int, end: int>>"
     found = stored(texts.where("text is not null").mapInPandas(
-        hashed, f"doc_id {kind}, start int, end int, hash binary"), "passage-spans")
-    first = found.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = found.join(first.where("n > 1"), "hash").where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
+        hashed, f"doc_id {kind}, start int, end int, h0 long, h1 long"), "passage-spans")
+    first = found.groupBy("h0", "h1").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    later = found.join(first.where("n > 1"), ["h0", "h1"]).where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
     removed = later.select("doc_id", "start", "end").distinct().groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("removed")).withColumnRenamed("doc_id", "_id")
     return texts.join(removed, texts.doc_id.eqNullSafe(removed._id), "left").select("doc_id", "text", "removed").mapInPandas(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 SHINGLE = 5
@@ -17,32 +19,47 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, and the number of the text it stands in. Words are what stands between
-    spaces and the characters 9 to 13; A-Z count as lower case."""
-    joined = "\n".join([*texts, ""]).encode("utf-8", "replace")
-    raw = np.frombuffer(joined, np.uint8).copy()
+@dataclass
+class Words:
+    """The words of several texts: a hash of each, the number of its text, and its first byte and end
+    in ``raw``, which holds the texts in UTF-8 with A-Z in lower case, each followed by a line end.
+    ``begins`` is where each text begins."""
+
+    hashes: np.ndarray
+    owner: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    begins: np.ndarray
+    raw: np.ndarray
+
+
+def words_of(texts: list[str]) -> Words:
+    """Words are what stands between spaces and the characters 9 to 13."""
+    raw = np.frombuffer("\n".join([*texts, ""]).encode("utf-8", "replace"), np.uint8).copy()
     raw[(raw >= 65) & (raw <= 90)] += 32
+    sizes = [len(t) if t.isascii() else len(t.encode("utf-8", "replace")) for t in texts]
+    ends_of_texts = np.cumsum(np.array(sizes, np.int64) + 1)
     inside = ~((raw == 32) | ((raw >= 9) & (raw <= 13)))
     edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     edge = np.concatenate([[0], edge]) if len(inside) and inside[0] else edge
     starts, ends = edge[::2], edge[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    length = ends - starts
-    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    letters = raw[inside].astype(np.uint64) + np.uint64(1)
-    mixed = mix(letters * _PLACES[place & 255] + (place >> 8).astype(np.uint64))
-    hashes = mix(np.add.reduceat(mixed, np.cumsum(length) - length) + length.astype(np.uint64))
-    sizes = [len(t) if t.isascii() else len(t.encode("utf-8", "replace")) for t in texts]
-    return hashes, np.searchsorted(np.cumsum(np.array(sizes) + 1), starts, side="right")
+    hashes = np.empty(0, np.uint64)
+    if len(starts):
+        length = ends - starts
+        first = np.cumsum(length) - length
+        place = np.arange(length.sum()) - np.repeat(first, length)
+        mixed = mix((raw[inside].astype(np.uint64) + np.uint64(1)) * _PLACES[place & 255] + (place >> 8).astype(np.uint64))
+        hashes = mix(np.add.reduceat(mixed, first) + length.astype(np.uint64))
+    return Words(hashes, np.searchsorted(ends_of_texts, starts, side="right"), starts, ends,
+                 ends_of_texts - np.array(sizes, np.int64) - 1, raw)
 
 
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, one text after the other and sorted in each, and how many
     each text has. A text of fewer words than a shingle has one: all its words; one without words has
     none."""
-    words, owner = word_hashes(texts)
+    found = words_of(texts)
+    words, owner = found.hashes, found.owner
     counts = np.bincount(owner, minlength=len(texts))
     first = np.cumsum(counts) - counts
     padded = np.append(words, np.zeros(SHINGLE - 1, np.uint64))
