@@ -27,6 +27,9 @@ SMALL = 128
 BLOCKS = 64
 SHARED = 5
 PARITY = 256
+#: How often the nodes of a block that are still apart are compared with one more node of it, before
+#: they are compared with all.
+TURNS = 2
 BITS = [f"p{k}" for k in range(PARITY // 64)]
 
 
@@ -105,7 +108,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal sets are one node. Blocks that only one node has can't link it, and a node that shares too
     few blocks has no similar set and drops out. Of the others' blocks the most common ones are left
     out, as many as every link can spare. The nodes of a block are then compared with the first of
-    them; after that, only those still apart from its component are compared with all. So a large
+    them and, while apart from it, with a few more; only those still apart are compared with all. So a large
     group of near copies costs a few comparisons for each copy, and no link between groups is lost.
 
     NULL and empty texts have no shingles and link with nothing. Rows that repeat an id and text are
@@ -127,20 +130,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = shared.join(hubs, "key").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_verified(first, texts, nodes), "links")
 
-    groups = components(links)
-    placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("other"),
-                                      F.min_by("component", "node").alias("hub")).where("main <> other")
-    placed = stored(placed.join(mixed.select("key", "hub"), "key").join(nodes.select("node", *BITS), "node"), "apart")
-    differ = sum((F.bit_count(F.col(f"p.{b}").bitwiseXOR(F.col(f"q.{b}"))) for b in BITS), F.lit(0))
     most = (F.col("p.size") + F.col("q.size")) * (100 - PERCENT) / (100 + PERCENT)
-    apart = placed.where("component <> hub").alias("p").join(placed.alias("q"), (
-        (F.col("p.key") == F.col("q.key")) & (F.col("p.component") != F.col("q.component"))
-        & (F.least("p.size", "q.size") * 100 >= F.greatest("p.size", "q.size") * PERCENT)
-        & (differ <= most + 1e-6)))
-    rest = apart.select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
-    rest = rest.join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    groups = components(links.union(_verified(stored(rest, "candidates"), texts, nodes)))
+    differ = sum((F.bit_count(F.col(f"p.{b}").bitwiseXOR(F.col(f"q.{b}"))) for b in BITS), F.lit(0))
+    may_link = ((F.col("p.key") == F.col("q.key")) & (F.col("p.component") != F.col("q.component"))
+                & (F.least("p.size", "q.size") * 100 >= F.greatest("p.size", "q.size") * PERCENT)
+                & (differ <= most + 1e-6))
+    for turn in range(TURNS + 1):
+        placed = shared.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        whole = F.struct("node", "component", "size")
+        mixed = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.min_by(
+            whole, F.xxhash64("node", "key", F.lit(turn))).alias("hub")).where("least <> most").drop("least", "most")
+        placed = stored(placed.join(mixed, "key").join(nodes.select("node", *BITS), "node"), "apart")
+        others = placed
+        if turn < TURNS:
+            others = mixed.select("key", "hub.*").join(nodes.select("node", *BITS), "node")
+            apart = placed
+        else:
+            apart = placed.where("component <> hub.component")
+        pairs = apart.alias("p").join(others.alias("q"), may_link).select(
+            F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
+        links = stored(links.union(_verified(stored(pairs, "candidates"), texts, nodes)), "links")
+    groups = components(links)
 
     whole = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
