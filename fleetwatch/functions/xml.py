@@ -9,6 +9,8 @@ are flagged through the corrupt-record column instead of failing the job.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +66,7 @@ def event_action(parsed, name: str, child: str = "value") -> Column:
 
 def hash_key(decimal_text) -> Column:
     """A 64-bit hash written in decimal (unsigned, or signed two's complement) as 16 upper-case hex
-    digits, the form plan-cache statistics use; NULL when absent or not a number."""
+    digits, the form plan-cache statistics use; NULL when absent, not a number or beyond 64 bits."""
     t = F.trim(col_(decimal_text))
-    return F.when(t.rlike("^-?[0-9]+$"), F.lpad(F.upper(F.conv(t, 10, 16)), 16, "0"))
+    fits = t.try_cast("decimal(38,0)").between(F.lit(Decimal(-2 ** 63)), F.lit(Decimal(2 ** 64 - 1)))
+    return F.when(t.rlike("^-?[0-9]+$") & fits, F.lpad(F.upper(F.conv(t, 10, 16)), 16, "0"))

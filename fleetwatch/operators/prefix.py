@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _range_number(value: Column, cuts: list, first: int = 0) -> Column:
+    """How many of the sorted ``cuts`` lie below ``value``, by halving."""
+    if not cuts:
+        return F.lit(first)
+    mid = len(cuts) // 2
+    return F.when(value > cuts[mid], _range_number(value, cuts[mid + 1:], first + mid + 1)).otherwise(
+        _range_number(value, cuts[:mid], first))
+
+
 def prefix_sum(df: DataFrame, order: str, value: str, out: str, partitions: int | None = None,
                total: str | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows with ``order`` <= this row's (inclusive),
     ``order`` being unique.
 
-    Two passes instead of one unpartitioned window: rows are range-partitioned by ``order``, each
-    partition computes a local running sum, and a per-partition total (one row per partition)
-    gives each partition its offset. No single task sees more than one range partition.
+    ``order`` is a number, date or time. Two passes instead of one unpartitioned window: rows are
+    cut into ranges of ``order``, each range computes a local running sum, and one total per range
+    gives each range its offset. The ranges' bounds are found once and are then part of the plan, so
+    both passes and every repeated task cut alike. No single task sees more than one range.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    cuts = df.agg(F.percentile_approx(order, [k / n for k in range(1, n)] or [1.0], 10000)).first()[0] or []
+    ranged = df.withColumn("_part", _range_number(F.col(order), sorted(set(cuts))))
     local = ranged.withColumn(
         "_local", F.sum(value).over(Window.partitionBy("_part").orderBy(order)
                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -22,8 +22,8 @@ def term_document_counts(docs: DataFrame, stoplist: dict[str, list[str]] | None
     """
     docs = spread(docs.select(F.col(lang).alias(lang), F.col(text).alias(text)))
     terms = docs.select(F.col(lang).alias("lang"),
-                        F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)),
-                                                                        F.lit(TERM_PATTERN), 0))).alias("term"))
+                        F.explode(F.array_distinct(F.transform(
+                            F.regexp_extract_all(F.col(text), F.lit(TERM_PATTERN), 0), F.lower))).alias("term"))
     if stoplist:
         spark = docs.sparkSession
         rows = [(k, w.lower()) for k, words in stoplist.items() for w in words]

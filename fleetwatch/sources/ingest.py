@@ -117,7 +117,8 @@ def read_logs(spark: SparkSession, source: str, fmt: str = "parquet") -> tuple[D
     rows because they could not be read (or were empty).
     """
     lines = read_telemetry(spark, source, "error_log_lines", fmt, {"ignoreCorruptFiles": "true"})
-    lines = lines.withColumn("_file", F.col("_metadata.file_path"))
+    # this path is percent-encoded, the file listing's is not
+    lines = lines.withColumn("_file", F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
              .select(F.col("path").alias("_file"), "length"))
     seen = lines.select("_file").distinct()

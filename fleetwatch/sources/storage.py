@@ -99,6 +99,7 @@ def upsert(batch: DataFrame, path: str, key: Sequence[str]) -> int:
     rows = incoming if stored is None else stored.select(*cols, F.lit(0).alias("_src")).unionByName(incoming)
     others = [c for c in cols if c not in key]
     merged = rows.groupBy(*key).agg(F.max_by(F.struct(*others), "_src").alias("_row")).select(*key, "_row.*")
-    v = (current_version(spark, path) or 0) + 1
+    # above every folder, also those that a merge which broke off left without a commit
+    v = max([0, *[int(n.split("=", 1)[1]) for n in list_dirs(spark, path) if n.startswith("version=")]]) + 1
     merged.select(*cols).write.mode("errorifexists").parquet(f"{path}/version={v}")
     return v
