@@ -16,6 +16,7 @@ from fleetwatch.llm.corpus import read_corpus
 GRAMS = 1 << 15
 #: Training texts a language, taken by a hash of their id.
 TRAINING_TEXTS = 1500
+PARTS = 64
 ROUNDS = 12
 UNKNOWN = "und"
 
@@ -51,9 +52,12 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Languages and the log probabilities of trigrams in each (smoothed), from ``texts`` texts a
     language at most: those with the smallest hash of their id. Held-out rows are left out."""
     rows = docs.where(~held_out(id_col) & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    ids = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).withColumn(
-        "rank", F.row_number().over(order)).where(F.col("rank") <= texts).select("id").distinct()
+    ids = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    # a common language is thinned out in parts first, so that no task ranks all of its ids
+    for part in (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(PARTS)), F.lit(0)):
+        order = Window.partitionBy("lang", part).orderBy(F.xxhash64("id"), "id")
+        ids = ids.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts).drop("rank")
+    ids = ids.select("id").distinct()
 
     def count(batches):
         import pandas as pd
