@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.time import utc_date
-from fleetwatch.operators.partitioning import spread
 from fleetwatch.functions.xml import event_data, event_field, hash_key, is_malformed, parse_event
 
 SOURCE_COLUMNS = ["server_name", "file_name", "file_offset", "event_name", "event_time", "event_data"]
@@ -38,6 +37,11 @@ EVENT_FIELDS = [
 ]
 
 
+def event_key(cols: Sequence[str]):
+    """Identity of a source row: a digest of all its source columns."""
+    return F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols]), 256)
+
+
 def distinct_events(xe: DataFrame, event_names: Sequence[str] | None = None) -> DataFrame:
     """Exported events with repeated exports (identical in all source columns) counted once,
     optionally only of the given types (the filter reaches the Parquet scan)."""
@@ -63,7 +67,7 @@ def typed_event_columns(x: str = "_x") -> list:
 
 
 def shred_events(xe: DataFrame, event_names: Sequence[str] | None = None, dedupe: bool = True,
-                 keep_document: bool = False) -> DataFrame:
+                 keep_document: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct event with its typed fields and a ``malformed`` flag.
 
     Fields come from the first data or action element of that name (entities decoded); numbers
@@ -71,28 +75,20 @@ def shred_events(xe: DataFrame, event_names: Sequence[str] | None = None, dedupe
     ``wait_type`` is the text child of data 'wait_type'; ``query_hash`` is the hash action as 16
     upper-case hex digits; ``activity_id``/``activity_seq`` split the attach_activity_id action.
 
-    By default documents are parsed where they are scanned and only the typed fields travel
-    through the de-duplicating shuffle, keyed by the source columns with the document replaced by
-    its SHA-256 digest. With ``keep_document`` the documents themselves are de-duplicated first
-    and kept in the output (for quarantines and event identities).
+    Repeated exports are dropped before the parse, so each document is parsed once and in as many
+    tasks as the shuffle has, however few files the input has. ``keep_document`` keeps the document
+    in the output, ``keep`` names further columns of ``xe`` to carry along.
     """
     if event_names is not None:
         xe = xe.where(F.col("event_name").isin(list(event_names)))
+    ev = xe.select(*SOURCE_COLUMNS, *keep)
+    if dedupe:
+        ev = ev.dropDuplicates(SOURCE_COLUMNS)
     # The parse sits in a generator so that it runs once per document and filters on parsed fields
     # stay above it instead of being pushed into the scan.
-    parsed = F.explode(F.array(parse_event(F.col("event_data")))).alias("_x")
-    if keep_document:
-        ev = xe.select(*SOURCE_COLUMNS)
-        ev = ev.dropDuplicates(SOURCE_COLUMNS) if dedupe else ev
-        ev = ev.select(*SOURCE_COLUMNS, parsed)
-        return ev.select(*SOURCE_COLUMNS, *typed_event_columns("_x"), utc_date("event_time").alias("event_date"))
-    keys = [c for c in SOURCE_COLUMNS if c != "event_data"]
-    ev = spread(xe.select(*SOURCE_COLUMNS)) if dedupe else xe.select(*SOURCE_COLUMNS)
-    ev = ev.select(*keys, F.sha2(F.col("event_data"), 256).alias("_digest"), parsed)
-    typed = ev.select(*keys, "_digest", *typed_event_columns("_x"), utc_date("event_time").alias("event_date"))
-    if dedupe:
-        typed = typed.dropDuplicates([*keys, "_digest"])
-    return typed.drop("_digest")
+    ev = ev.select("*", F.explode(F.array(parse_event(F.col("event_data")))).alias("_x"))
+    source = [c for c in SOURCE_COLUMNS if keep_document or c != "event_data"]
+    return ev.select(*source, *keep, *typed_event_columns("_x"), utc_date("event_time").alias("event_date"))
 
 
 def well_formed_events(xe: DataFrame, event_names: Sequence[str] | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetwatch.operators.partitioning import spread
 from fleetwatch.sources.tables import read_table
 
 TERM_PATTERN = r"[\p{L}\p{N}]+"
@@ -20,7 +19,6 @@ def term_document_counts(docs: DataFrame, stoplist: dict[str, list[str]] | None
     term. Terms on the stoplist of the document's language are dropped. Counting is a partial
     aggregate, so very common terms are combined map-side before the shuffle.
     """
-    docs = spread(docs.select(F.col(lang).alias(lang), F.col(text).alias(text)))
     terms = docs.select(F.col(lang).alias("lang"),
                         F.explode(F.array_distinct(F.transform(
                             F.regexp_extract_all(F.col(text), F.lit(TERM_PATTERN), 0), F.lower))).alias("term"))

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetwatch.functions.text import statement_text, utf16_length
 from fleetwatch.functions.time import col_
-from fleetwatch.operators.events import SOURCE_COLUMNS, shred_events
+from fleetwatch.operators.events import SOURCE_COLUMNS, event_key, shred_events
 from fleetwatch.session import work_dir
-from fleetwatch.sources.storage import append_batch, write_quarantine
+from fleetwatch.sources.storage import append_batch, read_declared, write_quarantine
 from fleetwatch.sources.tables import read_telemetry, table_path
 
 
@@ -41,18 +42,19 @@ def null_and_negative_rules(df: DataFrame, counters: Sequence[str], required: Se
 
 
 def ingest_table(df: DataFrame, out: str, key: Sequence[str], date_col: str, date_expr: Column,
-                 rules, batch_id: str, columns: Sequence[str] | None = None) -> None:
-    """Validate, set aside, de-duplicate and append one batch."""
+                 rules, batch_id: str, columns: Sequence[str] | None = None) -> StructType:
+    """Validate, set aside, de-duplicate and append one batch. Returns the stored table's schema."""
     checked = df.withColumn("reason", first_failure(rules))
     write_quarantine(checked.where(F.col("reason").isNotNull()), out + "_quarantine", batch_id)
     good = checked.where(F.col("reason").isNull()).drop("reason").withColumn(date_col, date_expr)
     if columns is not None:
         good = good.select(*columns)
     append_batch(good, out, key, [date_col], batch_id)
+    return good.schema
 
 
-def read_history(spark: SparkSession, out: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(out).select(*columns)
+def read_history(spark: SparkSession, out: str, columns: Sequence[str], schema: StructType) -> DataFrame:
+    return read_declared(spark, out, schema).select(*columns)
 
 
 WAIT_COUNTERS = ["waiting_tasks_count", "wait_time_ms", "max_wait_time_ms", "signal_wait_time_ms"]
@@ -63,9 +65,9 @@ def ingest_wait_snapshots(spark: SparkSession, source: str, out: str, fmt: str =
     """Append exported wait snapshots to the history table at ``out`` (partitioned by date)."""
     df = read_telemetry(spark, source, "wait_snapshots", fmt)
     cols = [*df.columns, "collected_date"]
-    ingest_table(df, out, WAIT_KEY, "collected_date", F.to_date("collected_at"),
+    schema = ingest_table(df, out, WAIT_KEY, "collected_date", F.to_date("collected_at"),
                  null_and_negative_rules(df, WAIT_COUNTERS), batch_id_for(source), cols)
-    return read_history(spark, out, cols)
+    return read_history(spark, out, cols, schema)
 
 
 IO_COUNTERS = ["sample_ms", "num_of_reads", "num_of_bytes_read", "io_stall_read_ms", "num_of_writes",
@@ -79,8 +81,8 @@ def ingest_file_io_snapshots(spark: SparkSession, source: str, out: str, fmt: st
     rules = null_and_negative_rules(df, IO_COUNTERS)
     rules.append((~F.col("file_type").isin("ROWS", "LOG"), "invalid file_type"))
     cols = [*df.columns, "collected_date"]
-    ingest_table(df, out, IO_KEY, "collected_date", F.to_date("collected_at"), rules, batch_id_for(source), cols)
-    return read_history(spark, out, cols)
+    schema = ingest_table(df, out, IO_KEY, "collected_date", F.to_date("collected_at"), rules, batch_id_for(source), cols)
+    return read_history(spark, out, cols, schema)
 
 
 STAT_COUNTERS = ["execution_count", "total_worker_time", "total_elapsed_time", "total_logical_reads",
@@ -102,9 +104,9 @@ def ingest_query_stats(spark: SparkSession, source: str, out: str, fmt: str = "p
                   "start offset beyond the text"))
     df = df.withColumn("statement_text",
                        statement_text("batch_text", "statement_start_offset", "statement_end_offset"))
-    ingest_table(df, out, STAT_KEY, "collected_date", F.to_date("collected_at"), rules,
+    schema = ingest_table(df, out, STAT_KEY, "collected_date", F.to_date("collected_at"), rules,
                  batch_id_for(source), STAT_COLUMNS)
-    return read_history(spark, out, STAT_COLUMNS)
+    return read_history(spark, out, STAT_COLUMNS, schema)
 
 
 LOG_COLUMNS = ["server_name", "log_date", "process_info", "text", "log_file", "log_day"]
@@ -141,7 +143,7 @@ def ingest_error_log(spark: SparkSession, source: str, out: str, fmt: str = "par
     good = good.withColumn("batch", F.lit(bid)).checkpoint(eager=True)
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("log_day", "batch").parquet(out))
-    return read_history(spark, out, LOG_COLUMNS)
+    return read_history(spark, out, LOG_COLUMNS, good.schema)
 
 
 XE_COLUMNS = ["server_name", "event_name", "event_time", "database_name", "session_id", "client_hostname",
@@ -154,14 +156,13 @@ def ingest_xe_events(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Parse exported event XML into typed rows partitioned by UTC event date. Repeated exports
     count once; malformed documents are set aside with their source columns."""
     xe = read_telemetry(spark, source, "xe_events")
-    ev = shred_events(xe, keep_document=True)
+    ev = shred_events(xe, keep_document=True).withColumn("_event_key", event_key(SOURCE_COLUMNS))
     bid = batch_id_for(source)
     bad = ev.where(F.col("malformed")).select(*SOURCE_COLUMNS, F.lit("malformed XML").alias("reason"))
     write_quarantine(bad, out + "_quarantine", bid)
-    good = ev.where(~F.col("malformed")).select(*XE_COLUMNS, "file_name", "file_offset", "event_data")
-    good = good.withColumn("_event_key", F.sha2(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in SOURCE_COLUMNS]), 256))
-    append_batch(good.drop("file_name", "file_offset", "event_data"), out, ["_event_key"], ["event_date"], bid)
-    return read_history(spark, out, XE_COLUMNS)
+    good = ev.where(~F.col("malformed")).select(*XE_COLUMNS, "_event_key")
+    append_batch(good, out, ["_event_key"], ["event_date"], bid)
+    return read_history(spark, out, XE_COLUMNS, good.schema)
 
 
 def _run(spark, tables, name, fn):

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,6 +32,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path`` with a known schema; empty while nothing has been written to it."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def append_batch(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str],
                  batch_id: str) -> None:
     """Append one batch to a partitioned table so that re-running the batch replaces its own rows.
