@@ -141,13 +141,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         mixed = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.min_by(
             whole, F.xxhash64("node", "key", F.lit(turn))).alias("hub")).where("least <> most").drop("least", "most")
         placed = stored(placed.join(mixed, "key").join(nodes.select("node", *BITS), "node"), "apart")
-        others = placed
         if turn < TURNS:
             others = mixed.select("key", "hub.*").join(nodes.select("node", *BITS), "node")
             apart = placed
+            meet = may_link
         else:
-            apart = placed.where("component <> hub.component")
-        pairs = apart.alias("p").join(others.alias("q"), may_link).select(
+            # two nodes share many blocks: they meet in the first of them only
+            own = placed.groupBy("node").agg(F.collect_set("key").alias("keys"))
+            others = placed.join(own, "node")
+            apart = others.where("component <> hub.component")
+            meet = may_link & (F.array_min(F.array_intersect("p.keys", "q.keys")) == F.col("p.key"))
+        pairs = apart.alias("p").join(others.alias("q"), meet).select(
             F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
         links = stored(links.union(_verified(stored(pairs, "candidates"), texts, nodes)), "links")
     groups = components(links)
