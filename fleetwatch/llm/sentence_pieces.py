@@ -98,11 +98,7 @@ class PieceEncoder:
         """Id, first byte and end in the UTF-8 source of each piece. The prefix space covers nothing."""
         normal, source = self.map.normalize(text)
         found = self.plain.encode(normal, return_type="proto").pieces
-        places, size = [0], 0
-        for c in normal:
-            size += len(c.encode("utf-8"))
-            places.append(size)
-        at = lambda char: places[char] if source is None else source[places[char]]
+        at = lambda byte: byte if source is None else source[byte]
         return [(p.id, at(p.begin), at(p.end)) for p in found]
 
     def digests(self, texts: list[str], end: str) -> list[tuple[int, str, str]]:
