@@ -136,7 +136,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 & (F.least("p.size", "q.size") * 100 >= F.greatest("p.size", "q.size") * PERCENT)
                 & (differ <= most + 1e-6))
     for turn in range(TURNS + 1):
-        placed = shared.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        groups = components(links)
+        placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         whole = F.struct("node", "component", "size")
         mixed = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.min_by(
             whole, F.xxhash64("node", "key", F.lit(turn))).alias("hub")).where("least <> most").drop("least", "most")
@@ -153,7 +154,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             meet = may_link & (F.array_min(F.array_intersect("p.keys", "q.keys")) == F.col("p.key"))
         pairs = apart.alias("p").join(others.alias("q"), meet).select(
             F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
-        links = stored(links.union(_verified(stored(pairs, "candidates"), texts, nodes)), "links")
+        known = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        links = stored(known.union(_verified(stored(pairs, "candidates"), texts, nodes)), "links")
     groups = components(links)
 
     whole = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

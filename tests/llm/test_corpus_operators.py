@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwatch.llm.components import components
 from fleetwatch.llm.exact_dedup import exact_duplicates
 from fleetwatch.llm.language_id import language_shares, learn
 from fleetwatch.llm.licence_scan import NOTICES, scan_licences
@@ -51,6 +52,16 @@ def test_near_duplicates(docs, spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_components(spark):
+    # a chain in mixed order, a star around its largest node, a repeated link, a loop and a lone self-link
+    chain = [0, 7, 3, 9, 1, 8, 2, 6, 4, 5]
+    links = [*zip(chain, chain[1:]), *((30, k) for k in range(20, 30)), (41, 40), (40, 41), (50, 51), (51, 52), (52, 50), (60, 60)]
+    found = [tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect()]
+    expected = {**{k: 0 for k in chain}, **{k: 20 for k in range(20, 31)}, 40: 40, 41: 40, 50: 50, 51: 50, 52: 50}
+    assert len(found) == len(expected) and dict(found) == expected
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_fingerprints_and_their_search(docs, spark):
     prints = fingerprints(docs)
     rows = {r["doc_id"]: (r["f0"], r["f1"]) for r in prints.collect()}
