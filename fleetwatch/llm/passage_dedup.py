@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.corpus import pieces, read_corpus, stored
 from fleetwatch.llm.shingles import mix, words_of
 
-#: A sentence ends with a mark or a line. One of more words counts as several, so that text without
-#: marks has sentences too.
-LONGEST = 12
-#: A span is a run of at least SENTENCES sentences and WORDS words, and no longer than that takes.
-SENTENCES = 2
+#: A sentence ends with a mark or a line. One of more words than this is cut before words that its own
+#: words decide, so that copies of a passage fall into equal sentences wherever they stand.
+LONGEST = 10
+#: A span is a run of sentences with at least this many words, and no longer than that takes. A passage
+#: of 2 * LONGEST + WORDS words holds a whole one, whatever surrounds it.
 WORDS = 30
 _BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -22,6 +22,25 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]).cumprod(dtype=np.uint64)
 
 
+def _slide(pick: np.ufunc, x: np.ndarray) -> np.ndarray:
+    """``pick`` (minimum or maximum) of each LONGEST neighbours in ``x``."""
+    size = 1
+    while size < LONGEST:
+        step = min(size, LONGEST - size)
+        x = pick(x[:-step], x[step:])
+        size += step
+    return x
+
+
+def sentence_starts(hashes: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The first word of each sentence: all in ``new``, and among any LONGEST words in a row without one
+    of these, the one with the smallest hash."""
+    keys = np.where(new, np.uint64(0), hashes)
+    edge = np.zeros(LONGEST - 1, np.uint64)
+    smallest = _slide(np.minimum, np.append(keys, edge))  # from each word on
+    return np.flatnonzero(keys == _slide(np.maximum, np.append(edge, smallest)))
+
+
 def spans(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The shortest span from each sentence on: the number of its text, its first byte and end in the
     text's UTF-8 form, and two hashes of its words. Sentences too near a text's end begin none."""
@@ -32,10 +51,9 @@ def spans(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     lines = np.cumsum(w.raw == 10)
     closed = np.isin(w.raw[w.ends - 1], [ord(c) for c in ".!?"])
     new = np.append(True, closed[:-1] | (lines[w.starts[1:]] != lines[w.ends[:-1] - 1]))
-    begin = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    first = np.flatnonzero((np.arange(n) - begin) % LONGEST == 0)  # the first word of each sentence
+    first = sentence_starts(w.hashes, new)
     after = np.append(first[1:], n)
-    last = np.maximum(np.searchsorted(after, first + WORDS), np.arange(len(first)) + SENTENCES - 1)
+    last = np.searchsorted(after, first + WORDS)
     fits = last < len(first)
     first, last = first[fits], after[last[fits]] - 1
     fits = w.owner[first] == w.owner[last]
@@ -55,7 +73,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     the places (first byte and end in the original text's UTF-8 form) that were cut out.
 
     Every span of consecutive sentences is hashed. Of equal spans the first, by document id and place,
-    stays, and the sentences under all others go, however many there are. NULL texts stay NULL and
+    stays, and the sentences under all others go, however many there are; where one overlaps the first,
+    only what lies beyond it goes. So every repeat of 50 words and more is found. NULL texts stay NULL and
     texts shorter than a span stay as they are. Rows that repeat an id count as one document, so
     neither loses text to the other. An empty table gives an empty result.
     """
@@ -95,8 +114,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     place = "array<struct<start: int, end: int>>"
     found = stored(texts.where("text is not null").mapInPandas(
         hashed, f"doc_id {kind}, start int, end int, h0 long, h1 long"), "passage-spans")
-    first = found.groupBy("h0", "h1").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = found.join(first.where("n > 1"), ["h0", "h1"]).where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
+    first = found.groupBy("h0", "h1").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n"))
+    later = found.join(first.where("n > 1"), ["h0", "h1"]).withColumn(
+        "start", F.when(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") < F.col("first.end")),
+                        F.col("first.end")).otherwise(F.col("start"))).where("start < end")
     removed = later.select("doc_id", "start", "end").distinct().groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("removed")).withColumnRenamed("doc_id", "_id")
     return texts.join(removed, texts.doc_id.eqNullSafe(removed._id), "left").select("doc_id", "text", "removed").mapInPandas(

@@ -82,6 +82,20 @@ def test_repeated_passages_go(spark):
     assert re.sub(" +", " ", out[2]["text"]) == "Éarlier words. Later words." and len(out[2]["removed"]) == 1
 
 
+def test_repeated_passages_without_marks_go_at_any_offset(spark):
+    # made up: one passage of 51 words after 0 to 24 others, and one word again and again
+    passage = words(0, 51, "p")
+    rows = [(0, words(0, 7, "first") + " " + passage + " " + words(7, 9, "first"))]
+    rows += [(k + 1, f"{words(0, k, f'{k}a')} {passage} {words(0, 24 - k, f'{k}b')}") for k in range(25)]
+    rows += [(99, " ".join(["la"] * 200))]
+    out = {r["doc_id"]: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[0]["text"] == rows[0][1]
+    for k in range(25):
+        left = out[k + 1]["text"].split()
+        assert sum(w.startswith("wp") for w in left) <= 21 and sum(not w.startswith("wp") for w in left) == 24
+    assert out[99]["text"].split() == ["la"] * 30
+
+
 def test_licences(docs, spark):
     r = scan_licences(docs).where("doc_id = 13").first()
     assert tuple(r)[1:7] == (7, 2, 0, 3, "gpl,mit", "gpl,mit")
