@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.corpus import read_corpus, stored
 from fleetwatch.llm.exact_dedup import exact_duplicates
-from fleetwatch.llm.language_id import UNKNOWN, language_shares, learn
+from fleetwatch.llm.language_id import GRAMS, UNKNOWN, language_shares, learn
 from fleetwatch.llm.near_duplicates import near_duplicates
 from fleetwatch.llm.sentence_pieces import read_model, round_trip
 from fleetwatch.llm.source_mixing import mix_sources
@@ -21,8 +22,12 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts in which no language can be found: those that are NULL or have no letter."""
-    found = language_shares(docs, learn(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    langs, table = learn(docs)
+    if not langs:  # nothing to learn from: all texts with a letter are in one language without a name
+        langs, table = [""], np.zeros((1, GRAMS))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language_shares(rows, (langs, table), id_col="row").where(F.col("lang_pred") != UNKNOWN)
+    return found.select("doc_id.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

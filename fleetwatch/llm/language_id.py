@@ -137,22 +137,23 @@ def language_shares(docs: DataFrame, model: tuple[list[str], np.ndarray], id_col
     langs, table = model
 
     def predict(batches):
-        import pandas as pd
+        import pyarrow as pa
 
-        for pdf in batches:
+        for batch in batches:  # not in pandas, where a NULL would round the ids beside it
             rows = []
-            for text in pdf["text"]:
+            for text in batch.column("text").to_pylist():
                 share = identify(text, table) if text and langs else None
                 if share is None:
                     rows.append((UNKNOWN, 0.0, []))
                 else:
                     order = [k for k in np.argsort(-share, kind="stable") if share[k] > 0]
                     rows.append((langs[order[0]], min(1.0, float(share[order[0]])), [langs[k] for k in order]))
-            yield pd.concat([pdf[["doc_id"]].reset_index(drop=True),
-                             pd.DataFrame(rows, columns=["lang_pred", "score", "languages"])], axis=1)
+            kinds = {"lang_pred": pa.string(), "score": pa.float64(), "languages": pa.list_(pa.string())}
+            found = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds.values())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found], names=["doc_id", *kinds])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         predict, f"doc_id {kind}, lang_pred string, score double, languages array<string>")
 
 
