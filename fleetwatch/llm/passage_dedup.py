@@ -42,8 +42,9 @@ def sentence_starts(hashes: np.ndarray, new: np.ndarray) -> np.ndarray:
 
 
 def spans(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The shortest span from each sentence on: the number of its text, its first byte and end in the
-    text's UTF-8 form, and two hashes of its words. Sentences too near a text's end begin none."""
+    """The shortest span from each sentence on and the shortest up to each: the number of its text, its
+    first byte and end in the text's UTF-8 form, and two hashes of its words. Sentences too near a
+    text's end begin none, and those too near its start end none."""
     w = words_of(texts)
     n = len(w.hashes)
     if not n:
@@ -53,9 +54,14 @@ def spans(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     new = np.append(True, closed[:-1] | (lines[w.starts[1:]] != lines[w.ends[:-1] - 1]))
     first = sentence_starts(w.hashes, new)
     after = np.append(first[1:], n)
-    last = np.searchsorted(after, first + WORDS)
+    number = np.arange(len(first))
+    ahead = np.searchsorted(after, first + WORDS)
+    back = np.searchsorted(first, after - WORDS, side="right") - 1
+    # a span up to a sentence that is also the shortest from its own start on is there already
+    more = (back >= 0) & (ahead[back] != number)
+    begin, last = np.append(number, back[more]), np.append(ahead, number[more])
     fits = last < len(first)
-    first, last = first[fits], after[last[fits]] - 1
+    first, last = first[begin[fits]], after[last[fits]] - 1
     fits = w.owner[first] == w.owner[last]
     first, last = first[fits], last[fits]
     hashes = []

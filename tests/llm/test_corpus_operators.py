@@ -82,6 +82,14 @@ def test_repeated_passages_go(spark):
     assert re.sub(" +", " ", out[2]["text"]) == "Éarlier words. Later words." and len(out[2]["removed"]) == 1
 
 
+def test_the_last_sentence_of_a_repeated_passage_goes(spark):
+    sizes = (10, 10, 10, 5)
+    passage = " ".join(words(0, n, f"s{k}n") + "." for k, n in enumerate(sizes))
+    rows = [(1, f"One begins. {passage} One ends."), (2, f"Two begins. {passage} Two ends.")]
+    out = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 2").first()
+    assert out["text"].split() == ["Two", "begins.", "Two", "ends."]
+
+
 def test_repeated_passages_without_marks_go_at_any_offset(spark):
     # made up: one passage of 51 words after 0 to 24 others, and one word again and again
     passage = words(0, 51, "p")
