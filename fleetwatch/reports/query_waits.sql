@@ -1,16 +1,11 @@
--- Per query and plan: wait time (elapsed minus CPU) split over the server's wait categories.
-WITH s AS (SELECT DISTINCT ON (server_name, collected_at, plan_handle, statement_start_offset, statement_end_offset) *
-           FROM query_stat_snapshots),
-l AS (SELECT s.* FROM s JOIN (SELECT server_name, max(collected_at) m FROM s GROUP BY 1) x
-      ON s.server_name = x.server_name AND s.collected_at = x.m),
-q AS (SELECT server_name, query_hash, query_plan_hash, sum(greatest(total_elapsed_time - total_worker_time, 0)) AS wait_us
-      FROM l GROUP BY ALL),
-r AS (SELECT *, dense_rank() OVER (PARTITION BY server_name ORDER BY wait_us DESC, query_hash, query_plan_hash)::INT AS wait_rank FROM q),
-w AS (SELECT DISTINCT ON (server_name, collected_at, wait_type) * FROM wait_snapshots),
-lw AS (SELECT w.* FROM w JOIN (SELECT server_name, max(collected_at) m FROM w GROUP BY 1) x
-       ON w.server_name = x.server_name AND w.collected_at = x.m WHERE wait_type NOT IN ('BROKER_EVENTHANDLER', 'BROKER_RECEIVE_WAITFOR', 'BROKER_TASK_STOP', 'BROKER_TO_FLUSH', 'BROKER_TRANSMITTER', 'CHECKPOINT_QUEUE', 'CHKPT', 'CLR_AUTO_EVENT', 'CLR_MANUAL_EVENT', 'CLR_SEMAPHORE', 'DBMIRROR_DBM_EVENT', 'DBMIRROR_EVENTS_QUEUE', 'DBMIRROR_WORKER_QUEUE', 'DBMIRRORING_CMD', 'DIRTY_PAGE_POLL', 'DISPATCHER_QUEUE_SEMAPHORE', 'EXECSYNC', 'FSAGENT', 'FT_IFTS_SCHEDULER_IDLE_WAIT', 'FT_IFTSHC_MUTEX', 'HADR_CLUSAPI_CALL', 'HADR_FILESTREAM_IOMGR_IOCOMPLETION', 'HADR_LOGCAPTURE_WAIT', 'HADR_NOTIFICATION_DEQUEUE', 'HADR_TIMER_TASK', 'HADR_WORK_QUEUE', 'KSOURCE_WAKEUP', 'LAZYWRITER_SLEEP', 'LOGMGR_QUEUE', 'MEMORY_ALLOCATION_EXT', 'ONDEMAND_TASK_QUEUE', 'PREEMPTIVE_XE_GETTARGETSTATE', 'PWAIT_ALL_COMPONENTS_INITIALIZED', 'PWAIT_DIRECTLOGCONSUMER_GETNEXT', 'QDS_PERSIST_TASK_MAIN_LOOP_SLEEP', 'QDS_ASYNC_QUEUE', 'QDS_CLEANUP_STALE_QUERIES_TASK_MAIN_LOOP_SLEEP', 'QDS_SHUTDOWN_QUEUE', 'REDO_THREAD_PENDING_WORK', 'REQUEST_FOR_DEADLOCK_SEARCH', 'RESOURCE_QUEUE', 'SERVER_IDLE_CHECK', 'SLEEP_BPOOL_FLUSH', 'SLEEP_DBSTARTUP', 'SLEEP_DCOMSTARTUP', 'SLEEP_MASTERDBREADY', 'SLEEP_MASTERMDREADY', 'SLEEP_MASTERUPGRADED', 'SLEEP_MSDBSTARTUP', 'SLEEP_SYSTEMTASK', 'SLEEP_TASK', 'SLEEP_TEMPDBSTARTUP', 'SNI_HTTP_ACCEPT', 'SP_SERVER_DIAGNOSTICS_SLEEP', 'SQLTRACE_BUFFER_FLUSH', 'SQLTRACE_INCREMENTAL_FLUSH_SLEEP', 'SQLTRACE_WAIT_ENTRIES', 'WAIT_FOR_RESULTS', 'WAITFOR', 'WAITFOR_TASKSHUTDOWN', 'WAIT_XTP_RECOVERY', 'WAIT_XTP_HOST_WAIT', 'WAIT_XTP_OFFLINE_CKPT_NEW_LOG', 'WAIT_XTP_CKPT_CLOSE', 'XE_DISPATCHER_JOIN', 'XE_DISPATCHER_WAIT', 'XE_TIMER_EVENT')),
-c AS (SELECT server_name, CASE WHEN starts_with(wait_type, 'SOS_SCHEDULER_YIELD') THEN 'CPU' WHEN starts_with(wait_type, 'THREADPOOL') THEN 'Worker Thread' WHEN starts_with(wait_type, 'LCK_M_') THEN 'Lock' WHEN starts_with(wait_type, 'LATCH_') THEN 'Latch' WHEN starts_with(wait_type, 'PAGELATCH_') THEN 'Buffer Latch' WHEN starts_with(wait_type, 'PAGEIOLATCH_') THEN 'Buffer IO' WHEN starts_with(wait_type, 'RESOURCE_SEMAPHORE_QUERY_COMPILE') THEN 'Compilation' WHEN starts_with(wait_type, 'CLR') THEN 'SQL CLR' WHEN starts_with(wait_type, 'DBMIRROR') THEN 'Mirroring' WHEN starts_with(wait_type, 'XACT') THEN 'Transaction' WHEN starts_with(wait_type, 'DTC') THEN 'Transaction' WHEN starts_with(wait_type, 'TRAN_MARKLATCH_') THEN 'Transaction' WHEN starts_with(wait_type, 'MSQL_XACT_') THEN 'Transaction' WHEN starts_with(wait_type, 'TRANSACTION_MUTEX') THEN 'Transaction' WHEN starts_with(wait_type, 'SLEEP_') THEN 'Idle' WHEN starts_with(wait_type, 'LAZYWRITER_SLEEP') THEN 'Idle' WHEN starts_with(wait_type, 'SQLTRACE_') THEN 'Tracing' WHEN starts_with(wait_type, 'TRACEWRITE') THEN 'Tracing' WHEN starts_with(wait_type, 'FT_') THEN 'Full Text Search' WHEN starts_with(wait_type, 'ASYNC_IO_COMPLETION') THEN 'Other Disk IO' WHEN starts_with(wait_type, 'IO_COMPLETION') THEN 'Other Disk IO' WHEN starts_with(wait_type, 'BACKUPIO') THEN 'Other Disk IO' WHEN starts_with(wait_type, 'WRITE_COMPLETION') THEN 'Other Disk IO' WHEN starts_with(wait_type, 'HADR_') THEN 'Replication' WHEN starts_with(wait_type, 'LOGMGR') THEN 'Tran Log IO' WHEN starts_with(wait_type, 'WRITELOG') THEN 'Tran Log IO' WHEN starts_with(wait_type, 'LOG_RATE_GOVERNOR') THEN 'Log Rate Governor' WHEN starts_with(wait_type, 'ASYNC_NETWORK_IO') THEN 'Network IO' WHEN starts_with(wait_type, 'NET_WAITFOR_PACKET') THEN 'Network IO' WHEN starts_with(wait_type, 'CXPACKET') THEN 'Parallelism' WHEN starts_with(wait_type, 'CXCONSUMER') THEN 'Parallelism' WHEN starts_with(wait_type, 'EXCHANGE') THEN 'Parallelism' WHEN starts_with(wait_type, 'RESOURCE_SEMAPHORE') THEN 'Memory' WHEN starts_with(wait_type, 'CMEMTHREAD') THEN 'Memory' WHEN starts_with(wait_type, 'WAITFOR') THEN 'User Wait' WHEN starts_with(wait_type, 'BROKER_') THEN 'Service Broker' WHEN starts_with(wait_type, 'PREEMPTIVE_') THEN 'Preemptive' ELSE 'Other' END AS wait_category, sum(wait_time_ms) AS cat_ms FROM lw GROUP BY ALL),
-cs AS (SELECT *, cat_ms / sum(cat_ms) OVER (PARTITION BY server_name) AS share FROM c)
-SELECT r.server_name, query_hash, query_plan_hash, wait_rank, wait_us / 1000 AS total_query_wait_time_ms, wait_category,
-       wait_us / 1000 * share AS category_wait_time_ms
-FROM r LEFT JOIN cs ON cs.server_name = r.server_name
+-- Per query, plan and wait category: measured wait time, the plan's total and its rank on the server.
+WITH w AS (SELECT server_name, database_id, query_id, plan_id, unnest(query_store_waits) AS w FROM query_store_runtime),
+c AS (SELECT server_name, database_id, query_id, plan_id, w.wait_category AS wait_category,
+             sum(w.total_query_wait_time_ms)::BIGINT AS category_wait_time_ms FROM w GROUP BY ALL),
+t AS (SELECT *, sum(category_wait_time_ms) OVER (PARTITION BY server_name, database_id, query_id, plan_id)::BIGINT
+                AS total_query_wait_time_ms FROM c)
+SELECT server_name, database_id, query_id, plan_id,
+       dense_rank() OVER (PARTITION BY server_name ORDER BY total_query_wait_time_ms DESC NULLS LAST, database_id NULLS FIRST,
+                          query_id NULLS FIRST, plan_id NULLS FIRST)::INT AS wait_rank,
+       total_query_wait_time_ms, wait_category, category_wait_time_ms
+FROM t

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.numeric import int_div, rounded_ratio
 from fleetwatch.functions.text import statement_text
-from fleetwatch.functions.wait_lists import wait_category
 from fleetwatch.functions.time import boundaries_crossed
 from fleetwatch.operators.ranking import top_k
 from fleetwatch.operators.snapshots import latest_snapshot, per_item_delta
@@ -355,27 +354,20 @@ def procedure_runtime(stats: DataFrame, databases: DataFrame, per_interval: bool
     return agg.select(*cols)
 
 
-def query_waits(stats: DataFrame, waits: DataFrame, k: int | None = None) -> DataFrame:
-    """Per query and plan: time spent waiting (elapsed minus CPU time of its cached statements in the
-    latest snapshot), split over wait categories in proportion to the server's wait time per
-    category in its latest wait snapshot, and the query's rank by total waiting."""
-    from fleetwatch.functions.wait_lists import BENIGN_WAITS_SINCE_RESTART
-
-    s = latest_stats(stats).groupBy("server_name", "query_hash", "query_plan_hash").agg(
-        F.sum(F.greatest(F.col("total_elapsed_time") - F.col("total_worker_time"), F.lit(0))).alias("_wait_us"))
-    w = latest_snapshot(waits).dropDuplicates(["server_name", "collected_at", "wait_type"])
-    w = w.where(~F.col("wait_type").isin(BENIGN_WAITS_SINCE_RESTART))
-    cats = w.groupBy("server_name", wait_category("wait_type").alias("wait_category")).agg(
-        F.sum("wait_time_ms").alias("_cat_ms"))
-    cats = cats.withColumn("_share", F.col("_cat_ms") / F.sum("_cat_ms").over(Window.partitionBy("server_name")))
-    ranked = s.withColumn("wait_rank", F.dense_rank().over(
-        Window.partitionBy("server_name").orderBy(F.col("_wait_us").desc(), "query_hash", "query_plan_hash")))
+def query_waits(runtime: DataFrame, k: int | None = None) -> DataFrame:
+    """Per query, plan and wait category: the time spent waiting that the query store measured, with the
+    plan's total over all categories and its rank by that total on the server (``k``: only the first
+    ranks). Plans that never waited have no row."""
+    plan = ["server_name", "database_id", "query_id", "plan_id"]
+    waits = runtime.select(*plan, F.explode("query_store_waits").alias("_w")).groupBy(
+        *plan, F.col("_w.wait_category").alias("wait_category")).agg(
+        F.sum("_w.total_query_wait_time_ms").alias("category_wait_time_ms"))
+    ranked = waits.withColumn("total_query_wait_time_ms", F.sum("category_wait_time_ms").over(Window.partitionBy(*plan)))
+    ranked = ranked.withColumn("wait_rank", F.dense_rank().over(
+        Window.partitionBy("server_name").orderBy(F.col("total_query_wait_time_ms").desc(), *plan[1:])))
     if k is not None:
         ranked = ranked.where(F.col("wait_rank") <= k)
-    return (ranked.join(cats, "server_name", "left")
-            .select("server_name", "query_hash", "query_plan_hash", "wait_rank",
-                    (F.col("_wait_us") / 1000).alias("total_query_wait_time_ms"), "wait_category",
-                    (F.col("_wait_us") / 1000 * F.col("_share")).alias("category_wait_time_ms")))
+    return ranked.select(*plan, "wait_rank", "total_query_wait_time_ms", "wait_category", "category_wait_time_ms")
 
 
 def run_procedure_runtime(spark: SparkSession, tables: str) -> DataFrame:
@@ -383,4 +375,4 @@ def run_procedure_runtime(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_query_waits(spark: SparkSession, tables: str) -> DataFrame:
-    return query_waits(*_read(spark, tables, "query_stat_snapshots", "wait_snapshots"))
+    return query_waits(read_table(spark, tables, "query_store_runtime"))

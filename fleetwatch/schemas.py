@@ -121,6 +121,13 @@ PART = _struct(
 SUPPLIER = _struct(("s_suppkey", L), ("s_name", S), ("s_nationkey", I), ("s_acctbal", D))
 DOCUMENTS = _struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
 PAGES = _struct(("page_id", L), ("url", S), ("html", S))
+QUERY_STORE_RUNTIME = _struct(
+    ("server_name", S), ("query_id", L), ("plan_id", L), ("database_id", I), ("object_id", I),
+    ("interval_start", TS), ("interval_end", TS), ("execution_type", I), ("last_execution_time", TS),
+    ("count_executions", L), ("avg_duration", D), ("avg_cpu_time", D), ("avg_logical_io_reads", D),
+    ("query_sql_text", S),
+    ("query_store_waits", ArrayType(_struct(("wait_category", S), ("total_query_wait_time_ms", L)))),
+)
 
 TABLES = {
     "fleet_servers": FLEET_SERVERS,
@@ -142,4 +149,5 @@ TABLES = {
     "supplier": SUPPLIER,
     "documents": DOCUMENTS,
     "pages": PAGES,
+    "query_store_runtime": QUERY_STORE_RUNTIME,
 }

@@ -148,3 +148,13 @@ def test_write_blobs_sanitizes_and_rejects_clashing_names(spark, scratch):
     clash = spark.createDataFrame([("a b", "x"), ("a_b", "y")], "name string, body string")
     with pytest.raises(ValueError):
         write_blobs(clash, "name", "body", os.path.join(scratch, "out2"))
+
+
+def test_query_waits_are_those_of_each_query(spark):
+    kind = "array<struct<wait_category: string, total_query_wait_time_ms: long>>"
+    rows = [("a", 1, 1, 1, [("Lock", 5), ("Buffer IO", 1)]), ("a", 1, 1, 1, [("Lock", 10)]), ("a", 1, 2, 2, [("Network IO", 40)]),
+            ("a", 1, 3, 3, [])]
+    runtime = spark.createDataFrame(
+        rows, f"server_name string, database_id int, query_id long, plan_id long, query_store_waits {kind}")
+    found = {tuple(r)[2:] for r in workload.query_waits(runtime).collect()}
+    assert found == {(1, 1, 2, 16, "Lock", 15), (1, 1, 2, 16, "Buffer IO", 1), (2, 2, 1, 40, "Network IO", 40)}
