@@ -103,7 +103,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles (the size of its set) and component_id, the smallest doc_id
-    that chains of links lead to.
+    that chains of links lead to. The result is groups and not pairs: of the links inside a group only
+    as many are looked for as hold it together.
 
     Equal sets are one node. Blocks that only one node has can't link it, and a node that shares too
     few blocks has no similar set and drops out. Of the others' blocks the most common ones are left
