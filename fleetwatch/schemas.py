@@ -21,6 +21,10 @@ def _struct(*cols):
     return StructType([StructField(n, t, True) for n, t in cols])
 
 
+def _rows(*cols):
+    return ArrayType(_struct(*cols))
+
+
 FLEET_SERVERS = _struct(
     ("server_name", S), ("environment", S), ("product_version", S), ("edition", S),
     ("cpu_count", I), ("memory_mb", L), ("start_time", TS), ("collected_at", TS),
@@ -129,6 +133,75 @@ QUERY_STORE_RUNTIME = _struct(
     ("query_store_waits", ArrayType(_struct(("wait_category", S), ("total_query_wait_time_ms", L)))),
 )
 
+OBJECT_CATALOG = _struct(
+    ("server_name", S), ("database_id", I), ("object_id", I), ("schema_name", S), ("object_name", S),
+    ("type_desc", S), ("is_ms_shipped", B), ("description", S), ("fulltext_catalog", S),
+    ("column_catalog", _rows(("column_id", I), ("column_name", S), ("data_type", S), ("max_length", I),
+                             ("is_nullable", B), ("description", S))),
+    ("constraint_catalog", _rows(("constraint_name", S), ("kind", S), ("is_disabled", B), ("is_not_trusted", B),
+                                 ("is_not_for_replication", B))),
+    ("missing_index_stats", _rows(("index_handle", L), ("equality_columns", ArrayType(S)),
+                                  ("inequality_columns", ArrayType(S)), ("included_columns", ArrayType(S)),
+                                  ("avg_total_user_cost", D), ("avg_user_impact", D), ("user_seeks", L), ("user_scans", L))),
+    ("hash_index_stats", _rows(("index_id", I), ("index_name", S), ("total_bucket_count", L), ("empty_bucket_count", L),
+                               ("avg_chain_length", L), ("max_chain_length", L))),
+    ("compression_estimates", _rows(("index_id", I), ("mode", S), ("sample_current_kb", L), ("sample_requested_kb", L))),
+)
+
+SESSION_SAMPLES = _struct(
+    ("server_name", S), ("collected_at", TS), ("session_id", I), ("is_user_process", B), ("login_name", S),
+    ("host_name", S), ("database_id", I), ("status", S), ("request_start_time", TS), ("cpu_time_ms", L),
+    ("elapsed_ms", L), ("plan_handle", S), ("statement_start_offset", I), ("statement_end_offset", I), ("batch_text", S),
+    ("session_transactions", _rows(("transaction_id", L), ("database_id", I), ("begin_time", TS), ("transaction_type", I),
+                                   ("transaction_state", I), ("log_record_count", L))),
+    ("task_waits", _rows(("exec_context_id", I), ("wait_type", S), ("wait_duration_ms", L), ("blocking_session_id", I),
+                         ("resource_description", S))),
+    ("lock_requests", _rows(("resource_type", S), ("database_id", I), ("object_id", I), ("resource_description", S),
+                            ("request_mode", S), ("request_status", S))),
+    ("query_profiles", _rows(("node_id", I), ("thread_id", I), ("physical_operator_name", S), ("row_count", L),
+                             ("estimate_row_count", L))),
+)
+
+# What each server reports at the end of a day. Lists whose elements carry no time describe the current state.
+SERVER_REPORTS = _struct(
+    ("server_name", S), ("report_time", TS),
+    ("database_files", _rows(("database_id", I), ("file_id", I), ("file_type", S), ("logical_name", S),
+                             ("physical_name", S), ("filegroup_name", S), ("size_pages", L), ("used_pages", L))),
+    ("storage_files", _rows(("path", S), ("size_bytes", L), ("modified_at", TS))),
+    ("buffer_pages", _rows(("database_id", I), ("file_id", I), ("page_id", L), ("page_type", S), ("is_modified", B))),
+    ("page_map", _rows(("database_id", I), ("file_id", I), ("page_id", L), ("object_id", I), ("index_id", I))),
+    ("page_splits", _rows(("event_time", TS), ("database_id", I), ("file_id", I), ("page_id", L))),
+    ("trace_events", _rows(("event_class", I), ("database_name", S), ("file_name", S), ("start_time", TS),
+                           ("duration_us", L), ("integer_data", L))),
+    ("scheduler_samples", _rows(("collected_at", TS), ("scheduler_id", I), ("cpu_id", I), ("current_tasks_count", I),
+                                ("runnable_tasks_count", I), ("current_workers_count", I), ("active_workers_count", I),
+                                ("work_queue_count", I))),
+    ("perf_counters", _rows(("collected_at", TS), ("object_name", S), ("counter_name", S), ("instance_name", S),
+                            ("cntr_value", L))),
+    ("health_findings", _rows(("check_date", TS), ("finding", S), ("details", S))),
+    ("agent_schedules", _rows(("schedule_id", L), ("job_id", S), ("job_name", S), ("enabled", B), ("freq_type", I),
+                              ("freq_interval", I), ("freq_subday_type", I), ("freq_subday_interval", I),
+                              ("freq_relative_interval", I), ("freq_recurrence_factor", I), ("active_start_date", I),
+                              ("active_start_time", I), ("active_end_time", I))),
+    ("mail_items", _rows(("mailitem_id", L), ("subject", S), ("recipients", S), ("sent_status", S),
+                         ("send_request_date", TS), ("last_mod_date", TS))),
+    ("mail_log", _rows(("log_id", L), ("mailitem_id", L), ("log_date", TS), ("description", S))),
+    ("health_checks", _rows(("check_id", L), ("check_name", S), ("base_object_type", S), ("check_enabled", B),
+                            ("threshold_warning", S), ("threshold_critical", S))),
+    ("check_routes", _rows(("check_id", L), ("action_id", I), ("every_failure", B), ("recovery", B),
+                           ("repeat_period_minutes", I), ("hourly_limit", I))),
+    ("check_results", _rows(("check_id", L), ("check_time", TS), ("check_value", D))),
+    ("server_logins", _rows(("login_name", S), ("type_desc", S), ("sid", S), ("is_disabled", B), ("default_database", S),
+                            ("is_policy_checked", B), ("is_expiration_checked", B), ("server_roles", ArrayType(S)),
+                            ("server_permissions", ArrayType(S)))),
+    ("database_principals", _rows(("database_id", I), ("principal_id", I), ("name", S), ("type_desc", S), ("sid", S),
+                                  ("authentication_type_desc", S))),
+    ("role_members", _rows(("database_id", I), ("role_principal_id", I), ("member_principal_id", I))),
+    ("permission_grants", _rows(("database_id", I), ("grantee_principal_id", I), ("grantor_principal_id", I),
+                                ("permission_name", S), ("state_desc", S), ("class_desc", S), ("object_id", I),
+                                ("column_id", I), ("schema_name", S))),
+)
+
 TABLES = {
     "fleet_servers": FLEET_SERVERS,
     "db_catalog": DB_CATALOG,
@@ -150,4 +223,7 @@ TABLES = {
     "documents": DOCUMENTS,
     "pages": PAGES,
     "query_store_runtime": QUERY_STORE_RUNTIME,
+    "object_catalog": OBJECT_CATALOG,
+    "session_samples": SESSION_SAMPLES,
+    "server_reports": SERVER_REPORTS,
 }
