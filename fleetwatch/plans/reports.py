@@ -130,7 +130,3 @@ def run_plan_operators(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_key_lookups(spark: SparkSession, tables: str) -> DataFrame:
     return key_lookups(read_table(spark, tables, "plan_cache"))
-
-
-def run_missing_index_advice(spark: SparkSession, tables: str) -> DataFrame:
-    return missing_index_advice(read_table(spark, tables, "plan_cache"), read_table(spark, tables, "index_snapshots"))
