@@ -106,81 +106,6 @@ def run_pressure_gauges(spark: SparkSession, tables: str) -> DataFrame:
     return pressure_gauges(read_table(spark, tables, "fleet_servers"), read_table(spark, tables, "cpu_ring_buffer"))
 
 
-# Health checks over the error log: (name, text that marks a matching line, warning threshold,
-# critical threshold); a threshold is a comparison with a number such as '>60'.
-DEFAULT_CHECKS = [
-    ("failed_logins", "Login failed", ">1", ">3"),
-    ("slow_io", "I/O requests taking longer than", ">0", ">5"),
-    ("database_recovery", "Recovery of database", ">0", ">10"),
-]
-
-
-def _satisfies(value, threshold: str):
-    import re
-
-    m = re.fullmatch(r"\s*(>=|<=|>|<|=)\s*(-?[0-9.]+)\s*", threshold)
-    if not m:
-        raise ValueError(f"threshold {threshold!r} is not a comparison with a number")
-    op, num = m.group(1), float(m.group(2))
-    return {">": value > num, ">=": value >= num, "<": value < num, "<=": value <= num, "=": value == num}[op]
-
-
-def check_alerts(log: DataFrame, servers: DataFrame, checks=DEFAULT_CHECKS, every_minutes: int = 60,
-                 repeat_minutes: int = 240, hourly_limit: int = 60, notify_recovery: bool = True) -> DataFrame:
-    """Decide, per server, health check and evaluation window, whether to send, repeat or clear an
-    alert.
-
-    Each check counts matching error-log lines per ``every_minutes`` window (windows without lines
-    count 0, from the server's first to its last logged window). Its status is CRITICAL, WARNING or
-    OK by the thresholds. An alert is sent when the status changes to a failing one, repeated every
-    ``repeat_minutes`` while it stays failing, cleared (``recover``) when it returns to OK, and at
-    most ``hourly_limit`` alerts per check and hour are sent.
-    """
-    names = [c[0] for c in checks]
-    counts = [F.count_if(F.col("text").contains(c[1])).alias(c[0]) for c in checks]
-    step = every_minutes
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    slot = F.floor(F.timestamp_diff("MINUTE", epoch, F.col("log_date")) / step)
-    per_slot = log.where(F.col("log_date").isNotNull()).groupBy("server_name", slot.alias("slot")).agg(*counts)
-    span = per_slot.groupBy("server_name").agg(F.min("slot").alias("_lo"), F.max("slot").alias("_hi"))
-    known = servers.select("server_name").distinct()
-    grid = span.join(known, "server_name", "left_semi").select(
-        "server_name", F.explode(F.sequence("_lo", "_hi")).alias("slot"))
-    values = grid.join(per_slot, ["server_name", "slot"], "left")
-    stack = F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.coalesce(F.col(n), F.lit(0)).alias("value"))
-                                for n in names]))
-    long = values.select("server_name", "slot", stack.alias("c")).select("server_name", "slot", "c.*")
-    warn = F.lit(False)
-    crit = F.lit(False)
-    for name, _, w, c in checks:
-        warn = warn | ((F.col("check_name") == name) & _satisfies(F.col("value"), w))
-        crit = crit | ((F.col("check_name") == name) & _satisfies(F.col("value"), c))
-    status = F.when(crit, "CRITICAL").when(warn, "WARNING").otherwise("OK")
-    w = Window.partitionBy("server_name", "check_name").orderBy("slot")
-    s = long.withColumn("status", status).withColumn("previous_status", F.lag("status").over(w))
-    changed = F.coalesce(F.col("status") != F.col("previous_status"), F.lit(True))
-    s = s.withColumn("_run", F.sum(changed.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    s = s.withColumn("_run_start", F.min("slot").over(Window.partitionBy("server_name", "check_name", "_run")))
-    elapsed = (F.col("slot") - F.col("_run_start")) * step
-    failing = F.col("status") != "OK"
-    action = (F.when(changed & failing, "send")
-              .when(changed & ~failing & F.col("previous_status").isin("WARNING", "CRITICAL") & F.lit(notify_recovery),
-                    "recover")
-              .when(~changed & failing & (elapsed > 0) & (elapsed % repeat_minutes == 0), "repeat"))
-    acted = s.withColumn("action", action).where(F.col("action").isNotNull())
-    start = F.timestamp_add("MINUTE", F.col("slot") * step, epoch)
-    acted = acted.withColumn("window_start", start)
-    per_hour = Window.partitionBy("server_name", "check_name", F.floor(F.col("slot") * step / 60)).orderBy("slot")
-    acted = acted.withColumn("_n", F.row_number().over(per_hour)).where(F.col("_n") <= hourly_limit)
-    return acted.select("server_name", "check_name", "window_start",
-                        F.timestamp_add("MINUTE", F.lit(step), F.col("window_start")).alias("window_end"),
-                        F.col("value").cast("long"), "status", "previous_status", "action")
-
-
-def run_check_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    return check_alerts(read_table(spark, tables, "error_log_lines"), read_table(spark, tables, "fleet_servers"))
-
-
 def metric_number(text) -> F.Column:
     """The number a metric's text value starts with ('37.5%' -> 37.5, '1,204 /sec' -> 1204.0);
     NULL when it does not start with one."""

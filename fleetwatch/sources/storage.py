@@ -61,7 +61,8 @@ def append_batch(df: DataFrame, path: str, key: Sequence[str], partition_by: Seq
                 v = row[c]
                 match = match & (F.col(c).isNull() if v is None else (F.col(c).cast("string") == v))
             cond = cond | match
-        stored = spark.read.parquet(path).where(cond & (F.col("batch") != batch_id)).select(*key)
+        # a table whose batches had no rows so far has no files to take a schema from
+        stored = read_declared(spark, path, out.schema).where(cond & (F.col("batch") != batch_id)).select(*key)
         out = out.join(stored, list(key), "left_anti").checkpoint(eager=True)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch").parquet(path))

@@ -13,7 +13,7 @@ import duckdb
 TABLES = ["fleet_servers", "db_catalog", "wait_snapshots", "file_io_snapshots", "query_stat_snapshots",
           "plan_cache", "xe_events", "cpu_ring_buffer", "backup_history", "job_history",
           "error_log_lines", "index_snapshots", "lineitem", "orders", "customer", "part", "supplier",
-          "documents", "query_store_runtime"]
+          "documents", "query_store_runtime", "object_catalog", "session_samples", "server_reports"]
 
 
 def duckdb_rows(folder: str, sql: str):

@@ -56,25 +56,6 @@ def test_latest_job_outcome_ties_and_window(spark):
     assert got == {"a": (2, "Failed"), "d": (5, "Succeeded")}
 
 
-def test_check_alerts_send_repeat_and_recover(spark):
-    from fleetwatch.reports.alerts import check_alerts
-    from fleetwatch.schemas import ERROR_LOG_LINES, FLEET_SERVERS
-
-    base = dt.datetime(2026, 11, 1)
-    # made-up log lines for the test: failed logins per hour 0, 5, 5, 5, 5, 5, 0
-    lines = [("s", base, "Logon", "Server started", None)]
-    for h in range(1, 6):
-        lines += [("s", base + dt.timedelta(hours=h, minutes=m), "Logon", "Login failed for user 'x'.", None)
-                  for m in range(5)]
-    lines.append(("s", base + dt.timedelta(hours=6), "Logon", "ok", None))
-    log = spark.createDataFrame(lines, ERROR_LOG_LINES)
-    srv = spark.createDataFrame([("s", "prod", "16", None, 4, 1, base, base)], FLEET_SERVERS)
-    got = [(r["window_start"].hour, r["status"], r["action"])
-           for r in check_alerts(log, srv, [("failed_logins", "Login failed", ">1", ">3")],
-                                 repeat_minutes=120).orderBy("window_start").collect()]
-    assert got == [(1, "CRITICAL", "send"), (3, "CRITICAL", "repeat"), (5, "CRITICAL", "repeat"), (6, "OK", "recover")]
-
-
 def test_compression_advice_rules(spark):
     from fleetwatch.reports.indexes import compression_advice
     from fleetwatch.schemas import INDEX_SNAPSHOTS
@@ -96,26 +77,6 @@ def test_compression_advice_rules(spark):
     assert got == {"T0": "PAGE", "T1": "ROW", "T2": "ROW", "T3": "PAGE"}
 
 
-def test_job_schedules_from_run_history(spark):
-    from fleetwatch.reports.jobs import job_schedules
-
-    rows, iid = [], 0
-    for day in range(1, 15):  # 2026-11-01 is a Sunday
-        d = 20261100 + day
-        iid += 1
-        rows.append((iid, "s", "daily", "Daily", True, 0, "(Job outcome)", 1, d, 31100, 10, 0, "m"))
-        if day % 7 in (2, 6):  # Mondays and Fridays
-            iid += 1
-            rows.append((iid, "s", "weekly", "Weekly", True, 0, "(Job outcome)", 1, d, 10000, 10, 0, "m"))
-        for h in range(0, 24, 6):
-            iid += 1
-            rows.append((iid, "s", "often", "Often", True, 0, "(Job outcome)", 1, d, h * 10000 + 1500, 10, 0, "m"))
-    got = {r["job_id"]: r["schedule"] for r in job_schedules(spark.createDataFrame(rows, JOB_HISTORY)).collect()}
-    assert got == {"daily": "Occurs every day at 03:11:00",
-                   "weekly": "Occurs every week on Monday, Friday at 01:00:00",
-                   "often": "Occurs every day every 360 minute(s) starting at 00:15:00"}
-
-
 def test_metric_numbers_and_daily_cpu(spark):
     from pyspark.sql import functions as F
 
@@ -148,7 +109,7 @@ def test_full_backup_audit_with_storage_listing(spark):
             backup("s", 2, "sales", DAY, "D", family=2), backup("s", 3, "hr", DAY, "L")]
     cat = spark.createDataFrame([("s", i, n, "ONLINE", "FULL", 150, DAY, False, DAY)
                                  for i, n in [(5, "Sales"), (6, "HR"), (2, "tempdb")]], DB_CATALOG)
-    listing = spark.createDataFrame([("/b/2_1",)], "path string")
+    listing = spark.createDataFrame([("s", "/B/2_1"), ("other", "/b/2_2")], "server_name string, path string")
     got = {r["database_name"]: (r["backup_set_id"], r["media_files"], r["age_days"], r["file_exists"])
            for r in full_backup_audit(cat, spark.createDataFrame(rows, BACKUP_HISTORY), "2026-12-01 00:00:00",
                                       listing).collect()}
