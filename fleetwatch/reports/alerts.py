@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetwatch.operators.nested import elements
 from fleetwatch.operators.ranking import top_k
 from fleetwatch.plans.reports import missing_index_advice
 from fleetwatch.reports.cpu import SCHEDULER_MONITOR, cpu_threshold_alerts, cpu_timeline
@@ -79,9 +80,34 @@ _MEMORY = T.StructType([
 ])
 
 
-def pressure_gauges(servers: DataFrame, records: DataFrame, cpu_busy: int = 80) -> DataFrame:
-    """Per server, from its newest health record: engine, other and idle CPU, memory utilization
-    (percent of committed memory in the working set) and pressure flags, with CPU count and memory."""
+def scheduler_gauges(reports: DataFrame) -> DataFrame:
+    """Per server, from its newest sample of the schedulers that run user work (ids under 255): how many there
+    are, and the tasks that are ready but wait for a CPU or for a worker."""
+    each = elements(reports, "scheduler_samples", ["server_name"]).where(F.col("scheduler_id") < 255)
+    at = each.groupBy("server_name", "collected_at").agg(
+        F.count_distinct("scheduler_id").alias("schedulers"), F.sum("runnable_tasks_count").alias("runnable_tasks"),
+        F.sum("work_queue_count").alias("queued_tasks"))
+    return top_k(at, ["server_name"], [F.col("collected_at").desc()], 1).drop("collected_at")
+
+
+def memory_gauges(reports: DataFrame) -> DataFrame:
+    """Per server, the newest counters of memory: the shortest page life expectancy of its memory nodes in
+    seconds, and queries that wait for memory."""
+    c = elements(reports, "perf_counters", ["server_name"])
+    newest = c.groupBy("server_name", "object_name", "counter_name", "instance_name").agg(F.max_by("cntr_value", "collected_at").alias("v"))
+    value = lambda name, how: how(F.when(F.col("counter_name") == name, F.col("v")))
+    return newest.groupBy("server_name").agg(value("Page life expectancy", F.min).alias("page_life_expectancy"),
+                                             value("Memory Grants Pending", F.max).alias("memory_grants_pending"))
+
+
+def pressure_gauges(servers: DataFrame, records: DataFrame, reports: DataFrame, cpu_busy: int = 80,
+                    page_life_per_4gb: int = 300) -> DataFrame:
+    """Per server: engine, other and idle CPU and memory utilization (percent of committed memory in the
+    working set) from its newest health record, the gauges of its schedulers and memory, and what they mean.
+
+    ``cpu_pressure``: the CPUs are over ``cpu_busy`` percent busy. ``scheduler_pressure``: more tasks than
+    schedulers wait for a CPU, or any waits for a worker. ``memory_pressure``: memory was paged out, queries
+    wait for memory, or pages stay cached for less than ``page_life_per_4gb`` seconds per 4 GB of memory."""
     tl = cpu_timeline(records)
     newest = top_k(tl, ["server_name"], [F.col("event_time").desc(), F.col("record_id").desc()], 1)
     mem = (records.where(F.col("ring_buffer_type") == SCHEDULER_MONITOR)
@@ -91,10 +117,15 @@ def pressure_gauges(servers: DataFrame, records: DataFrame, cpu_busy: int = 80)
                    ["SchedulerMonitorEvent"]["SystemHealth"]["MemoryUtilization"].try_cast("int")
                    .alias("memory_utilization")))
     srv = servers.dropDuplicates(["server_name"]).select("server_name", "cpu_count", "memory_mb")
-    j = newest.join(mem, ["server_name", "record_id"], "left").join(srv, "server_name", "left")
+    j = newest.join(mem, ["server_name", "record_id"], "left")
+    for more in (srv, scheduler_gauges(reports), memory_gauges(reports)):
+        j = j.join(more, "server_name", "left")
     return j.select("server_name", "cpu_count", "memory_mb", "event_time", "sql_cpu", "other_cpu", "system_idle",
-                    "memory_utilization", ((F.lit(100) - F.col("system_idle")) > cpu_busy).alias("cpu_pressure"),
-                    (F.col("memory_utilization") < 100).alias("memory_pressure"))
+                    "memory_utilization", "schedulers", "runnable_tasks", "queued_tasks", "page_life_expectancy", "memory_grants_pending",
+                    ((F.lit(100) - F.col("system_idle")) > cpu_busy).alias("cpu_pressure"),
+                    ((F.col("runnable_tasks") > F.col("schedulers")) | (F.col("queued_tasks") > 0)).alias("scheduler_pressure"),
+                    ((F.col("memory_utilization") < 100) | (F.col("memory_grants_pending") > 0)
+                     | (F.col("page_life_expectancy") * 4096 < F.col("memory_mb") * page_life_per_4gb)).alias("memory_pressure"))
 
 
 def run_cpu_alert_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,7 +134,7 @@ def run_cpu_alert_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_pressure_gauges(spark: SparkSession, tables: str) -> DataFrame:
-    return pressure_gauges(read_table(spark, tables, "fleet_servers"), read_table(spark, tables, "cpu_ring_buffer"))
+    return pressure_gauges(*[read_table(spark, tables, t) for t in ("fleet_servers", "cpu_ring_buffer", "server_reports")])
 
 
 def metric_number(text) -> F.Column:
@@ -114,37 +145,15 @@ def metric_number(text) -> F.Column:
     return F.when(t.rlike(m), F.regexp_extract(t, m, 1).cast("double"))
 
 
-def daily_metrics(records: DataFrame, waits: DataFrame, xe: DataFrame, servers: DataFrame) -> DataFrame:
-    """Daily health metrics per server for trend reports: minimum, average and maximum of engine CPU
-    percent (per health record), batch requests per second (per hour, from completed batches and
-    calls) and wait milliseconds per core per second (per wait-sample interval, benign waits left
-    out). One row per server, day and metric."""
-    from fleetwatch.functions.wait_lists import BENIGN_WAITS_SINCE_RESTART
-    from fleetwatch.operators.events import well_formed_events
-    from fleetwatch.reports.waits import wait_deltas
-
-    cpu = cpu_timeline(records).select("server_name", F.to_date("event_time").alias("day"),
-                                       F.lit("cpu_percent").alias("metric"), F.col("sql_cpu").cast("double").alias("v"))
-    ev = well_formed_events(xe, ["sql_batch_completed", "rpc_completed"])
-    # event times are instants: hours and days are taken in UTC, whatever the session time zone
-    hour = F.floor(F.unix_micros("event_time") / F.lit(3_600_000_000))
-    hours = ev.groupBy("server_name", hour.alias("_h")).count()
-    batches = hours.select("server_name", F.date_from_unix_date(F.floor(F.col("_h") / 24).cast("int")).alias("day"),
-                           F.lit("batch_requests_per_sec").alias("metric"), (F.col("count") / 3600.0).alias("v"))
-    d = wait_deltas(waits).where(~F.col("wait_type").isin(BENIGN_WAITS_SINCE_RESTART))
-    per_interval = d.groupBy("server_name", "interval_start", "interval_end").agg(
-        F.sum("wait_time_ms_delta").alias("_ms"))
-    cores = servers.dropDuplicates(["server_name"]).select("server_name", "cpu_count")
-    secs = F.timestamp_diff("SECOND", F.col("interval_start"), F.col("interval_end"))
-    waits_per_core = per_interval.join(cores, "server_name").where((secs > 0) & (F.col("cpu_count") > 0)).select(
-        "server_name", F.to_date("interval_end").alias("day"), F.lit("wait_ms_per_core_per_sec").alias("metric"),
-        (F.col("_ms") / F.col("cpu_count") / secs).alias("v"))
-    all_metrics = cpu.unionByName(batches).unionByName(waits_per_core)
-    return all_metrics.groupBy("server_name", "day", "metric").agg(
-        F.min("v").alias("min_value"), F.avg("v").alias("avg_value"), F.max("v").alias("max_value"),
-        F.count("*").alias("samples"))
+def daily_metrics(reports: DataFrame) -> DataFrame:
+    """Named health metrics per server and day, with the number that each text value starts with, for trend
+    reports. Of several values on a day the newest counts; findings without a number keep their text."""
+    found = elements(reports, "health_findings", ["server_name"]).withColumn("day", F.to_date("check_date"))
+    latest = found.groupBy("server_name", "day", F.col("finding").alias("metric")).agg(
+        F.max(F.struct("check_date", "details")).alias("_last"), F.count("*").alias("samples"))
+    return latest.select("server_name", "day", "metric", metric_number(F.col("_last.details")).alias("value"),
+                         F.col("_last.details").alias("details"), "samples")
 
 
 def run_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    return daily_metrics(read_table(spark, tables, "cpu_ring_buffer"), read_table(spark, tables, "wait_snapshots"),
-                         read_table(spark, tables, "xe_events"), read_table(spark, tables, "fleet_servers"))
+    return daily_metrics(read_table(spark, tables, "server_reports"))

@@ -1,25 +1,7 @@
--- File auto-grow and auto-shrink seen as size changes between consecutive samples of a file.
-WITH g AS (
-WITH f AS (SELECT DISTINCT ON (server_name, collected_at, database_id, file_id) * FROM file_io_snapshots),
-n AS (SELECT *, lead(collected_at) OVER w AS next_collected_at, lead(size_on_disk_bytes) OVER w AS nb
-      FROM f WINDOW w AS (PARTITION BY server_name, database_id, file_id ORDER BY collected_at))
-SELECT server_name, database_id, file_id, collected_at, next_collected_at,
-       ((size_on_disk_bytes::HUGEINT * 200 + 1048576) // 2097152 / 100)::DECIMAL(20,2) AS size_mb,
-       ((nb::HUGEINT * 200 + 1048576) // 2097152 / 100)::DECIMAL(20,2) AS next_size_mb,
-       (((nb::HUGEINT * 200 + 1048576) // 2097152 / 100)::DECIMAL(20,2)
-        - ((size_on_disk_bytes::HUGEINT * 200 + 1048576) // 2097152 / 100)::DECIMAL(20,2))::DECIMAL(20,2) AS change_mb,
-       date_diff('day', collected_at, next_collected_at)::INT AS days_between,
-       ((nb::HUGEINT * 200 + 1048576) // 2097152) > ((size_on_disk_bytes::HUGEINT * 200 + 1048576) // 2097152) AS grew
-FROM n WHERE next_collected_at IS NOT NULL
-),
-k AS (SELECT DISTINCT ON (server_name, collected_at, database_id, file_id) server_name, collected_at, database_id, file_id,
-             file_type, physical_name FROM file_io_snapshots),
-c AS (SELECT DISTINCT ON (server_name, database_id) server_name, database_id, name FROM db_catalog),
-j AS (SELECT g.*, k.file_type, k.physical_name,
-             (CASE WHEN k.file_type = 'LOG' THEN 93 ELSE 92 END) + (CASE WHEN g.change_mb < 0 THEN 2 ELSE 0 END) AS event_class
-      FROM g JOIN k USING (server_name, collected_at, database_id, file_id) WHERE g.change_mb <> 0)
-SELECT j.server_name, j.database_id, c.name AS database_name, file_id, file_type, physical_name, event_class,
+-- Growth and shrink events of the default trace, each once.
+WITH e AS (SELECT DISTINCT server_name, x.* FROM (SELECT server_name, unnest(trace_events) AS x FROM server_reports))
+SELECT server_name, database_name, file_name, event_class,
        CASE event_class WHEN 92 THEN 'Data File Auto Grow' WHEN 93 THEN 'Log File Auto Grow'
                         WHEN 94 THEN 'Data File Auto Shrink' WHEN 95 THEN 'Log File Auto Shrink' END AS event_name,
-       collected_at AS seen_after, next_collected_at AS seen_by, size_mb, next_size_mb, change_mb
-FROM j LEFT JOIN c ON c.server_name = j.server_name AND c.database_id = j.database_id
+       start_time, duration_us / 1000.0 AS duration_ms, integer_data / 128.0 * CASE WHEN event_class >= 94 THEN -1 ELSE 1 END AS change_mb
+FROM e WHERE event_class BETWEEN 92 AND 95

@@ -95,42 +95,29 @@ def index_activity_deltas(indexes: DataFrame) -> DataFrame:
                     "was_reset")
 
 
-def compression_ratios(indexes: DataFrame) -> DataFrame:
-    """Observed size of compressed indexes relative to uncompressed ones, per table name.
-
-    Bytes per row (used pages x 8 KB / rows) of the latest samples across the fleet are summarized
-    by approximate medians per (table name, compression); ``row_ratio`` and ``page_ratio`` are the
-    ROW and PAGE medians over the NONE median. A sketch per group keeps this one partial aggregate.
-    """
-    s = latest_indexes(indexes).where((F.col("row_count") > 0) & (F.col("used_pages") > 0))
-    bpr = F.col("used_pages") * 8192.0 / F.col("row_count")
-    med = s.groupBy("table_name").agg(*[
-        F.percentile_approx(F.when(F.col("data_compression") == c, bpr), 0.5).alias(c.lower()) for c in
-        ("NONE", "ROW", "PAGE")])
-    return med.select("table_name", (F.col("row") / F.col("none")).alias("row_ratio"),
-                      (F.col("page") / F.col("none")).alias("page_ratio"))
-
-
-def compression_advice(indexes: DataFrame, min_pages: int = 100, scan_pct_min: float = 75.0,
-                       default_row_saving: float = 0.25, default_page_saving: float = 0.50) -> DataFrame:
-    """Per index of at least ``min_pages`` used pages with more than ``scan_pct_min`` percent range
-    scans: estimated row and page compression savings and the advised compression.
-
-    Savings are estimated from the fleet itself: how much smaller compressed indexes of the same
-    table are than uncompressed ones (``compression_ratios``), falling back to the default
-    fractions where a table has no such evidence. Rules (first match wins): no saving either way ->
-    NONE; only one kind saves -> that kind; no updates -> PAGE; updates >= 20% of operations -> ROW;
-    page saving less than 10 points above row saving -> ROW; otherwise PAGE.
-    """
+def compression_savings(objects: DataFrame) -> DataFrame:
+    """Per index, the percentage that row and page compression would save by the server's own estimates:
+    negative if the index would grow, NULL where there is no estimate."""
+    each = objects.select(*INDEX_KEY[:3], F.explode("compression_estimates").alias("e")).select(*INDEX_KEY[:3], "e.*")
+    # kept to 4 decimals so that rule boundaries are not decided by binary noise
+    saving = F.round(100.0 * (1 - F.col("sample_requested_kb") / F.col("sample_current_kb")), 4)
+    saving = F.when(F.col("sample_current_kb") > 0, saving)
+    return each.groupBy(*INDEX_KEY).agg(F.max(F.when(F.col("mode") == "ROW", saving)).alias("row_saving_pct"),
+                                        F.max(F.when(F.col("mode") == "PAGE", saving)).alias("page_saving_pct"))
+
+
+def compression_advice(indexes: DataFrame, objects: DataFrame, min_pages: int = 100, scan_pct_min: float = 75.0) -> DataFrame:
+    """Per index of at least ``min_pages`` used pages with more than ``scan_pct_min`` percent range scans: what
+    row and page compression would save, and which to apply.
+
+    Rules (first match wins): neither saves anything -> NONE; only one kind does -> that kind; no updates ->
+    PAGE; updates >= 20% of operations -> ROW; page saving less than 10 points above row saving -> ROW;
+    otherwise PAGE. A missing estimate counts as no saving."""
     mix = index_workload_mix(indexes).select(*INDEX_KEY, "ops", "update_pct", "scan_pct")
     s = latest_indexes(indexes).join(mix, INDEX_KEY, "inner")
     s = s.where((F.col("used_pages") >= min_pages) & (F.col("scan_pct") > scan_pct_min))
-    s = s.join(compression_ratios(indexes), "table_name", "left")
-    row_pct = F.greatest(F.lit(0.0), 100 * (1 - F.coalesce(F.col("row_ratio"), F.lit(1 - default_row_saving))))
-    page_pct = F.greatest(F.lit(0.0), 100 * (1 - F.coalesce(F.col("page_ratio"), F.lit(1 - default_page_saving))))
-    # percentages are kept to 4 decimals so that rule boundaries are not decided by binary noise
-    s = s.withColumn("row_saving_pct", F.round(row_pct, 4)).withColumn("page_saving_pct", F.round(page_pct, 4))
-    row_gain, page_gain = F.col("row_saving_pct") > 0, F.col("page_saving_pct") > 0
+    s = s.join(compression_savings(objects), INDEX_KEY, "left")
+    row_gain, page_gain = (F.coalesce(F.col(c) > 0, F.lit(False)) for c in ("row_saving_pct", "page_saving_pct"))
     advice = classify([
         (~row_gain & ~page_gain, F.lit("NONE")),
         (~row_gain, F.lit("PAGE")),
@@ -147,41 +134,40 @@ def compression_advice(indexes: DataFrame, min_pages: int = 100, scan_pct_min: f
                     advice.alias("advice"))
 
 
-def data_dictionary(indexes: DataFrame, databases: DataFrame) -> DataFrame:
-    """A dictionary of the tables and columns the index catalog reveals, per server and database.
-
-    Each column named in a key or included column list of the latest index sample gets a row:
-    whether it belongs to the clustered key, to a unique key, how many indexes use it as a key or
-    as an included column, and the table's row count. Types, nullability and descriptions are not
-    in the index catalog and stay NULL.
-    """
+def data_dictionary(objects: DataFrame, indexes: DataFrame, databases: DataFrame) -> DataFrame:
+    """Every column of every user table and view: type, length, nullability, description, its part in the
+    table's keys and indexes (latest index sample), the table's description and whether it has a full-text
+    index. Blank descriptions are NULL; objects delivered with the server are left out."""
+    table = INDEX_KEY[:3]
+    text = lambda c: F.when(F.trim(c) != "", F.trim(c))
+    known = objects.where(~F.coalesce("is_ms_shipped", F.lit(False))).dropDuplicates(table)
+    cols = known.select(*table, "schema_name", "object_name", "type_desc", text(F.col("description")).alias("object_description"),
+                        F.col("fulltext_catalog").isNotNull().alias("is_fulltext_indexed"), F.explode("column_catalog").alias("c"))
+    cols = cols.select("*", "c.column_id", "c.column_name", "c.data_type", "c.max_length", "c.is_nullable",
+                       text(F.col("c.description")).alias("description")).drop("c")
     s = latest_indexes(indexes).where(F.col("index_id") > 0)
-    keys = s.select("server_name", "database_id", "schema_name", "table_name", "type_desc", "is_unique",
-                    F.posexplode("key_columns").alias("_pos", "column_name"), F.lit(True).alias("_key"))
-    incl = s.select("server_name", "database_id", "schema_name", "table_name", "type_desc", "is_unique",
-                    F.lit(None).cast("int").alias("_pos"), F.explode("included_columns").alias("column_name"),
-                    F.lit(False).alias("_key"))
-    cols = keys.unionByName(incl)
-    t = ["server_name", "database_id", "schema_name", "table_name", "column_name"]
-    agg = cols.groupBy(*t).agg(
-        F.max(F.col("_key") & (F.col("type_desc") == "CLUSTERED")).alias("in_clustered_key"),
-        F.min(F.when(F.col("_key") & (F.col("type_desc") == "CLUSTERED"), F.col("_pos") + 1)).alias("clustered_key_ordinal"),
-        F.max(F.col("_key") & F.col("is_unique")).alias("in_unique_key"),
-        F.count_if(F.col("_key")).alias("key_of_indexes"), F.count_if(~F.col("_key")).alias("included_in_indexes"))
-    rows = latest_indexes(indexes).where(F.col("index_id") <= 1).groupBy(
-        "server_name", "database_id", "schema_name", "table_name").agg(F.max("row_count").alias("table_rows"))
-    names = databases.dropDuplicates(["server_name", "database_id"]).select(
-        "server_name", "database_id", F.col("name").alias("database_name"))
-    return (agg.join(rows, ["server_name", "database_id", "schema_name", "table_name"], "left")
-            .join(names, ["server_name", "database_id"], "left")
-            .select("server_name", "database_id", "database_name", "schema_name", "table_name", "column_name",
-                    F.lit(None).cast("string").alias("data_type"), F.lit(None).cast("boolean").alias("is_nullable"),
-                    "in_clustered_key", F.col("clustered_key_ordinal").cast("int"), "in_unique_key", "key_of_indexes",
-                    "included_in_indexes", F.lit(None).cast("string").alias("description"), "table_rows"))
+    used = s.select(*table, "type_desc", "is_unique", F.posexplode("key_columns").alias("_pos", "column_name"), F.lit(True).alias("_key"))
+    used = used.unionByName(s.select(*table, "type_desc", "is_unique", F.lit(None).cast("int").alias("_pos"),
+                                     F.explode("included_columns").alias("column_name"), F.lit(False).alias("_key")))
+    clustered = F.col("_key") & (F.col("type_desc") == "CLUSTERED")
+    part = used.groupBy(*table, "column_name").agg(
+        F.min(F.when(clustered, F.col("_pos") + 1)).alias("clustered_key_ordinal"), F.max(F.col("_key") & F.col("is_unique")).alias("_unique"),
+        F.count_if(F.col("_key")).alias("_keys"), F.count_if(~F.col("_key")).alias("_included"))
+    names = databases.groupBy(*table[:2]).agg(F.max("name").alias("database_name"))
+    zero = F.lit(0)
+    return (cols.join(part, [*table, "column_name"], "left").join(names, table[:2], "left")
+            .select(*table, "database_name", "schema_name", "object_name", "type_desc", "column_id", "column_name", "data_type",
+                    "max_length", "is_nullable", F.col("clustered_key_ordinal").cast("int"),
+                    F.coalesce("_unique", F.lit(False)).alias("in_unique_key"), F.coalesce("_keys", zero).alias("key_of_indexes"),
+                    F.coalesce("_included", zero).alias("included_in_indexes"), "description", "object_description", "is_fulltext_indexed"))
+
+
+def run_compression_advice(spark: SparkSession, tables: str) -> DataFrame:
+    return compression_advice(read_table(spark, tables, "index_snapshots"), read_table(spark, tables, "object_catalog"))
 
 
 def run_data_dictionary(spark: SparkSession, tables: str) -> DataFrame:
-    return data_dictionary(read_table(spark, tables, "index_snapshots"), read_table(spark, tables, "db_catalog"))
+    return data_dictionary(*[read_table(spark, tables, t) for t in ("object_catalog", "index_snapshots", "db_catalog")])
 
 
 def unused_indexes(indexes: DataFrame) -> DataFrame:
@@ -237,7 +223,3 @@ def run_table_space(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_index_activity_deltas(spark: SparkSession, tables: str) -> DataFrame:
     return index_activity_deltas(read_table(spark, tables, "index_snapshots"))
-
-
-def run_compression_advice(spark: SparkSession, tables: str) -> DataFrame:
-    return compression_advice(read_table(spark, tables, "index_snapshots"))

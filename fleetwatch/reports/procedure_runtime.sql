@@ -1,26 +1,11 @@
--- Per procedure statement plan and interval: executions and averages per execution from increments.
-WITH s AS (SELECT DISTINCT ON (server_name, collected_at, plan_handle, statement_start_offset, statement_end_offset) *
-           FROM query_stat_snapshots WHERE object_id IS NOT NULL),
-l AS (SELECT *, lag(collected_at) OVER w AS ps, lag(creation_time) OVER w AS pc,
-             lag(execution_count) OVER w AS p1, lag(total_worker_time) OVER w AS p2, lag(total_elapsed_time) OVER w AS p3,
-             lag(total_logical_reads) OVER w AS p4, lag(total_physical_reads) OVER w AS p5, lag(total_logical_writes) OVER w AS p6
-      FROM s WINDOW w AS (PARTITION BY server_name, plan_handle, statement_start_offset, statement_end_offset ORDER BY collected_at)),
-k AS (SELECT *, (creation_time IS DISTINCT FROM pc OR execution_count < p1 OR total_worker_time < p2 OR total_elapsed_time < p3
-                 OR total_logical_reads < p4 OR total_physical_reads < p5 OR total_logical_writes < p6) AS r
-      FROM l WHERE ps IS NOT NULL),
-d AS (
-SELECT server_name, plan_handle, statement_start_offset, statement_end_offset, database_id, object_id, query_plan_hash,
-       ps AS interval_start, collected_at AS interval_end,
-       CASE WHEN r THEN execution_count ELSE execution_count - p1 END AS executions,
-       CASE WHEN r THEN total_worker_time ELSE total_worker_time - p2 END AS worker_time,
-       CASE WHEN r THEN total_elapsed_time ELSE total_elapsed_time - p3 END AS elapsed_time,
-       CASE WHEN r THEN total_logical_reads ELSE total_logical_reads - p4 END AS logical_reads
-FROM k
-),
-c AS (SELECT DISTINCT ON (server_name, database_id) server_name, database_id, name FROM db_catalog)
-SELECT d.server_name, d.database_id, object_id, plan_handle, query_plan_hash, c.name AS database_name, interval_start,
-       interval_end, sum(executions) AS executions, sum(elapsed_time) / sum(executions) AS avg_duration_us,
-       sum(worker_time) / sum(executions) AS avg_cpu_us, sum(logical_reads) / sum(executions) AS avg_logical_reads
-FROM d LEFT JOIN c ON c.server_name = d.server_name AND c.database_id = d.database_id
-WHERE executions > 0
-GROUP BY d.server_name, d.database_id, object_id, plan_handle, query_plan_hash, c.name, interval_start, interval_end
+-- Per procedure, plan and hour: measured executions with averages weighted by executions.
+WITH r AS (SELECT DISTINCT ON (server_name, query_id, plan_id, database_id, object_id, interval_start, interval_end, execution_type) *
+           FROM query_store_runtime WHERE object_id IS NOT NULL),
+o AS (SELECT server_name, database_id, object_id, max(schema_name) AS schema_name, max(object_name) AS procedure_name FROM object_catalog GROUP BY ALL)
+SELECT r.server_name, r.database_id, r.object_id, o.schema_name, o.procedure_name, plan_id, interval_start, interval_end,
+       count(DISTINCT query_id) AS statements, sum(count_executions) AS executions,
+       sum(CASE WHEN execution_type <> 0 THEN count_executions ELSE 0 END) AS unfinished_executions,
+       sum(avg_duration * count_executions) / sum(count_executions) AS avg_duration_us,
+       sum(avg_cpu_time * count_executions) / sum(count_executions) AS avg_cpu_us,
+       sum(avg_logical_io_reads * count_executions) / sum(count_executions) AS avg_logical_reads
+FROM r LEFT JOIN o ON o.server_name = r.server_name AND o.database_id = r.database_id AND o.object_id = r.object_id GROUP BY ALL

@@ -329,29 +329,20 @@ def run_query_stat_deltas(spark: SparkSession, tables: str) -> DataFrame:
     return query_stat_deltas(read_table(spark, tables, "query_stat_snapshots"))
 
 
-def procedure_runtime(stats: DataFrame, databases: DataFrame, per_interval: bool = True) -> DataFrame:
-    """Per stored procedure statement plan and sampling interval: executions and average duration,
-    CPU and logical reads per execution from counter increments, to show runtime changes when a
-    procedure's plan changes. With ``per_interval=False`` the intervals are rolled up per plan with
-    execution-weighted averages."""
-    procs = stats.where(F.col("object_id").isNotNull())
-    d = per_item_delta(procs, DELTA_COUNTERS, ENTRY_KEY, reset_on_change=["creation_time"],
-                       carry=["database_id", "object_id", "query_plan_hash"])
-    d = d.where(F.col("execution_count_delta") > 0)
-    keys = ["server_name", "database_id", "object_id", "plan_handle", "query_plan_hash"]
-    if per_interval:
-        g = d.groupBy(*keys, "interval_start", "interval_end")
-    else:
-        g = d.groupBy(*keys)
-    agg = g.agg(F.sum("execution_count_delta").alias("executions"),
-                F.sum("total_elapsed_time_delta").alias("_elapsed"), F.sum("total_worker_time_delta").alias("_cpu"),
-                F.sum("total_logical_reads_delta").alias("_reads"))
-    agg = agg.join(database_names(databases), ["server_name", "database_id"], "left")
-    cols = [*keys, "database_name", *(["interval_start", "interval_end"] if per_interval else []), "executions",
-            (F.col("_elapsed") / F.col("executions")).alias("avg_duration_us"),
-            (F.col("_cpu") / F.col("executions")).alias("avg_cpu_us"),
-            (F.col("_reads") / F.col("executions")).alias("avg_logical_reads")]
-    return agg.select(*cols)
+def procedure_runtime(runtime: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per stored procedure, plan and hour, the executions that the query store measured and their average
+    duration, CPU time and reads, weighted by executions: a change of plan shows as a change of runtime."""
+    keys = ["server_name", "database_id", "object_id", "plan_id", "interval_start", "interval_end"]
+    rows = runtime.where(F.col("object_id").isNotNull()).dropDuplicates([*keys, "query_id", "execution_type"])
+    count = F.sum("count_executions")
+    average = lambda c: (F.sum(F.col(c) * F.col("count_executions")) / F.when(count > 0, count))
+    per = rows.groupBy(*keys).agg(
+        F.count_distinct("query_id").alias("statements"), count.alias("executions"),
+        F.sum(F.when(F.col("execution_type") != 0, F.col("count_executions")).otherwise(0)).alias("unfinished_executions"),
+        average("avg_duration").alias("avg_duration_us"), average("avg_cpu_time").alias("avg_cpu_us"),
+        average("avg_logical_io_reads").alias("avg_logical_reads"))
+    names = objects.groupBy(*keys[:3]).agg(F.max("schema_name").alias("schema_name"), F.max("object_name").alias("procedure_name"))
+    return per.join(names, keys[:3], "left").select(*keys[:3], "schema_name", "procedure_name", *keys[3:], *per.columns[6:])
 
 
 def query_waits(runtime: DataFrame, k: int | None = None) -> DataFrame:
@@ -371,7 +362,7 @@ def query_waits(runtime: DataFrame, k: int | None = None) -> DataFrame:
 
 
 def run_procedure_runtime(spark: SparkSession, tables: str) -> DataFrame:
-    return procedure_runtime(*_read(spark, tables, "query_stat_snapshots", "db_catalog"))
+    return procedure_runtime(*_read(spark, tables, "query_store_runtime", "object_catalog"))
 
 
 def run_query_waits(spark: SparkSession, tables: str) -> DataFrame:

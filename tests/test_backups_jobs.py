@@ -60,21 +60,20 @@ def test_compression_advice_rules(spark):
     from fleetwatch.reports.indexes import compression_advice
     from fleetwatch.schemas import INDEX_SNAPSHOTS
 
-    def idx(i, table, comp, pages, rows, scans, updates, singles=0):
-        return ("s", DAY, 5, i, "dbo", table, 1, f"ix{i}", "CLUSTERED", True, ["a"], [], comp, rows, pages, pages,
-                pages, 1, 1, 1, 1, scans, singles, 0, updates, 0, None, 0)
+    def idx(i, updates):
+        return ("s", DAY, 5, i, "dbo", f"T{i}", 1, f"ix{i}", "CLUSTERED", True, ["a"], [], "NONE", 1000, 1000, 1000,
+                1000, 1, 1, 1, 1, 100 - updates, 0, 0, updates, 0, None, 0)
     # (updates %, row saving, page saving) as in the classic rules: (0,10,12) Page, (20,10,40) Row,
-    # (5,10,19) Row, (5,10,20) Page; savings come from compressed copies of the same table
-    rows = []
-    for i, (upd, row_s, page_s) in enumerate([(0, 10, 12), (20, 10, 40), (5, 10, 19), (5, 10, 20)]):
-        t = f"T{i}"
-        scans = 100 - upd
-        rows.append(idx(i * 10 + 1, t, "NONE", 1000, 1000, scans, upd))
-        rows.append(idx(i * 10 + 2, t, "ROW", 1000 - row_s * 10, 1000, 0, 0, 1))
-        rows.append(idx(i * 10 + 3, t, "PAGE", 1000 - page_s * 10, 1000, 0, 0, 1))
-    df = spark.createDataFrame(rows, INDEX_SNAPSHOTS)
-    got = {r["table_name"]: r["advice"] for r in compression_advice(df).collect()}
-    assert got == {"T0": "PAGE", "T1": "ROW", "T2": "ROW", "T3": "PAGE"}
+    # (5,10,19) Row, (5,10,20) Page; then an index that would grow, and missing estimates
+    cases = [(0, 10, 12), (20, 10, 40), (5, 10, 19), (5, 10, 20), (5, -3, 0), (5, None, 30), (5, 4, None), (5, None, None)]
+    size = lambda mode, saving: [] if saving is None else [(1, mode, 1000, 1000 - 10 * saving)]
+    estimates = spark.createDataFrame(
+        [("s", 5, i, size("ROW", r) + size("PAGE", p)) for i, (_, r, p) in enumerate(cases)],
+        "server_name string, database_id int, object_id int, compression_estimates "
+        "array<struct<index_id int, mode string, sample_current_kb long, sample_requested_kb long>>")
+    df = spark.createDataFrame([idx(i, c[0]) for i, c in enumerate(cases)], INDEX_SNAPSHOTS)
+    got = {r["object_id"]: r["advice"] for r in compression_advice(df, estimates).collect()}
+    assert list(dict(sorted(got.items())).values()) == ["PAGE", "ROW", "ROW", "PAGE", "NONE", "PAGE", "ROW", "NONE"]
 
 
 def test_metric_numbers_and_daily_cpu(spark):
@@ -86,22 +85,6 @@ def test_metric_numbers_and_daily_cpu(spark):
     assert [r["v"] for r in df.select(metric_number(F.col("t")).alias("v")).collect()] == [37.5, 1204.0, None, None]
 
 
-def test_data_dictionary_from_index_columns(spark):
-    from fleetwatch.reports.indexes import data_dictionary
-    from fleetwatch.schemas import DB_CATALOG, INDEX_SNAPSHOTS
-
-    def idx(i, kind, unique, keys, incl):
-        return ("s", DAY, 5, 10, "dbo", "T", i, f"ix{i}", kind, unique, keys, incl, "NONE", 100, 8, 8, 8,
-                0, 0, 0, 0, 0, 0, 0, 0, 0, None, 0)
-    df = spark.createDataFrame([idx(1, "CLUSTERED", True, ["id", "day"], []),
-                                idx(2, "NONCLUSTERED", False, ["name"], ["id", "email"])], INDEX_SNAPSHOTS)
-    cat = spark.createDataFrame([("s", 5, "Sales", "ONLINE", "FULL", 150, DAY, False, DAY)], DB_CATALOG)
-    got = {r["column_name"]: (r["in_clustered_key"], r["clustered_key_ordinal"], r["key_of_indexes"],
-                              r["included_in_indexes"]) for r in data_dictionary(df, cat).collect()}
-    assert got == {"id": (True, 1, 1, 1), "day": (True, 2, 1, 0), "name": (False, None, 1, 0),
-                   "email": (False, None, 0, 1)}
-
-
 def test_full_backup_audit_with_storage_listing(spark):
     from fleetwatch.reports.backups import full_backup_audit
 

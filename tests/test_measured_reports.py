@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql.types import ArrayType, StructType
 
-from fleetwatch.reports import backups, fileio, index_advice, jobs, notices, pages, security, sessions
+from fleetwatch.reports import alerts, backups, fileio, index_advice, indexes, jobs, notices, pages, security, sessions
 from fleetwatch.schemas import TABLES
 from fleetwatch.streaming import check_alerts
 
@@ -305,3 +305,25 @@ def test_alert_stream_restarts_without_repeating(spark, scratch):
     assert run() == first
     write(1, (50, 1.0), (40, 90.5))
     assert run() == sorted([*first, (1, 40, "CRITICAL", "send"), (1, 50, "OK", "recover"), (2, 30, "WARNING", "repeat"), (2, 40, "CRITICAL", "send")])
+
+
+def test_data_dictionary(spark):
+    index = lambda i, kind, unique, key, incl: {"collected_at": T0, "database_id": 5, "object_id": 10, "index_id": i, "type_desc": kind,
+                                                "is_unique": unique, "key_columns": key, "included_columns": incl}
+    column = lambda i, name, text: {"column_id": i, "column_name": name, "data_type": "int", "is_nullable": i > 1, "description": text}
+    objects = table(spark, "object_catalog",
+                    {"database_id": 5, "object_id": 10, "object_name": "T", "fulltext_catalog": "ft", "description": " ",
+                     "column_catalog": [column(1, "id", " key "), column(2, "day", ""), column(3, "note", None)]},
+                    {"database_id": 5, "object_id": 11, "is_ms_shipped": True, "column_catalog": [column(1, "id", None)]})
+    have = table(spark, "index_snapshots", index(1, "CLUSTERED", True, ["day", "id"], []), index(2, "NONCLUSTERED", False, ["day"], ["id"]))
+    found = indexes.data_dictionary(objects, have, table(spark, "db_catalog", {"database_id": 5, "name": "Sales"})).collect()
+    assert {(r["column_name"], r["clustered_key_ordinal"], r["in_unique_key"], r["key_of_indexes"], r["included_in_indexes"], r["is_nullable"],
+             r["description"], r["object_description"], r["is_fulltext_indexed"]) for r in found} == {
+        ("id", 2, True, 1, 1, False, "key", None, True), ("day", 1, True, 2, 0, True, None, None, True), ("note", None, False, 0, 0, True, None, None, True)}
+
+
+def test_daily_metrics_read_numbers_from_text(spark):
+    finding = lambda hour, text: {"check_date": T0 + dt.timedelta(hours=hour), "finding": "CPU", "details": text}
+    reports = table(spark, "server_reports", {"report_time": T0, "health_findings": [finding(1, "9%"), finding(5, " 19.5%. More text"), finding(5, " 19.5%. More text")]},
+                    {"report_time": T0 + dt.timedelta(days=1), "health_findings": [finding(30, None)]})
+    assert sorted((r["day"].day, r["value"], r["samples"]) for r in alerts.daily_metrics(reports).collect()) == [(10, 19.5, 2), (11, None, 1)]
