@@ -34,9 +34,22 @@ _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"
             "ignoreSurroundingSpaces": "false"}
 
 
+# Parts of a document in which markup means nothing.
+_OPAQUE = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
+
+
+def ends_with_event(xml: Column) -> Column:
+    """Whether nothing but white space, comments and instructions follows the document's ``event`` element;
+    the parser itself would not notice text or a second element there."""
+    at_end = F.instr(xml, "</event>") == F.char_length(xml) - 7  # the usual case, without a closer look
+    return at_end | ~F.regexp_replace(xml, _OPAQUE, "").rlike(r"(?s)(</event\s*>|^\s*<event[^<>]*/>)\s*\S")
+
+
 def parse_event(xml) -> Column:
-    """Parse an event document into a struct of ``data`` and ``action`` arrays."""
-    return F.from_xml(col_(xml), EVENT_XML_SCHEMA, _OPTIONS)
+    """Parse an event document into a struct of ``data`` and ``action`` arrays; NULL if more than one
+    document is there."""
+    x = col_(xml)
+    return F.from_xml(F.when(ends_with_event(x), x), EVENT_XML_SCHEMA, _OPTIONS)
 
 
 def is_malformed(parsed) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.sources.tables import read_table
+from fleetwatch.sources.tables import read_fleet, table_path
 
 
 def fleet_database_inventory(databases: DataFrame, servers: DataFrame) -> DataFrame:
@@ -20,5 +20,7 @@ def fleet_database_inventory(databases: DataFrame, servers: DataFrame) -> DataFr
         "product_version", "edition", F.col("database_id").between(1, 4).alias("is_system"))
 
 
-def run_fleet_database_inventory(spark: SparkSession, tables: str) -> DataFrame:
-    return fleet_database_inventory(read_table(spark, tables, "db_catalog"), read_table(spark, tables, "fleet_servers"))
+def run_fleet_database_inventory(spark: SparkSession, tables: str, *more: str) -> DataFrame:
+    """The inventory over the exports in the folder ``tables`` and in any further ones, one for each collector."""
+    catalogs, servers = (read_fleet(spark, [table_path(base, t) for base in (tables, *more)], t) for t in ("db_catalog", "fleet_servers"))
+    return fleet_database_inventory(catalogs, servers)

@@ -15,7 +15,7 @@ from fleetwatch.functions.text import statement_text, utf16_length
 from fleetwatch.functions.time import col_
 from fleetwatch.operators.events import SOURCE_COLUMNS, event_key, shred_events
 from fleetwatch.session import work_dir
-from fleetwatch.sources.storage import append_batch, read_declared, write_quarantine
+from fleetwatch.sources.storage import append_batch, note_partitions, read_batches, write_quarantine
 from fleetwatch.sources.tables import read_telemetry, table_path
 
 
@@ -49,12 +49,13 @@ def ingest_table(df: DataFrame, out: str, key: Sequence[str], date_col: str, dat
     good = checked.where(F.col("reason").isNull()).drop("reason").withColumn(date_col, date_expr)
     if columns is not None:
         good = good.select(*columns)
-    append_batch(good, out, key, [date_col], batch_id)
+    append_batch(good, out, key, [date_col], batch_id, correctable=True)
     return good.schema
 
 
 def read_history(spark: SparkSession, out: str, columns: Sequence[str], schema: StructType) -> DataFrame:
-    return read_declared(spark, out, schema).select(*columns)
+    """The table's ``columns``, the last of which is the date it is partitioned by."""
+    return read_batches(spark, out, schema, [columns[-1]]).select(*columns)
 
 
 WAIT_COUNTERS = ["waiting_tasks_count", "wait_time_ms", "max_wait_time_ms", "signal_wait_time_ms"]
@@ -143,6 +144,7 @@ def ingest_error_log(spark: SparkSession, source: str, out: str, fmt: str = "par
     good = good.withColumn("batch", F.lit(bid)).checkpoint(eager=True)
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("log_day", "batch").parquet(out))
+    note_partitions(good, out, ["log_day"], bid)
     return read_history(spark, out, LOG_COLUMNS, good.schema)
 
 
@@ -161,7 +163,7 @@ def ingest_xe_events(spark: SparkSession, source: str, out: str) -> DataFrame:
     bad = ev.where(F.col("malformed")).select(*SOURCE_COLUMNS, F.lit("malformed XML").alias("reason"))
     write_quarantine(bad, out + "_quarantine", bid)
     good = ev.where(~F.col("malformed")).select(*XE_COLUMNS, "_event_key")
-    append_batch(good, out, ["_event_key"], ["event_date"], bid)
+    append_batch(good, out, ["_event_key"], ["event_date"], bid, correctable=True)
     return read_history(spark, out, XE_COLUMNS, good.schema)
 
 
@@ -202,4 +204,4 @@ def append_snapshot(df: DataFrame, out: str, key: Sequence[str], collected_at=No
         df = df.withColumn(ts, ntz(collected_at))
     bid = batch_id or (str(collected_at) if collected_at is not None else "sample")
     append_batch(df.withColumn("collected_date", F.to_date(ts)), out, [*key, ts], ["collected_date"],
-                 hashlib.sha1(bid.encode()).hexdigest()[:16])
+                 hashlib.sha1(bid.encode()).hexdigest()[:16], correctable=True)

@@ -6,11 +6,12 @@ the same code runs on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,8 +38,30 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
+def _partition(partition_by: Sequence[str]) -> Column:
+    return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in partition_by])
+
+
+def note_partitions(df: DataFrame, path: str, partition_by: Sequence[str], batch_id: str) -> None:
+    """Note beside the table at ``path`` which partitions the batch ``df`` has now."""
+    spark = df.sparkSession
+    parts = [r[0] for r in df.select(_partition(partition_by)).distinct().collect()]  # a batch has a handful of dates
+    note = spark.createDataFrame([(batch_id, time.time_ns(), parts)], "batch string, noted_at long, parts array<string>")
+    note.coalesce(1).write.mode("append").parquet(f"{path}_batches")
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+    """The rows at ``path`` without partitions that a corrected rerun of their batch no longer had."""
+    rows = read_declared(spark, path, schema if "batch" in schema.names else StructType([*schema.fields, StructField("batch", StringType())]))
+    if not path_exists(spark, f"{path}_batches"):
+        return rows
+    notes = spark.read.parquet(f"{path}_batches").groupBy("batch").agg(F.max_by("parts", "noted_at").alias("parts"))
+    current = notes.select("batch", F.explode("parts").alias("_part"))
+    return rows.withColumn("_part", _partition(partition_by)).join(current, ["batch", "_part"], "left_semi").drop("_part")
+
+
 def append_batch(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str],
-                 batch_id: str) -> None:
+                 batch_id: str, correctable: bool = False) -> None:
     """Append one batch to a partitioned table so that re-running the batch replaces its own rows.
 
     Rows land in partitions (``partition_by``..., batch=<batch_id>) written with dynamic partition
@@ -48,6 +71,9 @@ def append_batch(df: DataFrame, path: str, key: Sequence[str], partition_by: Seq
     date derived from a key column), so only the partitions this batch touches are read back; the
     batch is materialized in the checkpoint folder first, so the write never reads the folder it
     replaces.
+
+    With ``correctable`` a rerun may also have fewer partitions than before: those it has are noted, and
+    ``read_batches`` leaves out the others.
     """
     spark = df.sparkSession
     out = df.dropDuplicates(list(key)).withColumn("batch", F.lit(batch_id)).checkpoint(eager=True)
@@ -62,10 +88,12 @@ def append_batch(df: DataFrame, path: str, key: Sequence[str], partition_by: Seq
                 match = match & (F.col(c).isNull() if v is None else (F.col(c).cast("string") == v))
             cond = cond | match
         # a table whose batches had no rows so far has no files to take a schema from
-        stored = read_declared(spark, path, out.schema).where(cond & (F.col("batch") != batch_id)).select(*key)
+        stored = read_batches(spark, path, out.schema, partition_by).where(cond & (F.col("batch") != batch_id)).select(*key)
         out = out.join(stored, list(key), "left_anti").checkpoint(eager=True)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch").parquet(path))
+    if correctable:
+        note_partitions(out, path, partition_by, batch_id)
 
 
 def write_quarantine(df: DataFrame, path: str, batch_id: str) -> None:

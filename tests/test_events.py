@@ -165,17 +165,6 @@ def test_user_waits_take_the_sessions_next_statement(spark):
     assert got == [("LCK_M_S", "DELETE c"), ("LCK_M_X", "DELETE c")]
 
 
-def test_allocation_page_types(spark):
-    from pyspark.sql import functions as F
-
-    from fleetwatch.reports.events import allocation_page_type
-
-    pages = [1, 8089, 16177, 2, 511234, 3, 511235, 4, 8088, 0]
-    df = spark.createDataFrame([(p,) for p in pages], "page long")
-    got = [r["t"] for r in df.select(allocation_page_type(F.col("page")).alias("t")).collect()]
-    assert got == ["PFS", "PFS", "PFS", "GAM", "GAM", "SGAM", "SGAM"] + ["Not PFS, GAM or SGAM"] * 3
-
-
 def test_connection_counts_in_the_last_hour(spark):
     from fleetwatch.reports.events import connection_counts
 

@@ -52,3 +52,57 @@ def test_readable_logs_in_a_folder_with_a_space(spark, scratch):
     lines, unreadable = read_logs(spark, folder)
     assert lines.count() == 1
     assert [r["path"] for r in unreadable.where("path like '%.parquet'").collect()] == []
+
+
+def test_a_corrected_rerun_drops_dates_it_no_longer_has(spark, scratch):
+    import datetime as dt
+
+    from fleetwatch.schemas import WAIT_SNAPSHOTS
+    from fleetwatch.sources.ingest import ingest_wait_snapshots
+
+    row = lambda day, kind: ("s", dt.datetime(2026, 11, day), kind, 1, 2, 3, 1)
+    load = lambda name, *rows: sorted((r["collected_at"].day, r["wait_type"]) for r in (
+        spark.createDataFrame(rows, WAIT_SNAPSHOTS).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/{name}"),
+        ingest_wait_snapshots(spark, f"{scratch}/{name}", f"{scratch}/history"))[1].collect())
+    assert load("a", row(1, "A"), row(2, "A")) == [(1, "A"), (2, "A")]
+    assert load("a", row(2, "A"), row(2, "B")) == [(2, "A"), (2, "B")]
+    # the dropped row is not taken for stored when another batch brings it
+    assert load("b", row(1, "A"), row(2, "B")) == [(1, "A"), (2, "A"), (2, "B")]
+
+
+def test_a_session_that_blocks_itself_is_a_cycle(spark):
+    import datetime as dt
+
+    from fleetwatch.reports.events import block_leaders
+    from fleetwatch.schemas import XE_EVENTS
+
+    # made-up blocked-process reports: 7 blocks itself, 8 waits for 9
+    doc = ('<event name="blocked_process_report"><data name="blocked_process"><value><blocked-process-report monitorLoop="3"><blocked-process>'
+           '<process spid="%d"/></blocked-process><blocking-process><process spid="%d"/></blocking-process></blocked-process-report></value></data></event>')
+    at = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    rows = [("s", "f", i, "blocked_process_report", at, doc % pair) for i, pair in enumerate([(7, 7), (8, 9)])]
+    found = {(r["root_spid"], r["in_cycle"], r["blocked_sessions"], r["max_depth"]) for r in block_leaders(spark.createDataFrame(rows, XE_EVENTS)).collect()}
+    assert found == {(7, True, 0, 0), (9, False, 1, 1)}
+
+
+def test_more_than_one_document_is_malformed(spark):
+    from fleetwatch.functions.xml import is_malformed, parse_event
+
+    good = '<event name="a"><data name="x"><value>1</value></data></event>'
+    docs = {good: False, good + "\n <!-- </event> b --> ": False, good.replace("1", "<![CDATA[</event> b]]>"): False, '<event name="a"/>': False,
+            good + "text": True, good + good: True, '<event name="a"/>text': True, good[:-3]: True}
+    df = spark.createDataFrame([(d,) for d in docs], "d string").select("d", is_malformed(parse_event("d")).alias("bad"))
+    assert {r["d"]: r["bad"] for r in df.collect()} == docs
+
+
+def test_inventory_joins_the_exports_of_several_collectors(spark, scratch):
+    from fleetwatch.reports.inventory import run_fleet_database_inventory
+    from fleetwatch.schemas import TABLES
+
+    for server in ("s1", "s2"):
+        for name in ("db_catalog", "fleet_servers"):
+            row = {"server_name": server, "database_id": 5, "name": "Sales", "environment": " PROD "}
+            schema = TABLES[name]
+            spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).write.parquet(f"{scratch}/{server}/{name}")
+    found = run_fleet_database_inventory(spark, f"{scratch}/s1", f"{scratch}/s2").collect()
+    assert sorted((r["server_name"], r["environment"]) for r in found) == [("s1", "prod"), ("s2", "prod")]
