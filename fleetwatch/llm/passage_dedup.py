@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.corpus import pieces, read_corpus, stored
@@ -15,6 +15,8 @@ LONGEST = 10
 #: A span is a run of sentences with at least this many words, and no longer than that takes. A passage
 #: of 2 * LONGEST + WORDS words holds a whole one, whatever surrounds it.
 WORDS = 30
+#: One document in SAMPLE shows which spans are common; those are dealt out over SHARDS tasks each.
+SAMPLE, COMMON, SHARDS = 64, 10_000, 64
 _BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -74,6 +76,14 @@ def spans(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return owner, w.starts[first] - w.begins[owner], w.ends[last] - w.begins[owner], np.array(hashes)
 
 
+def common_spans(sample: DataFrame) -> DataFrame:
+    """Hashes h0 of the spans that are over one in COMMON of all, judged by a sample; there can't be more than
+    COMMON. It only decides how the work is dealt out, never what is found."""
+    counts = sample.groupBy("h0").count().checkpoint()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") > max(total / COMMON, 8)).select("h0", F.lit(True).alias("is_common"))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, text without the sentences that an earlier passage covers, and removed,
     the places (first byte and end in the original text's UTF-8 form) that were cut out.
@@ -118,10 +128,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     place = "array<struct<start: int, end: int>>"
-    found = stored(texts.where("text is not null").mapInPandas(
-        hashed, f"doc_id {kind}, start int, end int, h0 long, h1 long"), "passage-spans")
-    first = found.groupBy("h0", "h1").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = found.join(first.where("n > 1"), ["h0", "h1"]).withColumn(
+    def spans_in(some: DataFrame) -> DataFrame:
+        return some.where("text is not null").mapInPandas(hashed, f"doc_id {kind}, start int, end int, h0 long, h1 long")
+
+    # spans are dealt out once, with their places; those of very common passages over several tasks each
+    common = common_spans(spans_in(texts.where(F.xxhash64("doc_id") % SAMPLE == 0)))
+    shard = F.when(F.col("is_common"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(SHARDS))).otherwise(0)
+    found = spans_in(texts).join(F.broadcast(common), "h0", "left").withColumn("shard", shard)
+    equal, span = Window.partitionBy("h0", "h1", "shard"), F.struct("doc_id", "start", "end")
+    found = found.withColumn("n", F.count(F.lit(1)).over(equal)).withColumn("first", F.min(span).over(equal))
+    repeated = stored(found.where("n > 1 or is_common").drop("n", "shard"), "repeated-spans")
+    firsts = repeated.where("is_common").groupBy("h0", "h1").agg(F.min("first").alias("_first"))
+    later = repeated.join(F.broadcast(firsts), ["h0", "h1"], "left").withColumn("first", F.coalesce("_first", "first"))
+    later = later.withColumn(
         "start", F.when(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") < F.col("first.end")),
                         F.col("first.end")).otherwise(F.col("start"))).where("start < end")
     removed = later.select("doc_id", "start", "end").distinct().groupBy("doc_id").agg(
