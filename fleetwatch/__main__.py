@@ -17,7 +17,7 @@ import sys
 MODULES = ["reports.backups", "reports.jobs", "reports.waits", "reports.fileio", "reports.cpu", "reports.events",
            "reports.logs", "reports.workload", "reports.indexes", "reports.quality", "reports.fulltext",
            "reports.inventory", "reports.alerts", "reports.security", "reports.sessions", "reports.pages",
-           "reports.index_advice", "reports.notices", "plans.reports", "sources.ingest", "sources.merge", "sources.files",
+           "reports.index_advice", "reports.notices", "reports.incidents", "plans.reports", "sources.ingest", "sources.merge", "sources.files",
            "streaming.captures", "streaming.aggregates", "streaming.check_alerts"]
 
 

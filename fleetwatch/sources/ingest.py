@@ -6,16 +6,18 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from fleetwatch.functions.text import statement_text, utf16_length
 from fleetwatch.functions.time import col_
 from fleetwatch.operators.events import SOURCE_COLUMNS, event_key, shred_events
+from fleetwatch.operators.nested import elements
 from fleetwatch.session import work_dir
-from fleetwatch.sources.storage import append_batch, note_partitions, read_batches, write_quarantine
+from fleetwatch.sources.storage import append_batch, note_partitions, read_batches, read_declared, write_quarantine
 from fleetwatch.sources.tables import read_telemetry, table_path
 
 
@@ -167,6 +169,26 @@ def ingest_xe_events(spark: SparkSession, source: str, out: str) -> DataFrame:
     return read_history(spark, out, XE_COLUMNS, good.schema)
 
 
+def ingest_server_reports(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Load the daily server reports into one history table per list column, ``<out>/<list name>``, partitioned by
+    the report's date: one row per distinct element of a report, with the report's server and time.
+
+    Returns the account of the load: per list and date with elements, the servers that have any, the rows
+    written and the repeats dropped. A rerun replaces its own rows and returns the same."""
+    reports, bid, accounts = read_telemetry(spark, source, "server_reports"), batch_id_for(source), []
+    for name in [f.name for f in reports.schema if isinstance(f.dataType, ArrayType)]:
+        dated = lambda df: df.withColumn("report_date", F.to_date("report_time"))
+        rows = dated(elements(reports, name)).withColumn("batch", F.lit(bid))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date", "batch")
+         .parquet(f"{out}/{name}"))
+        written = read_declared(spark, f"{out}/{name}", rows.schema).where(F.col("batch") == bid)
+        read = dated(reports.where(F.size(name) > 0)).groupBy("report_date").agg(F.sum(F.size(name)).alias("_read"))
+        kept = written.groupBy("report_date").agg(F.count_distinct("server_name").alias("servers"), F.count("*").alias("rows_written"))
+        accounts.append(read.join(kept, "report_date").select(F.lit(name).alias("list_name"), "report_date", "servers", "rows_written",
+                                                             (F.col("_read") - F.col("rows_written")).alias("repeats_dropped")))
+    return reduce(DataFrame.unionByName, accounts)
+
+
 def _run(spark, tables, name, fn):
     return fn(spark, table_path(tables, name), work_dir(spark, name.replace("_", "-")))
 
@@ -205,3 +227,7 @@ def append_snapshot(df: DataFrame, out: str, key: Sequence[str], collected_at=No
     bid = batch_id or (str(collected_at) if collected_at is not None else "sample")
     append_batch(df.withColumn("collected_date", F.to_date(ts)), out, [*key, ts], ["collected_date"],
                  hashlib.sha1(bid.encode()).hexdigest()[:16], correctable=True)
+
+
+def run_ingest_server_reports(spark: SparkSession, tables: str) -> DataFrame:
+    return _run(spark, tables, "server_reports", ingest_server_reports)

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql.types import ArrayType, StructType
 
-from fleetwatch.reports import alerts, backups, fileio, index_advice, indexes, jobs, notices, pages, security, sessions
+from fleetwatch.reports import alerts, backups, fileio, incidents, index_advice, indexes, jobs, notices, pages, security, sessions
 from fleetwatch.schemas import TABLES
 from fleetwatch.streaming import check_alerts
 
@@ -327,3 +327,36 @@ def test_daily_metrics_read_numbers_from_text(spark):
     reports = table(spark, "server_reports", {"report_time": T0, "health_findings": [finding(1, "9%"), finding(5, " 19.5%. More text"), finding(5, " 19.5%. More text")]},
                     {"report_time": T0 + dt.timedelta(days=1), "health_findings": [finding(30, None)]})
     assert sorted((r["day"].day, r["value"], r["samples"]) for r in alerts.daily_metrics(reports).collect()) == [(10, 19.5, 2), (11, None, 1)]
+
+
+def test_cpu_incidents_list_what_ran_meanwhile(spark):
+    minute = lambda m: T0 + dt.timedelta(minutes=m)
+    doc = ("<Record id='%d'><SchedulerMonitorEvent><SystemHealth><ProcessUtilization>50</ProcessUtilization><SystemIdle>%d</SystemIdle>"
+           "</SystemHealth></SchedulerMonitorEvent></Record>")
+    # loads of successive 5-minute windows: two busy ones from midnight, a quiet one, a busy one
+    records = table(spark, "cpu_ring_buffer", *[
+        {"collected_at": minute(5 * i + 1), "ring_buffer_type": "RING_BUFFER_SCHEDULER_MONITOR", "record_id": i, "timestamp_ticks": 0, "ms_ticks": 0,
+         "record": doc % (i, 100 - load)} for i, load in enumerate([70, 90, 10, 80])])
+    job = {"instance_id": 1, "job_name": "Load", "step_id": 0, "run_status": 1, "run_date": 20261109, "run_time": 235500, "run_duration": 700}
+    took = {"backup_set_id": 1, "type": "D", "database_name": "Sales", "backup_start_date": minute(10), "backup_finish_date": minute(12)}
+    grown = {"event_class": 92, "database_name": "HR", "start_time": minute(3), "duration_us": None}
+    found = incidents.cpu_incidents(records, table(spark, "job_history", job), table(spark, "backup_history", took, took),
+                                    table(spark, "server_reports", {"report_time": T0, "trace_events": [grown, grown]})).collect()
+    assert sorted((r["incident_start"].minute, r["incident_end"].minute, r["peak_load"], r["activity"] or "", r["name"], r["overlap_seconds"]) for r in found) == [
+        (0, 10, 90, "GROWTH", "hr", 0), (0, 10, 90, "JOB", "Load", 120), (15, 20, 80, "", None, None)]
+
+
+def test_server_reports_become_history_tables(spark, scratch):
+    from fleetwatch.sources.ingest import ingest_server_reports
+
+    split = {"event_time": T0, "database_id": 5, "page_id": 7}
+    login = {"login_name": "a", "server_roles": ["x"], "server_permissions": None}
+    day = lambda n, **lists: {"report_time": T0 + dt.timedelta(days=n)} | lists
+    reports = table(spark, "server_reports", day(0, page_splits=[split, split]), day(1, page_splits=[split], server_logins=[login, login]),
+                    day(1, server_name="t", page_splits=[split]), day(2))
+    reports.write.parquet(f"{scratch}/in")
+    load = lambda: {(r["list_name"], r["report_date"].day): tuple(r)[2:] for r in ingest_server_reports(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    expected = {("page_splits", 10): (1, 1, 1), ("page_splits", 11): (2, 2, 0), ("server_logins", 11): (1, 1, 1)}
+    assert load() == expected and load() == expected
+    kept = spark.read.parquet(f"{scratch}/out/server_logins").collect()
+    assert [(r["server_name"], r["server_roles"], r["report_time"].day) for r in kept] == [("s", ["x"], 11)]
