@@ -50,16 +50,16 @@ def snapshot_delta(df: DataFrame, counters: Sequence[str], item_keys: Sequence[s
     Output: keys, interval_start, interval_end, item keys, carried columns, ``<counter>_delta``,
     ``is_new``, ``was_reset``.
     """
-    uniq = df.dropDuplicates([*keys, ts, *item_keys])
-    pairs = snapshot_pairs(uniq, keys, ts)
-    cur = uniq.select(*keys, F.col(ts).alias("interval_end"), *item_keys, *carry, *counters)
-    cur = cur.join(pairs, [*keys, "interval_end"], "inner")
-    prev = uniq.select(*keys, F.col(ts).alias("interval_start"), *item_keys,
-                       *[F.col(c).alias(f"_prev_{c}") for c in counters],
-                       F.lit(True).alias("_present"))
-    how = "left" if new_items == "full" else "inner"
-    j = cur.join(prev, [*keys, "interval_start", *item_keys], how)
-    is_new = F.col("_present").isNull()
+    # one shuffle by item serves the de-duplication and the window; sample times come from the raw rows
+    pairs = snapshot_pairs(df, keys, ts)
+    uniq = df.repartition(*keys, *item_keys).dropDuplicates([*keys, ts, *item_keys])
+    w = Window.partitionBy(*keys, *item_keys).orderBy(ts)
+    own = uniq.select(*keys, F.col(ts).alias("interval_end"), *item_keys, *carry, *counters,
+                      F.lag(ts).over(w).alias("_before"), *[F.lag(c).over(w).alias(f"_prev_{c}") for c in counters])
+    j = own.join(pairs, [*keys, "interval_end"])
+    is_new = ~F.col("_before").eqNullSafe(F.col("interval_start"))
+    if new_items != "full":
+        j = j.where(~is_new)
     fell = F.lit(False)
     for c in counters:
         fell = fell | (F.col(c) < F.col(f"_prev_{c}"))
