@@ -37,9 +37,15 @@ def between_markers(text, left: str, right: str) -> Column:
     return F.when(t.rlike(pattern), F.regexp_extract(t, pattern, 1))
 
 
-def name_key(name) -> Column:
-    """Case-insensitive matching key for database and object names."""
-    return F.lower(col_(name))
+def after_last(text, delimiter: str) -> Column:
+    """What follows the last ``delimiter``; NULL if there is none."""
+    t = col_(text)
+    return F.when(F.contains(t, F.lit(delimiter)), F.substring_index(t, delimiter, -1))
+
+
+def name_key(name, ignore_accents: bool = False) -> Column:
+    """Matching key for database and object names that ignores case and, if asked, accents."""
+    return F.collate(col_(name), "UNICODE_CI_AI") if ignore_accents else F.lower(col_(name))
 
 
 def contains_ci(text, term: str) -> Column:

@@ -72,6 +72,7 @@ def hms_label(seconds_col, style: str = "clock") -> Column:
     * ``clock``: 'hh:mm:ss' with unbounded hours of at least two digits
     * ``words``: '<h> hs <m> mins <s> secs'
     * ``days``:  'Nd hh:mm:ss'
+    * ``unit``:  the largest whole unit, such as '3 days', '1 hour' or '0 seconds'
     """
     s = col_(seconds_col).cast("long")
     h = F.floor(s / 3600)
@@ -83,4 +84,8 @@ def hms_label(seconds_col, style: str = "clock") -> Column:
         return F.format_string("%d hs %d mins %d secs", h, m, sec)
     if style == "days":
         return F.format_string("%dd %02d:%02d:%02d", F.floor(s / 86400), F.floor(s / 3600) % 24, m, sec)
+    if style == "unit":
+        label = lambda size, name: F.concat_ws(" ", F.floor(s / size), F.when(F.floor(s / size) == 1, name).otherwise(name + "s"))
+        return (F.when(s >= 86400, label(86400, "day")).when(s >= 3600, label(3600, "hour"))
+                .when(s >= 60, label(60, "minute")).when(s.isNotNull(), label(1, "second")))
     raise ValueError(style)

@@ -21,10 +21,11 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int,
     return ranked if rank_col else ranked.drop(rn)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 1) -> DataFrame:
-    """The newest row (or the ``n``-th newest with ``n``) of each key; ``order`` is newest first."""
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 1, ties: bool = False) -> DataFrame:
+    """The newest row (or the ``n``-th newest with ``n``) of each key; ``order`` is newest first. With ``ties``
+    all rows that share that place in ``order`` stay."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == n).drop("_rn")
+    return df.withColumn("_rn", (F.rank() if ties else F.row_number()).over(w)).where(F.col("_rn") == n).drop("_rn")
 
 
 def share_of_total(value: str, by: Sequence[str]) -> Column:

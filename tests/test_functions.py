@@ -61,3 +61,30 @@ def test_int_div_truncates_toward_zero(spark):
     assert one(spark, int_div(F.lit(-7), F.lit(2))) == -3
     assert one(spark, int_div(F.lit(7), F.lit(0))) == 0
     assert one(spark, int_div(F.lit(7), F.lit(0), None)) is None
+
+
+def test_largest_unit_labels_and_text_after_a_delimiter(spark):
+    from fleetwatch.functions.text import after_last
+    from fleetwatch.functions.time import hms_label
+
+    labels = {0: "0 seconds", 1: "1 second", 59: "59 seconds", 60: "1 minute", 7199: "1 hour", 7200: "2 hours", 200000: "2 days"}
+    assert {n: one(spark, hms_label(F.lit(n), "unit")) for n in labels} == labels
+    assert one(spark, hms_label(F.lit(None).cast("long"), "unit")) is None
+    assert one(spark, after_last(F.lit("a\\b\\c.bak"), "\\")) == "c.bak"
+    assert one(spark, after_last(F.lit("abc"), ".")) is None
+
+
+def test_names_that_differ_in_case_and_accents_match(spark):
+    from fleetwatch.functions.text import name_key
+
+    a = spark.createDataFrame([("Catálogo",), ("Ledger",)], "n string").select(name_key("n", ignore_accents=True).alias("k"))
+    b = spark.createDataFrame([("CATALOGO",), ("Sales",)], "n string").select(name_key("n", ignore_accents=True).alias("k"))
+    assert a.join(b, "k").count() == 1
+
+
+def test_latest_per_key_with_ties(spark):
+    from fleetwatch.operators.ranking import latest_per_key
+
+    df = spark.createDataFrame([("a", 2, 1), ("a", 2, 2), ("a", 1, 3), ("b", 1, 4)], "k string, t int, i int")
+    assert latest_per_key(df, ["k"], [F.col("t").desc()]).count() == 2
+    assert {r["i"] for r in latest_per_key(df, ["k"], [F.col("t").desc()], ties=True).collect()} == {1, 2, 4}
