@@ -40,14 +40,20 @@ def cpu_alert_report(records: DataFrame, stats: DataFrame, plans: DataFrame, ind
     times = stats.select("server_name", "collected_at").distinct()
     w = Window.partitionBy("server_name").orderBy("collected_at")
     times = times.withColumn("_prev", F.lag("collected_at").over(w))
-    wanted = times.join(cover.select("server_name", F.col("snapshot_time").alias("collected_at")),
-                        ["server_name", "collected_at"], "left_semi")
-    wanted = wanted.select("server_name", F.explode(F.array("collected_at", "_prev")).alias("collected_at")) \
+    covering = times.join(cover.select("server_name", F.col("snapshot_time").alias("collected_at")),
+                          ["server_name", "collected_at"], "left_semi")
+    wanted = covering.select("server_name", F.explode(F.array("collected_at", "_prev")).alias("collected_at")) \
         .where(F.col("collected_at").isNotNull())
     stats = stats.join(wanted.distinct(), ["server_name", "collected_at"], "left_semi")
     deltas = query_stat_deltas(stats).select(
         "server_name", F.col("interval_end").alias("snapshot_time"), "plan_handle", "statement_start_offset",
         "query_hash", "executions", "worker_time")
+    # a statement cached since the sample before has no increment: all its work fell into the interval
+    fresh = stats.join(covering, ["server_name", "collected_at"]).where(F.col("creation_time") > F.col("_prev")).select(
+        "server_name", F.col("collected_at").alias("snapshot_time"), "plan_handle", "statement_start_offset", "query_hash",
+        F.col("execution_count").alias("executions"), F.col("total_worker_time").alias("worker_time"))
+    entry = ["server_name", "snapshot_time", "plan_handle", "statement_start_offset"]
+    deltas = deltas.unionByName(fresh.dropDuplicates(entry).join(deltas, entry, "left_anti"))
     per_alert = alerts.join(cover, ["server_name", "window_end"]).join(deltas, ["server_name", "snapshot_time"])
     top = top_k(per_alert, ["server_name", "window_start"],
                 [F.col("worker_time").desc(), F.col("plan_handle"), F.col("statement_start_offset")], k,

@@ -360,3 +360,18 @@ def test_server_reports_become_history_tables(spark, scratch):
     assert load() == expected and load() == expected
     kept = spark.read.parquet(f"{scratch}/out/server_logins").collect()
     assert [(r["server_name"], r["server_roles"], r["report_time"].day) for r in kept] == [("s", ["x"], 11)]
+
+
+def test_alert_report_shows_statements_cached_during_the_spike(spark):
+    record = {"collected_at": T0 + dt.timedelta(minutes=1), "ring_buffer_type": "RING_BUFFER_SCHEDULER_MONITOR", "record_id": 1, "timestamp_ticks": 0,
+              "ms_ticks": 0, "record": "<Record id='1'><SchedulerMonitorEvent><SystemHealth><ProcessUtilization>90</ProcessUtilization>"
+                                       "<SystemIdle>5</SystemIdle></SystemHealth></SchedulerMonitorEvent></Record>"}
+    stat = lambda hour, plan, cached, work: {
+        "collected_at": T0 + dt.timedelta(hours=hour), "plan_handle": plan, "query_hash": plan, "statement_start_offset": 0, "statement_end_offset": -1,
+        "creation_time": T0 + dt.timedelta(hours=cached), "execution_count": work, "total_worker_time": work, "total_elapsed_time": work,
+        "total_logical_reads": work, "total_physical_reads": work, "total_logical_writes": work}
+    stats = table(spark, "query_stat_snapshots", stat(-1, "old", -9, 100), stat(1, "old", -9, 130), stat(1, "fresh", 0, 70), stat(1, "missed", -5, 999))
+    report = alerts.cpu_alert_report(table(spark, "cpu_ring_buffer", record), stats, table(spark, "plan_cache"), table(spark, "index_snapshots")).collect()
+    assert len(report) == 1 and report[0]["statements"] == 2
+    html = report[0]["html"]
+    assert html.index("<td>fresh</td>") < html.index("<td>old</td>") and "<td>70</td>" in html and "<td>30</td>" in html and "missed" not in html
