@@ -8,9 +8,10 @@ from functools import cache
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 from pyspark.sql.window import Window
 
-from fleetwatch.llm.corpus import read_corpus
+from fleetwatch.llm.corpus import read_corpus, stored
 
 #: Hash buckets of letter trigrams.
 GRAMS = 1 << 15
@@ -50,14 +51,17 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           texts: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
     """Languages and the log probabilities of trigrams in each (smoothed), from ``texts`` texts a
-    language at most: those with the smallest hash of their id. Held-out rows are left out."""
-    rows = docs.where(~held_out(id_col) & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    ids = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    # a common language is thinned out in parts first, so that no task ranks all of its ids
-    for part in (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(PARTS)), F.lit(0)):
-        order = Window.partitionBy("lang", part).orderBy(F.xxhash64("id"), "id")
-        ids = ids.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts).drop("rank")
-    ids = ids.select("id").distinct()
+    language at most: those with the smallest hash of their id. Rows that are held out or have no id
+    are left out; rows that share a chosen id all count."""
+    rows = docs.where(~held_out(id_col) & F.col(id_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.xxhash64(id_col).alias("place"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    places = rows.select("lang", "place")
+    # a common language is thinned out in parts first, so that no task ranks all of its texts
+    for part in (F.pmod(F.xxhash64("place"), F.lit(PARTS)), F.lit(0)):
+        order = Window.partitionBy("lang", part).orderBy("place")
+        places = places.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts).drop("rank")
+    # one row a language, written so that Spark knows how small it is: texts are chosen where they are read
+    last = stored(places.groupBy(F.col("lang").alias("of")).agg(F.max("place").alias("last")), "training-texts")
 
     def count(batches):
         import pandas as pd
@@ -71,8 +75,7 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
             found = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "gram": found, "n": total[found]})
 
-    chosen = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).join(
-        ids, "id", "left_semi")
+    chosen = rows.join(last, (F.col("lang") == F.col("of")) & (F.col("place") <= F.col("last")))
     sums = chosen.select("lang", "text").mapInPandas(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(
         F.sum("n").alias("n")).toPandas()
     langs = sorted(sums["lang"].unique())
@@ -152,9 +155,9 @@ def language_shares(docs: DataFrame, model: tuple[list[str], np.ndarray], id_col
             found = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds.values())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found], names=["doc_id", *kinds])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        predict, f"doc_id {kind}, lang_pred string, score double, languages array<string>")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found = StructType([rows.schema["doc_id"]]).add("lang_pred", "string").add("score", "double").add("languages", ArrayType(StringType()))
+    return rows.mapInArrow(predict, found)
 
 
 def run_language_shares(spark: SparkSession, tables: str) -> DataFrame:

@@ -112,7 +112,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     them and, while apart from it, with a few more; only those still apart are compared with all. So a large
     group of near copies costs a few comparisons for each copy, and no link between groups is lost.
 
-    NULL and empty texts have no shingles and link with nothing. Rows that repeat an id and text are
+    NULL and empty texts have no shingles and link with nothing, and neither does a text that only rows
+    with a NULL id have: rows to compare are found by their ids. Rows that repeat an id and text are
     equal. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

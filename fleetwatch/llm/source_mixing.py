@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.corpus import read_corpus
+from fleetwatch.llm.corpus import read_corpus, stored
 
 #: Copies of one document at most as often as once in 10**12 documents of the highest rate.
 TAIL = 1e-12
@@ -59,21 +59,23 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, total:
     with its source's rate turns that into a number of copies. A rerun, or a task repeated after a
     loss, thus gives the same copies, and rows that repeat an id get equal counts. Copies are then
     dealt over all partitions by a hash of id and copy and sorted by it. A source without text is
-    dropped. Columns stay as they are.
+    dropped. Columns stay as they are, whatever their names. An empty table gives an empty result.
     """
-    rates = replication_rates(docs, weights, total, source_col, text_col)
-    # one number a source; more than a few thousand sources go through an ordinary join
+    # written first, so that Spark knows the size before it plans the join: few sources are sent to the
+    # texts, and only for very many are texts dealt by source
+    rates = stored(replication_rates(docs, weights, total, source_col, text_col).select(
+        F.col("source").alias("of"), "rate"), "rates")
     highest = rates.agg(F.max("rate")).first()[0] or 0.0
     if highest > 500:
         raise ValueError(f"a source would be repeated {highest:.0f} times; give it a smaller weight")
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(f"d.{id_col}")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    joined = docs.alias("d").join(rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate")),
-                                  F.col(f"d.{source_col}").eqNullSafe(F.col("_source")))
-    counted = joined.select("d.*", uniform.alias("_u"), "_rate").withColumn(
-        "_n", poisson_count(F.col("_u"), F.col("_rate"), highest)).where("_n > 0")
-    copies = counted.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
-    place = copies.withColumn("_place", F.xxhash64(F.lit(seed + 1), id_col, "_copy"))
-    return place.repartition("_place").sortWithinPartitions("_place").select(*docs.columns)
+    # whole rows travel in one column, so that no name of theirs can clash
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"))
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    counted = rows.join(rates, F.col("source").eqNullSafe(F.col("of"))).select(
+        "row", "id", poisson_count(uniform, F.col("rate"), highest).alias("n")).where("n > 0")
+    copies = counted.select("row", "id", F.explode(F.sequence(F.lit(1), "n")).alias("copy")).select(
+        "row", F.xxhash64(F.lit(seed + 1), "id", "copy").alias("place"))
+    return copies.repartition("place").sortWithinPartitions("place").select("row.*")
 
 
 def run_mix_sources(spark: SparkSession, tables: str) -> DataFrame:
