@@ -11,7 +11,9 @@ import hashlib
 import os
 import re
 import struct
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,16 @@ class CharacterMap:
         return out.decode("utf-8"), [*source, len(raw)]
 
 
+@dataclass
+class Encoded:
+    """A text's pieces: their ids, joined by spaces; for each the byte of the source where it ends and the
+    next one begins; and the text that the ids decode to."""
+
+    ids: str
+    ends: np.ndarray
+    decoded: str
+
+
 class PieceEncoder:
     """Encodes and decodes with one model (``model``: the file's bytes)."""
 
@@ -85,38 +97,56 @@ class PieceEncoder:
         self.map = CharacterMap(norm.precompiled_charsmap)
         norm.name, norm.precompiled_charsmap = "identity", b""
         self.plain = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
-        self.words: dict[str, tuple[str, int, str]] = {}
+        self.words: dict[str, tuple[str, str, bytes, int, int]] = {}
 
-    def _split(self, text: str) -> tuple[list[str], list[int] | None]:
+    def _split(self, text: str) -> tuple[list[str], np.ndarray | None]:
+        """The words of the normalised text, which single spaces part, and the source byte of each of its
+        bytes and of its end (None: the text is unchanged)."""
         text, source = self.map.normalize(text)
-        text = text.replace("▁", " ")
+        source = None if source is None else np.array(source)
+        if "▁" in text:  # stands for a space, but is longer
+            raw = np.frombuffer(text.encode("utf-8") + b"\0\0\0", np.uint8)
+            mark = np.flatnonzero((raw[:-2] == 0xE2) & (raw[1:-1] == 0x96) & (raw[2:] == 0x81))
+            places = np.delete(np.arange(len(raw) - 2), np.concatenate([mark + 1, mark + 2]))
+            source = places if source is None else source[places]
+            text = text.replace("▁", " ")
         if "  " in text or text[:1] == " " or text[-1:] == " ":
             return [w[1:] for w in WORD.findall(" " + text)], source
         return text.split(" ") if text else [], source
 
-    def pieces(self, text: str) -> list[tuple[int, int, int]]:
-        """Id, first byte and end in the UTF-8 source of each piece. The prefix space covers nothing."""
-        normal, source = self.map.normalize(text)
-        found = self.plain.encode(normal, return_type="proto").pieces
-        at = lambda byte: byte if source is None else source[byte]
-        return [(p.id, at(p.begin), at(p.end)) for p in found]
-
-    def digests(self, texts: list[str], end: str) -> list[tuple[int, str, str]]:
-        """For each text: number of ids, the ids joined by spaces with ``end`` last, and what they decode to."""
-        split, known = [self._split(t)[0] for t in texts], self.words
+    def _learn(self, words: set[str]) -> None:
+        """Remembers of each new word its ids, what they decode to, where its pieces end, their number and its bytes."""
+        known = self.words
         if len(known) > MEMORY:
             known.clear()
-        new = [w for w in {w for words in split for w in words} if w not in known]
+        new = [w for w in words if w not in known]
+        if not new:
+            return
+        found = [e.pieces for e in self.plain.encode(new, return_type="proto", num_threads=1)]
         # "" stands for the last of a text's spaces
-        ids = [x or [self.plain.piece_to_id("▁")] for x in self.plain.encode(new, num_threads=1)] if new else []
-        for w, x, decoded in zip(new, ids, self.processor.decode(ids, num_threads=1) if ids else []):
-            known[w] = " ".join(map(str, x)), len(x), decoded
+        ids = [[p.id for p in x] or [self.plain.piece_to_id("▁")] for x in found]
+        for w, x, of, decoded in zip(new, found, ids, self.processor.decode(ids, num_threads=1)):
+            ends = np.array([p.end for p in x] or [0], np.int64)
+            known[w] = " ".join(map(str, of)), decoded, ends.tobytes(), len(of), len(w.encode("utf-8"))
+
+    def encode(self, texts: list[str]) -> list[Encoded]:
+        """The pieces of each text, in order. The first begins at byte 0."""
+        split = [self._split(t) for t in texts]
+        self._learn({w for words, _ in split for w in words})
         out = []
-        for words in split:
-            joined, counts, decoded = zip(*[known[w] for w in words]) if words else ((), (), ())
-            out.append((sum(counts) + 1, " ".join([*joined, end]), " ".join(decoded)))
+        for words, source in split:
+            ids, decoded, ends, counts, sizes = zip(*map(self.words.__getitem__, words)) if words else ((),) * 5
+            begins = np.cumsum(np.array((0, *sizes), np.int64) + 1)[:-1] - 1
+            places = np.frombuffer(b"".join(ends), np.int64) + np.repeat(begins, np.array(counts, np.int64))
+            out.append(Encoded(" ".join(ids), places if source is None else source[places], " ".join(decoded)))
         return out
 
+    def pieces(self, text: str) -> list[tuple[int, int, int]]:
+        """Id, first byte and end in the UTF-8 source of each piece. The prefix space covers nothing."""
+        found = self.encode([text])[0]
+        ends = found.ends.tolist()
+        return list(zip(map(int, found.ids.split()), [0, *ends], ends))
+
 
 def encoded(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id and pieces, an array of (id, start, end) with the bytes of the source
@@ -133,23 +163,26 @@ def encoded(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
 
 
 def round_trip(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by spaces) and
-    decoded_sha256 (of the text that they decode to). An end id closes every text, so NULL and empty
-    texts have one id; an empty table gives an empty result."""
+    """Per row of ``docs``: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by spaces),
+    decoded_sha256 (of the text that they decode to) and ends_sha256 (of the bytes of the source where the
+    pieces end, as little-endian 64-bit numbers). An end id, which covers nothing, closes every text, so
+    NULL and empty texts have one id; an empty table gives an empty result."""
     def encode(batches):
         encoder = PieceEncoder(model)
         end = str(encoder.processor.eos_id())
+        digest = lambda x: hashlib.sha256(x).hexdigest()
         for pdf in batches:
             rows = []
             for texts in pieces(pdf["text"].tolist()):
-                for n, ids, decoded in encoder.digests(texts, end):
-                    rows.append((n, *[hashlib.sha256(x.encode("utf-8")).hexdigest() for x in (ids, decoded)]))
-            counts, ids, decoded = zip(*rows) if rows else ((), (), ())
-            yield pdf[["doc_id"]].assign(n_tokens=counts, ids_sha256=ids, decoded_sha256=decoded)
+                for e in encoder.encode(texts):
+                    ids = f"{e.ids} {end}" if e.ids else end
+                    rows.append((len(e.ends) + 1, digest(ids.encode()), digest(e.decoded.encode("utf-8")), digest(e.ends.astype("<i8").tobytes())))
+            counts, ids, decoded, ends = zip(*rows) if rows else ((),) * 4
+            yield pdf[["doc_id"]].assign(n_tokens=counts, ids_sha256=ids, decoded_sha256=decoded, ends_sha256=ends)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInPandas(
-        encode, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        encode, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, ends_sha256 string")
 
 
 def read_model(path: str | None = None) -> bytes:

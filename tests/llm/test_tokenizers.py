@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import struct
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,29 +42,30 @@ def test_token_count_rows(spark, definition):
     assert token_counts(spark.createDataFrame([], schema), definition).count() == 0
 
 
-def test_round_trip_equals_the_library(texts):
+def test_pieces_equal_the_library(texts):
     encoder = PieceEncoder(read_model())
-    for t in texts:
-        ids = encoder.processor.encode(t, add_eos=True)
-        assert encoder.digests([t], "2")[0] == (len(ids), " ".join(map(str, ids)), encoder.processor.decode(ids)), t[:80]
+    assert not encoder.map.units  # the model keeps characters, so the library's own offsets are those of the source
+    for t, found in zip(texts, encoder.encode(texts)):
+        whole = encoder.processor.encode(t, return_type="proto").pieces
+        ids = [p.id for p in whole]
+        assert found.ids == " ".join(map(str, ids)) and found.decoded == encoder.processor.decode(ids), t[:80]
+        assert found.ends.tolist() == [p.end for p in whole], t[:80]
+        assert [p[1] for p in encoder.pieces(t)] == [p.begin for p in whole], t[:80]
 
 
-def test_pieces_cover_the_source():
+def test_pieces_of_replaced_characters_lead_to_the_source():
     encoder = PieceEncoder(read_model())
-    for t in ODD:
-        found = encoder.pieces(t)
-        assert [p[0] for p in found] == encoder.processor.encode(t)
-        raw, end = t.encode("utf-8"), 0
-        for _, a, b in found:
-            assert a == end or a == b or raw[a:b] == raw[a:end], (t, found)
-            end = max(end, b)
-        assert end == len(raw)
+    # made up: a map that turns each ligature into two letters and leaves the rest
+    encoder.map = type("Map", (), {"normalize": staticmethod(lambda t: (t.replace("ﬁ", "fi"), [
+        at for c, at in zip(t, [len(t[:k].encode()) for k in range(len(t))])
+        for at in ([at] * 2 if c == "ﬁ" else range(at, at + len(c.encode())))] + [len(t.encode())]))})
+    text = "ﬁ é▁ﬁ  x"
+    ends = encoder.encode([text])[0].ends.tolist()
+    assert ends == sorted(ends) and ends[-1] == len(text.encode()) and {3, 6, 12} <= set(ends)
 
 
 def test_character_map_replaces_the_longest_prefix():
     # a trie built by hand: "a" -> "x", "ab" -> "yz"; unit: label | leaf flag | offset
-    import struct
-
     units = [0] * 1024
     def offset(node, to):
         return (node ^ to) << 10
@@ -84,6 +86,7 @@ def test_round_trip_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "a b", "x"), (2, "a b", "x")], schema)
     rows = round_trip(docs, read_model()).orderBy("doc_id").collect()
     digest = lambda x: hashlib.sha256(x.encode()).hexdigest()
-    assert [tuple(r) for r in rows] == [(1, 1, digest("2"), digest("")), *[(2, 3, digest("264 287 2"), digest("a b"))] * 2]
+    ends = hashlib.sha256(struct.pack("<2q", 1, 3)).hexdigest()
+    assert [tuple(r) for r in rows] == [(1, 1, digest("2"), digest(""), digest("")), *[(2, 3, digest("264 287 2"), digest("a b"), ends)] * 2]
     assert encoded(docs, read_model()).where("doc_id = 1").first()["pieces"] == []
     assert round_trip(spark.createDataFrame([], schema), read_model()).count() == 0
