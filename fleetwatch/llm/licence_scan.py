@@ -17,22 +17,44 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening words of common notices, and the label of each.
+#: Sentences of common notices, and the label of each. Those that several licences share nearly word for
+#: word, such as the disclaimer of warranties, are left out.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files": "mit",
+    "to deal in the software without restriction including without limitation the rights to use copy modify "
+    "merge publish distribute sublicense and or sell copies of the software": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial "
+    "portions of the software": "mit",
+    "in no event shall the authors or copyright holders be liable for any claim damages or other liability "
+    "whether in an action of contract tort or otherwise arising from out of or in connection with the software "
+    "or the use or other dealings in the software": "mit",
     "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache",
+    "unless required by applicable law or agreed to in writing software distributed under the license is "
+    "distributed on an as is basis without warranties or conditions of any kind either express or implied": "apache",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu "
     "general public license": "gpl",
+    "this program is distributed in the hope that it will be useful but without any warranty without even the "
+    "implied warranty of merchantability or fitness for a particular purpose": "gpl",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "you must give appropriate credit provide a link to the license and indicate if changes were made": "cc-by",
     "redistribution and use in source and binary forms with or without modification are permitted provided "
     "that the following conditions are met": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+    "following disclaimer in the documentation and or other materials provided with the distribution": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission": "bsd",
+    "in no event shall the copyright holder or contributors be liable for any direct indirect incidental special "
+    "exemplary or consequential damages including but not limited to procurement of substitute goods or services": "bsd",
 }
 #: Share of a notice's distinct words that a block must hold.
 CONTAINMENT = 0.8
-#: Blocks are BLOCK words long and begin every STEP words, so each stretch of STEP words is whole in one.
-BLOCK = 64
-STEP = 32
+#: Blocks begin every STEP words and are twice as long, so that each notice is whole in one.
+STEP = max(len(n.split()) for n in NOTICES)
+BLOCK = 2 * STEP
+#: Words too common to tell a notice from other text.
+COMMON = set("a all an and any are as at be but by can for from if in is it its may no not of on or other out "
+             "that the this to under use will with without you".split())
 
 
 def _need(notice: list[str]) -> int:
@@ -85,12 +107,15 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
     words = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
                         F.array_remove(F.split(text, BETWEEN), "").alias("w"))
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for n in NOTICES for w in n.split()})])
-    least = min(_need(sorted(set(n.split()))) for n in NOTICES)
-    enough = F.size(F.array_intersect("w", vocabulary)) >= least
+    sets = [set(n.split()) for n in NOTICES]
+    array = lambda some: F.array(*map(F.lit, sorted(some)))
+    vocabulary, telling = set().union(*sets), array(set().union(*sets) - COMMON)
+    # a block with enough of a notice has this many telling words, even if it has all of the common ones
+    least = min(_need(sorted(n)) - len(n & COMMON) for n in sets)
+    enough = lambda some: F.size(F.array_intersect(some, telling)) >= least
     starts = F.sequence(F.lit(1), F.greatest(F.size("w"), F.lit(1)), F.lit(STEP))
-    blocks = F.when(enough, F.filter(F.transform(starts, lambda i: F.array_intersect(
-        vocabulary, F.slice("w", i, BLOCK))), lambda b: F.size(b) >= least))
+    blocks = F.when(enough("w"), F.filter(F.transform(starts, lambda i: F.array_intersect(
+        array(vocabulary), F.slice("w", i, BLOCK))), enough))
     found = stored(words.select(
         "doc_id", "row", F.size("w").cast("long").alias("n_words"),
         F.concat(*[_places(F.col("w"), p, label) for p, label in PHRASES.items()]).alias("base"),

@@ -1,5 +1,6 @@
 """The corpus operators on small made-up tables with odd rows, against plain versions of their rules."""
 
+import random
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.components import components
 from fleetwatch.llm.exact_dedup import exact_duplicates
 from fleetwatch.llm.language_id import language_shares, learn
-from fleetwatch.llm.licence_scan import NOTICES, scan_licences
+from fleetwatch.llm.licence_scan import BLOCK, CONTAINMENT, NOTICES, PHRASES, STEP, scan_licences
 from fleetwatch.llm.near_duplicates import near_duplicates
 from fleetwatch.llm.passage_dedup import remove_repeated_passages
 from fleetwatch.llm.quality import learn as learn_quality
@@ -114,6 +115,43 @@ def test_licences(docs, spark):
     assert tuple(r[1]) == (2, 0, 0, None, None, "", "", 0.0)
 
 
+def test_licences_equal_a_plain_scan(spark):
+    # made up: stretches of notices with some words lost, among other words, at random places
+    rng = random.Random(5)
+    other = "the of and software copy license a to use in plain word text more any is or".split()
+    texts = []
+    for k in range(120):
+        parts = []
+        for notice in rng.sample(sorted(NOTICES), rng.randrange(3)):
+            parts += [rng.choice(other) for _ in range(rng.randrange(150))]
+            parts += [w for w in notice.split() if rng.random() > rng.choice((0, 0.1, 0.25))]
+        parts += rng.choice(([], ["MIT", "License"], ["cc", "by", "cc", "by"])) + [rng.choice(other) for _ in range(rng.randrange(90))]
+        texts.append(rng.choice((" ", ", ", "\n")).join(parts).capitalize())
+    found = {r["doc_id"]: tuple(r)[1:] for r in scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    similar = 0
+    for k, text in enumerate(texts):
+        own = [w for w in re.split("[^a-z0-9]+", text.lower()) if w]
+        base = [(i, label) for phrase, label in PHRASES.items() for i in range(len(own)) if own[i: i + len(phrase.split())] == phrase.split()]
+        shares = [(len(set(n.split()) & set(own[i: i + BLOCK])) / len(set(n.split())), label)
+                  for n, label in NOTICES.items() for i in range(0, len(own), STEP)]
+        more = [x for x in shares if x[0] >= CONTAINMENT]
+        places, labels = [i for i, _ in base], {x for _, x in base}
+        assert found[k][:6] == (len(own), len(base), min(places, default=None), max(places, default=None), ",".join(sorted(labels)),
+                                ",".join(sorted(labels | {x for _, x in more}))), text
+        assert found[k][6] == pytest.approx(1 if base else max(more, default=(0,))[0])
+        similar += bool(more)
+    assert 30 < similar < 110
+
+
+def test_no_notice_is_taken_for_that_of_another_licence(spark):
+    whole = {label: " ".join(n for n, x in NOTICES.items() if x == label) for label in set(NOTICES.values())}
+    warranty = (" the software is provided as is without warranty of any kind express or implied including but not limited to the "
+                "warranties of merchantability fitness for a particular purpose and noninfringement")
+    rows = [(label, text + warranty) for label, text in whole.items()]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == 5 and all(r["labels"] == r["doc_id"] for r in found), found
+
+
 def test_mixing_reaches_its_weights(spark):
     rows = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"),
                                      F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))
