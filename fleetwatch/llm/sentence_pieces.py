@@ -12,6 +12,7 @@ import os
 import re
 import struct
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,9 @@ class PieceEncoder:
         self.map = CharacterMap(norm.precompiled_charsmap)
         norm.name, norm.precompiled_charsmap = "identity", b""
         self.plain = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+        # bytes that a piece covers; too many for one whose text is not what it covers
+        other = {spec.trainer_spec.unk_id} | {k for k, p in enumerate(spec.pieces) if p.type == p.BYTE}
+        self.sizes = np.array([1 << 30 if k in other else len(p.piece.replace("▁", " ").encode("utf-8")) for k, p in enumerate(spec.pieces)], np.int64)
         self.words: dict[str, tuple[str, str, bytes, int, int]] = {}
 
     def _split(self, text: str) -> tuple[list[str], np.ndarray | None]:
@@ -122,12 +126,16 @@ class PieceEncoder:
         new = [w for w in words if w not in known]
         if not new:
             return
-        found = [e.pieces for e in self.plain.encode(new, return_type="proto", num_threads=1)]
         # "" stands for the last of a text's spaces
-        ids = [[p.id for p in x] or [self.plain.piece_to_id("▁")] for x in found]
-        for w, x, of, decoded in zip(new, found, ids, self.processor.decode(ids, num_threads=1)):
-            ends = np.array([p.end for p in x] or [0], np.int64)
-            known[w] = " ".join(map(str, of)), decoded, ends.tobytes(), len(of), len(w.encode("utf-8"))
+        ids = [x or [self.plain.piece_to_id("▁")] for x in self.plain.encode(new, num_threads=1)]
+        ends = np.cumsum(self.sizes[np.fromiter(chain.from_iterable(ids), np.int64)])
+        at = before = 0
+        for w, x, decoded in zip(new, ids, self.processor.decode(ids, num_threads=1)):
+            own, size = ends[at: at + len(x)] - before - 1, len(w.encode("utf-8"))
+            at, before = at + len(x), int(ends[at + len(x) - 1])
+            if own[-1] != size:  # pieces that stand for unknown characters or single bytes
+                own = np.array([p.end for p in self.plain.encode(w, return_type="proto").pieces], np.int64)
+            known[w] = " ".join(map(str, x)), decoded, own.tobytes(), len(x), size
 
     def encode(self, texts: list[str]) -> list[Encoded]:
         """The pieces of each text, in order. The first begins at byte 0."""
